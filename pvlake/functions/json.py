@@ -1,20 +1,35 @@
-"""Typed access to decoded JSON snapshots.
-
-A payload is parsed once, with ``from_json(payload, 'map<string,variant>')``: the result is
-null unless the payload is a JSON object, its keys are the device ids and envelope keys
-(duplicates kept, as written), and its values keep their exact JSON types as variants.
-Leaves are then read with a type check, because a variant cast is lenient (``"12"`` or
-``1.5`` would become 12 or 1): a field is only taken when its JSON type is the expected one.
+"""Typed decoding of landed snapshot payloads.
+
+A payload is first read as ``map<string,string>`` with ``from_json``: null unless the
+payload is one JSON object; keys are the device ids and envelope keys as written, values
+are each member's JSON text. Each device's text is then decoded once with a fixed schema
+(``DEVICE_SCHEMA``). Spark's JSON reader is strict for ``bigint`` fields: text (``"12"``),
+fractions (``1.5``) and numbers beyond bigint become null, field by field, without failing
+the rest of the device. Fields whose JSON type must be checked exactly (text fields and the
+numeric flags) are decoded as ``variant`` and read through ``schema_of_variant``.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from decimal import Decimal
+from pvlake.schemas import FLAGS_TYPE, LAST_READING_FIELDS, UINT64_MAX
 
-from pvlake.schemas import FLAGS_TYPE, UINT64_MAX
+# lastReading fields decoded as variants: their JSON type is checked before use.
+_VARIANT_READING_FIELDS = ("flags", "flags_hex")
+
+DEVICE_SCHEMA = (
+    "devName variant, sn variant, active boolean, modGone boolean, "
+    "channels array<struct<chanEid bigint, created bigint, "
+    "wattHours struct<today bigint, yesterday bigint, week bigint>, "
+    "lastReading struct<"
+    + ", ".join(f"`{f}` {'variant' if f in _VARIANT_READING_FIELDS else 'bigint'}"
+                for f in LAST_READING_FIELDS)
+    + ">>>"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -22,55 +37,36 @@ def _col(c: Column | str) -> Column:
 
 
 def json_object_map(payload: Column | str) -> Column:
-    """``map<string, variant>`` of a payload's top-level members; null unless it is an object."""
-    return F.from_json(_col(payload), "map<string,variant>")
+    """``map<string,string>`` of a payload's top-level members; null unless it is an object."""
+    return F.from_json(_col(payload), "map<string,string>")
+
 
+def decode_device(text: Column | str) -> Column:
+    """A device's JSON text decoded with ``DEVICE_SCHEMA``."""
+    return F.from_json(_col(text), DEVICE_SCHEMA)
 
-def json_field(v: Column | str, path: str) -> Column:
-    """The variant at ``path`` (``$.a.b``) inside variant ``v``; null when absent."""
-    return F.try_variant_get(_col(v), path, "variant")
 
+def json_text_is_object(text: Column | str) -> Column:
+    """True when a member's JSON text is an object (it starts with ``{``)."""
+    return F.coalesce(F.ltrim(_col(text)).startswith("{"), F.lit(False))
 
-def _json_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
 
+def json_top_level_integer(payload: Column | str, name: str) -> Column:
+    """Top-level member ``name`` of a JSON object when it is an integer that fits a bigint."""
+    return F.from_json(_col(payload), f"struct<`{name}`: bigint>")[name]
 
-def json_integer(v: Column | str, path: str = "$") -> Column:
-    """Bigint at ``path`` when it is a JSON integer that fits a bigint; else null.
 
-    Text (``"12"``), fractions (``1.5``, ``1.0``), booleans and larger numbers give null.
-    """
-    x = json_field(v, path)
-    return F.when(_json_type(x) == "BIGINT", F.try_variant_get(x, "$", "bigint"))
+def variant_text(v: Column | str) -> Column:
+    """The string in variant ``v`` when it holds a JSON string, kept exactly; else null."""
+    v = _col(v)
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def json_uint64(v: Column | str, path: str = "$") -> Column:
-    """decimal(20,0) at ``path`` when it is a JSON integer in ``0 .. 2^64-1``; else null."""
-    x = json_field(v, path)
-    t = _json_type(x)
-    value = F.try_variant_get(x, "$", "decimal(20,0)")
+def variant_uint64(v: Column | str) -> Column:
+    """decimal(20,0) when variant ``v`` holds a JSON integer in ``0 .. 2^64-1``; else null."""
+    v = _col(v)
+    t = F.schema_of_variant(v)
+    value = F.try_variant_get(v, "$", "decimal(20,0)")
     is_integer = (t == "BIGINT") | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
     return F.when(is_integer & value.between(0, F.lit(Decimal(UINT64_MAX))), value).otherwise(
         F.lit(None).cast(FLAGS_TYPE))
-
-
-def json_text(v: Column | str, path: str = "$") -> Column:
-    """String at ``path`` when it is a JSON string, kept exactly; else null."""
-    x = json_field(v, path)
-    return F.when(_json_type(x) == "STRING", F.try_variant_get(x, "$", "string"))
-
-
-def json_bool(v: Column | str, path: str = "$") -> Column:
-    """Boolean at ``path`` when it is a JSON true/false; else null."""
-    x = json_field(v, path)
-    return F.when(_json_type(x) == "BOOLEAN", F.try_variant_get(x, "$", "boolean"))
-
-
-def json_array(v: Column | str, path: str = "$") -> Column:
-    """``array<variant>`` at ``path`` when it is a JSON array; else null."""
-    return F.try_variant_get(_col(v), path, "array<variant>")
-
-
-def json_is_object(v: Column | str) -> Column:
-    """True when variant ``v`` is a JSON object (any members), false otherwise."""
-    return F.try_variant_get(_col(v), "$", "map<string,variant>").isNotNull()

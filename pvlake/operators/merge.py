@@ -26,15 +26,19 @@ def batch_months(batch: DataFrame) -> DataFrame:
 def touched_archive(archive: DataFrame, batch: DataFrame) -> DataFrame:
     """Archived rows in the months the batch touches (every such month, not only the newest).
 
-    The months side is tiny (one row per calendar month), so it is broadcast; on a
-    partitioned archive the semi-join becomes dynamic partition pruning.
+    The months side holds one row per calendar month, a size bounded by the calendar, so it
+    is broadcast.
     """
     return archive.join(F.broadcast(batch_months(batch)), MONTH, "left_semi")
 
 
 def new_readings(batch_by_key: DataFrame, archive: DataFrame) -> DataFrame:
-    """Rows of ``batch_by_key`` (one per key) whose key is not archived: the rows to append."""
-    archived_keys = touched_archive(archive, batch_by_key).select(*PK, *MONTH)
+    """Rows of ``batch_by_key`` (one per key) whose key is not archived: the rows to append.
+
+    Only the key and partition columns of the archive are read. Pass an archive already
+    restricted to the batch's months (see ``ingest_batch``) to prune the scan as well.
+    """
+    archived_keys = archive.select(*PK, *MONTH)
     return batch_by_key.join(archived_keys, [*PK, *MONTH], "left_anti").select(*READING_COLUMNS)
 
 
@@ -56,28 +60,27 @@ def months_to_rewrite(appended: DataFrame) -> DataFrame:
 
 def months_touched(batch: DataFrame, archive: DataFrame) -> DataFrame:
     """Every month a batch falls in, with its batch rows and the archived rows to load."""
-    tagged = (batch.select(*MONTH, F.lit(True).alias("from_batch"))
-              .unionByName(touched_archive(archive, batch).select(*MONTH, F.lit(False).alias("from_batch"))))
-    return tagged.groupBy(*MONTH).agg(
-        F.count_if("from_batch").alias("batch_rows"),
-        F.count_if(~F.col("from_batch")).alias("archived_rows"),
-    )
+    batch_counts = batch.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("batch_rows"))
+    archive_counts = archive.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("archived_rows"))
+    return batch_counts.join(archive_counts, MONTH, "left").select(
+        *MONTH, "batch_rows", F.coalesce("archived_rows", F.lit(0)).alias("archived_rows"))
 
 
 def ingest_metrics(batch: DataFrame, batch_by_key: DataFrame, archive: DataFrame) -> DataFrame:
-    """The four row counts of one ingest batch, as one row, from a single aggregation.
+    """The four row counts of one ingest batch, as one row, from per-month counts.
 
     ``rows_from_json``: normalized rows; ``rows_loaded_from_archive``: archived rows in the
     touched months; ``rows_appended``: new keys; ``rows_after_merge``: loaded + appended.
     """
-    tag = "measure"
-    tagged = (batch.select(F.lit("json").alias(tag))
-              .unionByName(touched_archive(archive, batch).select(F.lit("loaded").alias(tag)))
-              .unionByName(new_readings(batch_by_key, archive).select(F.lit("appended").alias(tag))))
-    counts = tagged.agg(
-        F.count_if(F.col(tag) == "json").alias("rows_from_json"),
-        F.count_if(F.col(tag) == "loaded").alias("rows_loaded_from_archive"),
-        F.count_if(F.col(tag) == "appended").alias("rows_appended"),
+    per_month = months_touched(batch, archive).agg(
+        F.sum("batch_rows").alias("rows_from_json"),
+        F.sum("archived_rows").alias("rows_loaded_from_archive"))
+    appended = new_readings(batch_by_key, archive).agg(F.count(F.lit(1)).alias("rows_appended"))
+    counts = per_month.unionByName(
+        appended, allowMissingColumns=True).agg(
+        F.coalesce(F.sum("rows_from_json"), F.lit(0)).cast("bigint").alias("rows_from_json"),
+        F.coalesce(F.sum("rows_loaded_from_archive"), F.lit(0)).cast("bigint").alias("rows_loaded_from_archive"),
+        F.coalesce(F.sum("rows_appended"), F.lit(0)).cast("bigint").alias("rows_appended"),
     )
     return counts.select(
         "rows_from_json", "rows_loaded_from_archive",
@@ -127,15 +130,17 @@ def time_coverage(merged: DataFrame) -> DataFrame:
 def cluster_by_key(archive: DataFrame) -> DataFrame:
     """Rows with ``position``: their 1-based rank in ascending ``(serial_number, period_end_time)``.
 
-    ``orderBy`` range-partitions the rows by key, and the sorted frame is checkpointed to the
-    shared work folder so that every later pass sees the same partitions. Positions are then
-    each partition's offset (a running sum over one count per partition, a tiny table) plus
-    the row's index inside its partition: no single-task window over all rows.
+    ``orderBy`` range-partitions the rows by key; each row records its range partition and
+    its index there, and that frame is written once to the shared work folder so both are
+    fixed. Positions are the partition's offset (a running sum over one count per
+    partition, a tiny table) plus the row's index: no single-task window over all rows.
     """
     from pyspark.sql import Window
 
-    sorted_rows = archive.orderBy(*PK).withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    from pvlake.session import materialize
+
+    sorted_rows = materialize(archive.orderBy(*PK).withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_id", F.monotonically_increasing_id()), "cluster-by-key")
     counts = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     offsets = counts.withColumn(
         "_offset", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))

@@ -204,7 +204,7 @@ def reject_reason_counts(rejects: DataFrame) -> DataFrame:
 def decode_report(scan: DataFrame) -> DataFrame:
     """Per scan-set row: whether the payload is one JSON object, its device count and the
     ``deviceCount`` it declares (when that is an integer)."""
-    from pvlake.functions.json import json_integer, json_object_map
+    from pvlake.functions.json import json_object_map, json_top_level_integer
     from pvlake.schemas import ENVELOPE_KEYS
 
     members = json_object_map("payload")
@@ -212,7 +212,7 @@ def decode_report(scan: DataFrame) -> DataFrame:
         "source", "file_name", "landed_at", "poll_ts",
         F.col("_m").isNotNull().alias("is_object"),
         F.size(F.map_filter("_m", lambda k, _: ~k.isin(*ENVELOPE_KEYS))).cast("int").alias("_n"),
-        json_integer(F.element_at("_m", F.lit("deviceCount"))).alias("device_count"),
+        json_top_level_integer("payload", "deviceCount").alias("device_count"),
     ).withColumn("n_devices", F.when(F.col("is_object"), F.col("_n"))).withColumn(
         "device_count", F.when(F.col("is_object"), F.col("device_count"))
     ).select("source", "file_name", "landed_at", "poll_ts", "is_object", "n_devices", "device_count")

@@ -3,22 +3,23 @@
 Each step is a ``DataFrame -> DataFrame`` function meant for ``DataFrame.transform``. Steps
 keep the columns they do not consume, so the landing columns (``source``, ``file_name``,
 ``landed_at``, ``poll_ts``) travel with every row and can rank copies of a reading later.
-Nothing here shuffles: the chain is scan -> generate -> project -> generate -> project.
+Nothing here shuffles: the chain is scan -> generate (devices) -> generate (channels).
+
+Every device is decoded exactly once, inside the device generator's input, so filters on
+device fields placed later can never re-run the JSON decoding.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvlake.functions.json import (
-    json_array,
-    json_bool,
-    json_integer,
-    json_is_object,
+    decode_device,
     json_object_map,
-    json_text,
-    json_uint64,
+    json_text_is_object,
+    variant_text,
+    variant_uint64,
 )
 from pvlake.schemas import (
     ENVELOPE_KEYS,
@@ -29,15 +30,28 @@ from pvlake.schemas import (
 )
 
 
-def _not_envelope(key: Column) -> Column:
-    return ~key.isin(*ENVELOPE_KEYS)
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when it has fewer input splits than cores.
+
+    A handful of large landed files would otherwise parse on a handful of cores; a fleet's
+    landing zone with many splits is left as it is (no shuffle).
+    """
+    spark: SparkSession = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def decode_snapshot_json(scan: DataFrame) -> DataFrame:
-    """Parse ``payload`` once into ``members``: ``map<string,variant>``, null unless an object."""
+    """Parse ``payload`` into ``members``: ``map<string,string>``, null unless an object."""
     return scan.withColumn("members", json_object_map("payload"))
 
 
+def _not_envelope(key: Column) -> Column:
+    return ~key.isin(*ENVELOPE_KEYS)
+
+
 def drop_envelope_keys(decoded: DataFrame) -> DataFrame:
     """Replace ``members`` by ``devices``: the same map without the envelope keys.
 
@@ -48,28 +62,40 @@ def drop_envelope_keys(decoded: DataFrame) -> DataFrame:
     ).drop("members")
 
 
-def unpivot_devices(snapshots: DataFrame) -> DataFrame:
-    """Wide to long: one row per snapshot and device id, with the device as a variant.
+def decoded_devices(devices: Column) -> Column:
+    """Device map -> map of ``struct<text, parsed>``: each device decoded once."""
+    return F.transform_values(
+        devices, lambda _, v: F.struct(v.alias("text"), decode_device(v).alias("parsed")))
+
+
+def unpivot_devices(snapshots: DataFrame, outer: bool = False) -> DataFrame:
+    """Wide to long: one row per snapshot and device id, with the decoded device.
 
     The device set is data, not schema, so snapshots with different devices union freely.
-    Payloads that are not objects yield no device row.
+    Payloads that are not objects yield no device row (with ``outer``, one null row).
     """
+    explode = F.explode_outer if outer else F.explode
     return snapshots.select(
         *[c for c in snapshots.columns if c != "devices"],
-        F.explode("devices").alias("device_id", "device"),
+        explode(decoded_devices(F.col("devices"))).alias("device_id", "device"),
     )
 
 
 def unnest_device(devices: DataFrame) -> DataFrame:
     """Lift a device's fields to typed columns; a field of the wrong JSON type is null."""
-    d = F.col("device")
+    is_obj = json_text_is_object("device.text")
+    p = "device.parsed."
+
+    def when_obj(c: Column) -> Column:
+        return F.when(is_obj, c)
+
     return devices.withColumns({
-        "device_is_object": json_is_object(d),
-        "dev_name": json_text(d, "$.devName"),
-        "serial_number": json_text(d, "$.sn"),
-        "active": json_bool(d, "$.active"),
-        "mod_gone": json_bool(d, "$.modGone"),
-        "channels": json_array(d, "$.channels"),
+        "device_is_object": is_obj,
+        "dev_name": when_obj(variant_text(p + "devName")),
+        "serial_number": when_obj(variant_text(p + "sn")),
+        "active": when_obj(F.col(p + "active")),
+        "mod_gone": when_obj(F.col(p + "modGone")),
+        "channels": when_obj(F.col(p + "channels")),
     }).withColumn("channel_count", F.size("channels").try_cast("int")).withColumn(
         "channel_count", F.when(F.col("channels").isNotNull(), F.col("channel_count"))
     ).drop("device")
@@ -79,17 +105,17 @@ def explode_channels(devices: DataFrame, keep_empty: bool = True) -> DataFrame:
     """One row per channel element, with ``chan_eid`` and ``created``.
 
     With ``keep_empty`` a device whose ``channels`` is empty, missing or not an array keeps
-    one row with null channel fields (so an inverter without channels can be rejected);
-    without it only real elements produce rows.
+    one row with null channel fields (``pos`` null), so an inverter without channels can be
+    rejected; without it only real elements produce rows.
     """
-    explode = F.explode_outer if keep_empty else F.explode
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     exploded = devices.select(
         *[c for c in devices.columns if c != "channels"],
-        explode("channels").alias("channel"),
+        explode("channels").alias("pos", "channel"),
     )
     return exploded.withColumns({
-        "chan_eid": json_integer("channel", "$.chanEid"),
-        "created": json_integer("channel", "$.created"),
+        "chan_eid": F.col("channel.chanEid"),
+        "created": F.col("channel.created"),
     })
 
 
@@ -104,16 +130,15 @@ def project_nested_reading(channels: DataFrame) -> DataFrame:
     Integer fields are null when absent, fractional, text or beyond bigint; ``flags`` is the
     numeric mask (up to 2^64-1) and ``flags_hex`` the text as sent.
     """
-    ch = F.col("channel")
-    fields = {"watt_hours_today": json_integer(ch, "$.wattHours.today")}
+    fields = {"watt_hours_today": F.col("channel.wattHours.today")}
     for name in LAST_READING_FIELDS:
-        path = f"$.lastReading.{name}"
+        src = F.col(f"channel.lastReading.`{name}`")
         if name == "flags":
-            fields[name] = json_uint64(ch, path)
+            fields[name] = variant_uint64(src)
         elif name == "flags_hex":
-            fields[name] = json_text(ch, path)
+            fields[name] = variant_text(src)
         else:
-            fields[name] = json_integer(ch, path)
+            fields[name] = src
     return channels.withColumns(fields).drop("channel")
 
 
@@ -130,11 +155,16 @@ def rename_fields(readings: DataFrame) -> DataFrame:
     return renamed.withColumns(missing) if missing else renamed
 
 
-def inverter_channels(scan: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Scan set -> one row per channel element of every ``pcu`` device, fields untyped."""
-    return (scan.transform(decode_snapshot_json)
+def devices_of(scan: DataFrame, outer: bool = False) -> DataFrame:
+    """Scan set -> one row per device with its typed top-level fields."""
+    return (spread_for_parsing(scan).transform(decode_snapshot_json)
             .transform(drop_envelope_keys)
-            .transform(unpivot_devices)
-            .transform(unnest_device)
+            .transform(lambda df: unpivot_devices(df, outer=outer))
+            .transform(unnest_device))
+
+
+def inverter_channels(scan: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Scan set -> one row per channel element of every ``pcu`` device."""
+    return (devices_of(scan)
             .transform(filter_device_type)
             .transform(lambda df: explode_channels(df, keep_empty=keep_empty)))

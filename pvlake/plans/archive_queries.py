@@ -12,6 +12,7 @@ from pvlake.operators import merge, reports
 from pvlake.plans import normalize as norm
 from pvlake.plans import tables
 from pvlake.schemas import READING_COLUMNS
+from pvlake.session import materialize
 
 
 def archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,8 +62,12 @@ def replica_partition_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _batch(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Normalized readings (per ``(sn, created)``) and the same reduced to one per key."""
-    kept = norm.kept_readings(tables.scan_set(spark, tables_dir))
+    """Normalized readings (per ``(sn, created)``) and the same reduced to one per key.
+
+    The kept readings are written once to the shared work folder, so the landed snapshots
+    are parsed and deduplicated once however often the batch is used.
+    """
+    kept = materialize(norm.kept_readings(tables.scan_set(spark, tables_dir)), "kept-readings")
     by_key = norm.dedup_primary_key(kept).select(*READING_COLUMNS)
     return kept.select(*READING_COLUMNS), by_key
 

@@ -106,8 +106,9 @@ def ingest_batch(spark: SparkSession, snapshots: DataFrame, archive_path: str,
 
     kept = _materialize(dedup_polls(norm.valid_candidates(items)), f"{run}/kept")
     batch = kept.select(*READING_COLUMNS)
-    by_key = dedup_primary_key(kept).select(*READING_COLUMNS)
-    archive = archive_bootstrap(spark, archive_path)
+    by_key = _materialize(dedup_primary_key(kept).select(*READING_COLUMNS), f"{run}/by_key")
+    # Every month the batch touches (not only the newest), as a static partition filter.
+    archive = archive_bootstrap(spark, archive_path).where(month_filter(_months(by_key)))
     appended = _materialize(merge.new_readings(by_key, archive), f"{run}/appended")
     metrics_row = merge.ingest_metrics(batch, by_key, archive).first().asDict()
     months = _months(appended)

@@ -12,11 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pvlake.functions.json import json_array, json_integer, json_is_object, json_object_map, json_text
 from pvlake.operators.contract import checked_cast, null_reasons
 from pvlake.operators.dedup import dedup_polls, dedup_primary_key
-from pvlake.operators.reshape import drop_unused_fields, project_nested_reading, rename_fields
-from pvlake.schemas import ENVELOPE_KEYS, INVERTER_DEV_NAME, READING_COLUMNS
+from pvlake.operators.reshape import (
+    decode_snapshot_json,
+    drop_envelope_keys,
+    drop_unused_fields,
+    explode_channels,
+    project_nested_reading,
+    rename_fields,
+    spread_for_parsing,
+    unnest_device,
+    unpivot_devices,
+)
+from pvlake.schemas import INVERTER_DEV_NAME, READING_COLUMNS
 
 LANDING_COLUMNS = ("source", "file_name", "landed_at", "poll_ts")
 ITEM_COLUMNS = (*LANDING_COLUMNS, "device_id", "chan_eid", "created", *READING_COLUMNS,
@@ -31,28 +40,17 @@ def snapshot_items(scan: DataFrame, dev_name: str = INVERTER_DEV_NAME) -> DataFr
     typed to the contract; reasons name its missing, mistyped or out-of-range columns, or
     ``created``). Devices of other types produce nothing.
     """
-    devices = scan.select(
-        *LANDING_COLUMNS,
-        F.map_filter(json_object_map("payload"), lambda k, _: ~k.isin(*ENVELOPE_KEYS)).alias("devices"),
-    )
-    devs = devices.select(
-        *LANDING_COLUMNS,
-        F.col("devices").isNull().alias("bad_payload"),
-        F.explode_outer("devices").alias("device_id", "device"),
-    ).where(F.col("bad_payload") | F.col("device_id").isNotNull())
-    devs = devs.withColumns({
-        "bad_device": ~F.col("bad_payload") & ~json_is_object("device"),
-        "dev_name": json_text("device", "$.devName"),
-        "sn": json_text("device", "$.sn"),
-        "channels": json_array("device", "$.channels"),
-    }).where(F.col("bad_payload") | F.col("bad_device") | (F.col("dev_name") == F.lit(dev_name)))
-    chans = devs.select(
-        *LANDING_COLUMNS, "device_id", "bad_payload", "bad_device", F.col("sn").alias("serial_number"),
-        F.posexplode_outer("channels").alias("pos", "channel"),
-    ).withColumns({
-        "chan_eid": json_integer("channel", "$.chanEid"),
-        "created": json_integer("channel", "$.created"),
-    })
+    devs = (spread_for_parsing(scan).select(*LANDING_COLUMNS, "payload")
+            .transform(decode_snapshot_json)
+            .transform(drop_envelope_keys)
+            .withColumn("bad_payload", F.col("devices").isNull())
+            .transform(lambda df: unpivot_devices(df, outer=True))
+            .where(F.col("bad_payload") | F.col("device_id").isNotNull())
+            .transform(unnest_device)
+            .withColumn("bad_device", ~F.col("bad_payload") & ~F.col("device_is_object"))
+            .where(F.col("bad_payload") | F.col("bad_device") | (F.col("dev_name") == F.lit(dev_name))))
+    chans = explode_channels(devs.select(*LANDING_COLUMNS, "device_id", "bad_payload", "bad_device",
+                                         "serial_number", "channels"), keep_empty=True)
     typed = (chans.transform(project_nested_reading)
              .transform(drop_unused_fields)
              .transform(rename_fields)

@@ -29,7 +29,7 @@ LANDING = ["source", "file_name", "landed_at"]
 
 
 def _devices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return (tables.scan_set(spark, tables_dir)
+    return (reshape.spread_for_parsing(tables.scan_set(spark, tables_dir))
             .transform(reshape.decode_snapshot_json)
             .transform(reshape.drop_envelope_keys)
             .transform(reshape.unpivot_devices))
@@ -73,7 +73,9 @@ def drop_envelope_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unpivot_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per snapshot and device id."""
-    return _devices(spark, tables_dir).select(*LANDING, "device_id")
+    snaps = (tables.scan_set(spark, tables_dir).transform(reshape.decode_snapshot_json)
+             .transform(reshape.drop_envelope_keys))
+    return snaps.select(*LANDING, F.explode(F.map_keys("devices")).alias("device_id"))
 
 
 def unnest_device(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,3 +54,15 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder path under the work root for one run of job ``name``."""
     return f"{work_root(spark)}/pvlake/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet in a fresh folder under the work root and read it back.
+
+    Cuts the lineage: later uses read the written table instead of recomputing ``df``, and
+    the table survives the loss of the executors that computed it.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
