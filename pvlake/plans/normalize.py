@@ -70,8 +70,15 @@ def snapshot_items(scan: DataFrame, dev_name: str = INVERTER_DEV_NAME) -> DataFr
 
 
 def valid_candidates(items: DataFrame) -> DataFrame:
-    """Candidates that pass every check, before any dedup."""
-    return items.where((F.col("kind") == "candidate") & (F.size("reasons") == 0))
+    """Candidates that pass every check, before any dedup.
+
+    Stated as plain not-null tests (equivalent to empty ``reasons`` for a candidate): they
+    are cheap for the optimizer to propagate through later joins.
+    """
+    ok = F.col("kind") == "candidate"
+    for c in ("created", *READING_COLUMNS):
+        ok = ok & F.col(c).isNotNull()
+    return items.where(ok)
 
 
 def rejected_items(items: DataFrame) -> DataFrame:

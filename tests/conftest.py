@@ -18,6 +18,7 @@ def spark():
     session = (SparkSession.builder.master("local[4]")
                .appName("pvlake-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                # A zone far from UTC: every calendar result must still be UTC.
