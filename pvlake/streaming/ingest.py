@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pvlake.operators import merge, reports
-from pvlake.operators.dedup import RANK_FIELDS, dedup_polls, dedup_primary_key, keep_first, flatten_rank
+from pvlake.operators import reports
+from pvlake.operators.dedup import RANK_FIELDS, dedup_polls, dedup_primary_key, flatten_rank, keep_first
 from pvlake.plans import normalize as norm
 from pvlake.schemas import PRIMARY_KEY, READING_COLUMNS, SNAPSHOT_TABLE
 from pvlake.sources.archive import archive_bootstrap, month_filter, publish_months, write_archive
@@ -59,12 +59,6 @@ def _has_files(spark: SparkSession, path: str) -> bool:
     return _has_data_files(spark, path)
 
 
-def _batch_candidates(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed items of one micro-batch and its best candidate per ``(sn, created)``."""
-    items = norm.snapshot_items(snapshot_scan(batch))
-    return items, dedup_polls(norm.valid_candidates(items))
-
-
 @dataclass
 class StreamPaths:
     """Where a streaming ingest keeps its outputs and state."""
@@ -100,19 +94,23 @@ def log_readings(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def emit_readings(batch: DataFrame, batch_id: int, log_path: str,
-                  quarantine_path: str | None = None) -> DataFrame:
+                  quarantine_path: str | None = None, work_dir: str | None = None) -> None:
     """Write one micro-batch's best candidates to the log (and rejects to quarantine).
 
-    Returns the candidates written. Re-running the same ``batch_id`` replaces its own
-    partitions, so at-least-once delivery counts each landed row once.
+    The batch is parsed once: its items are written to ``work_dir`` first when the rejects
+    are kept too. Re-running the same ``batch_id`` replaces its own partitions, so
+    at-least-once delivery counts each landed row once.
     """
-    items, cands = _batch_candidates(batch)
-    cands = cands.withColumn("batch_id", F.lit(batch_id))
+    spark = batch.sparkSession
+    items = norm.snapshot_items(snapshot_scan(batch))
+    if quarantine_path and work_dir:
+        items.write.parquet(f"{work_dir}/items")
+        items = spark.read.parquet(f"{work_dir}/items")
+    cands = dedup_polls(norm.valid_candidates(items)).withColumn("batch_id", F.lit(batch_id))
     _overwrite_partitions(cands.select(*LOG_COLUMNS, "batch_id"), log_path, ["year", "month", "batch_id"])
     if quarantine_path:
         rejects = norm.rejected_items(items).withColumn("batch_id", F.lit(batch_id))
         _overwrite_partitions(rejects, quarantine_path, ["batch_id"])
-    return cands
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: StreamPaths) -> dict:
@@ -122,48 +120,45 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Str
     the stream does not own, add the log's best row for each other key, and rewrite the
     month only if its contents changed; then publish those months.
     """
-    cands = emit_readings(batch, batch_id, paths.log, paths.quarantine)
-    touched = [(r["year"], r["month"]) for r in
-               spark.read.parquet(paths.log).where(F.col("batch_id") == batch_id)
-               .select(*MONTH).distinct().collect()]
-    metrics = {"batch_id": batch_id, "months_rewritten": 0}
-    if not touched:
-        return metrics
-    in_months = month_filter(touched)
-    archive = archive_bootstrap(spark, paths.archive).where(in_months)
-    log = spark.read.parquet(paths.log).where(in_months)
-    best = dedup_primary_key(flatten_rank(keep_first(
-        log, ["serial_number", "created"], list(READING_COLUMNS))))
-    if _has_files(spark, paths.owned):
-        owned = spark.read.parquet(paths.owned).where(in_months).select(*PK)
-        base = archive.join(owned, PK, "left_anti")
-    else:
-        base = archive
-    additions = best.select(*READING_COLUMNS).join(base.select(*PK), PK, "left_anti")
-
-    # Materialise everything derived from the current state before writing any of it.
     work = f"{paths.work}/{batch_id}-{uuid.uuid4().hex}"
-    additions.write.parquet(f"{work}/additions")
-    additions = spark.read.parquet(f"{work}/additions")
-    base.select(*READING_COLUMNS).unionByName(additions).write.parquet(f"{work}/months")
-    new_content = spark.read.parquet(f"{work}/months")
-    cmp = reports.compare_months(archive, new_content, "before", "after")
-    changed = sorted((r["year"], r["month"]) for r in cmp.where(~F.col("same")).collect())
-    appended = additions.join(archive.select(*PK), PK, "left_anti").count()
-    loaded = archive.count()
-    metrics.update(rows_from_json=cands.count(), rows_loaded_from_archive=loaded,
-                   rows_appended=appended, rows_after_merge=loaded + appended,
-                   months_rewritten=len(changed))
-    if changed:
-        # Owned keys first: a replay after a failed archive write then sees the same base.
-        _overwrite_partitions(additions.select(*PK, *MONTH), paths.owned, MONTH)
-        write_archive(new_content.where(month_filter(changed)), paths.archive)
-        if paths.replica:
-            fresh = archive_bootstrap(spark, paths.archive).where(month_filter(changed))
-            replica = archive_bootstrap(spark, paths.replica).where(month_filter(changed))
-            diff = reports.compare_months(fresh, replica, "archive", "replica")
-            to_copy = sorted((r["year"], r["month"]) for r in diff.where(~F.col("same")).collect())
-            publish_months(archive_bootstrap(spark, paths.archive), paths.replica, to_copy)
+    emit_readings(batch, batch_id, paths.log, paths.quarantine, work)
+    per_month = (spark.read.parquet(paths.log).where(F.col("batch_id") == batch_id)
+                 .groupBy(*MONTH).count().collect())
+    touched = sorted((r["year"], r["month"]) for r in per_month)
+    metrics = {"batch_id": batch_id, "rows_from_json": sum(r["count"] for r in per_month),
+               "rows_loaded_from_archive": 0, "rows_appended": 0, "rows_after_merge": 0,
+               "months_rewritten": 0}
+    if touched:
+        in_months = month_filter(touched)
+        archive = archive_bootstrap(spark, paths.archive).where(in_months)
+        log = spark.read.parquet(paths.log).where(in_months)
+        best = dedup_primary_key(flatten_rank(keep_first(
+            log, ["serial_number", "created"], list(READING_COLUMNS))))
+        if _has_files(spark, paths.owned):
+            owned = spark.read.parquet(paths.owned).where(in_months).select(*PK)
+            base = archive.join(owned, PK, "left_anti")
+        else:
+            base = archive
+        additions = best.select(*READING_COLUMNS).join(base.select(*PK), PK, "left_anti")
+
+        # Materialise everything derived from the current state before writing any of it.
+        additions.write.parquet(f"{work}/additions")
+        additions = spark.read.parquet(f"{work}/additions")
+        base.select(*READING_COLUMNS).unionByName(additions).write.parquet(f"{work}/months")
+        new_content = spark.read.parquet(f"{work}/months")
+        cmp = reports.compare_months(archive, new_content, "before", "after").collect()
+        changed = sorted((r["year"], r["month"]) for r in cmp if not r["same"])
+        loaded = sum(r["before_rows"] for r in cmp)
+        after = sum(r["after_rows"] for r in cmp)
+        metrics.update(rows_loaded_from_archive=loaded, rows_appended=after - loaded,
+                       rows_after_merge=after, months_rewritten=len(changed))
+        if changed:
+            # Owned keys first: a replay after a failed archive write then sees the same base.
+            _overwrite_partitions(additions.select(*PK, *MONTH), paths.owned, MONTH)
+            write_archive(new_content.where(month_filter(changed)), paths.archive)
+            if paths.replica:
+                # A month whose archived content just changed differs from the replica.
+                publish_months(archive_bootstrap(spark, paths.archive), paths.replica, changed)
     if paths.metrics:
         spark.createDataFrame([metrics]).write.mode("append").parquet(paths.metrics)
     return metrics
@@ -193,7 +188,8 @@ def start_incremental_ingest(spark: SparkSession, landing_path: str, log_path: s
     """Start a stream that only normalizes landed snapshots and hands readings to the log."""
     stream = snapshot_stream(spark, landing_path, max_files_per_trigger)
     return (stream.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, bid: emit_readings(df, bid, log_path, quarantine_path))
+            .foreachBatch(lambda df, bid: emit_readings(
+                df, bid, log_path, quarantine_path, f"{checkpoint}-work/{bid}-{uuid.uuid4().hex}"))
             .trigger(availableNow=True).start())
 
 
