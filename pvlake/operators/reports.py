@@ -229,3 +229,30 @@ def devices_per_snapshot(decoded: DataFrame) -> DataFrame:
         F.count_if(F.col("device_count").isNotNull()
                    & (F.col("device_count") != F.col("n_devices"))).alias("envelope_mismatch"),
     )
+
+
+def daily_energy(archive: DataFrame) -> DataFrame:
+    """Per inverter and UTC day of the period end: readings, joules and watt-hours."""
+    day = utc_date_of_timestamp("period_end_time")
+    return archive.groupBy("serial_number", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum("joules_produced").alias("joules"),
+    ).withColumn("watt_hours", F.col("joules") / F.lit(3600.0))
+
+
+def reading_gaps(archive: DataFrame, period_s: int = 900) -> DataFrame:
+    """Per inverter, every interval between consecutive readings longer than 1.5 periods.
+
+    ``missing_periods`` estimates how many reporting periods were lost in the gap. The
+    window is partitioned by serial number, so one inverter's readings (a bounded series)
+    meet in one task and the fleet spreads over all tasks.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("serial_number").orderBy("period_end_time")
+    prev = F.lag("period_end_time").over(w)
+    pairs = archive.select("serial_number", prev.alias("gap_start"), F.col("period_end_time").alias("gap_end"))
+    gap_s = F.unix_seconds("gap_end") - F.unix_seconds("gap_start")
+    return pairs.where(F.col("gap_start").isNotNull()).withColumn("gap_s", gap_s).where(
+        F.col("gap_s") * 2 > 3 * period_s
+    ).withColumn("missing_periods", F.round(F.col("gap_s") / F.lit(float(period_s))).cast("bigint") - 1)

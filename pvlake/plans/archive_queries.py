@@ -118,3 +118,13 @@ def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New readings older than the newest archived month."""
     _, by_key = _batch(spark, tables_dir)
     return merge.late_readings(by_key, tables.archive(spark, tables_dir))
+
+
+def daily_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per inverter and UTC day: archived readings and the energy they report."""
+    return reports.daily_energy(tables.archive(spark, tables_dir))
+
+
+def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per inverter, the holes between consecutive archived readings, as lost periods."""
+    return reports.reading_gaps(tables.archive(spark, tables_dir))

@@ -8,7 +8,6 @@ partitioned by ``poll_date`` (the UTC day of the poll time, null when unknown).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pvlake.functions.columns import poll_time_from_name, utc_date_of_epoch

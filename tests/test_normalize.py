@@ -1,6 +1,5 @@
 """Normalisation of landed snapshots: filter, dedup, typing, validation and rejects."""
 
-import datetime as dt
 from decimal import Decimal
 
 import pytest
@@ -17,10 +16,6 @@ def run(spark, rows):
     return norm.normalize_snapshots(scan), norm.rejected_items(norm.snapshot_items(scan))
 
 
-def micros(ts):
-    return ts
-
-
 def test_single_inverter_with_battery(spark):
     p = payload({"123": device(), "456": device("SN456", "battery", channels=[])})
     out, rejects = run(spark, [("gw", "1000.json", p)])

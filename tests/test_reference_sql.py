@@ -19,7 +19,7 @@ def _job(name):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-@pytest.mark.parametrize("sf", ["sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, name, sf):
     folder = tables_dir(sf)
     assert_same(_job(name)(spark, folder), SQL[name], folder, name)
