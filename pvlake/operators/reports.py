@@ -96,15 +96,18 @@ def audit_archive(archive: DataFrame) -> DataFrame:
 
     Archived rows are never validated again on merge, so this re-checks them in place.
     Rows without problems are absent; every copy of a repeated key is listed.
-    """
-    from pyspark.sql import Window
 
-    key_copies = F.count(F.lit(1)).over(Window.partitionBy("serial_number", "period_end_time"))
+    Copies are counted with a ``groupBy`` (combined map-side, so even a key holding a large
+    share of the rows reduces to one row per task) and joined back on the key; a skewed key
+    in that join is split by adaptive execution.
+    """
+    key = ["serial_number", "period_end_time"]
+    copies = archive.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
     utc_day = utc_date_of_timestamp("period_end_time")
     uint32 = ["joules_produced", "ac_voltage_mV", "ac_current_mA", "dc_voltage_mV",
               "dc_current_mA", "ac_frequency_mHz"]
     problems: dict[str, Column] = {
-        "duplicate_key": F.col("_copies") > 1,
+        "duplicate_key": F.col("_copies").isNotNull(),
         "partition": (F.col("year") != F.year(utc_day)) | (F.col("month") != F.month(utc_day)),
     }
     for c in READING_COLUMNS:
@@ -118,7 +121,7 @@ def audit_archive(archive: DataFrame) -> DataFrame:
     listed = F.array_sort(F.array_compact(F.array(*[
         F.when(F.coalesce(flag, F.lit(False)), F.lit(name)) for name, flag in sorted(problems.items())
     ])))
-    checked = archive.withColumn("_copies", key_copies).withColumn("problems", listed)
+    checked = archive.join(copies, key, "left").withColumn("problems", listed)
     return checked.where(F.size("problems") > 0).select(
         "serial_number", "period_end_time", "year", "month", "problems")
 
@@ -240,18 +243,47 @@ def daily_energy(archive: DataFrame) -> DataFrame:
     ).withColumn("watt_hours", F.col("joules") / F.lit(3600.0))
 
 
-def reading_gaps(archive: DataFrame, period_s: int = 900) -> DataFrame:
-    """Per inverter, every interval between consecutive readings longer than 1.5 periods.
+def previous_reading_time(archive: DataFrame) -> DataFrame:
+    """Each ``(serial_number, period_end_time)`` with the inverter's previous end time.
 
-    ``missing_periods`` estimates how many reporting periods were lost in the gap. The
-    window is partitioned by serial number, so one inverter's readings (a bounded series)
-    meet in one task and the fleet spreads over all tasks.
+    A window partitioned by serial number would put a very busy inverter's whole series in
+    one task. Instead rows are range-partitioned by ``(serial_number, period_end_time)``
+    (boundaries fall inside a long series too), the previous row is taken within each range
+    partition, and each partition's first row is joined to the last row of the partition
+    before it through a table of one row per partition.
     """
     from pyspark.sql import Window
 
-    w = Window.partitionBy("serial_number").orderBy("period_end_time")
-    prev = F.lag("period_end_time").over(w)
-    pairs = archive.select("serial_number", prev.alias("gap_start"), F.col("period_end_time").alias("gap_end"))
+    from pvlake.session import materialize
+
+    keys = archive.select("serial_number", "period_end_time")
+    ranged = materialize(keys.repartitionByRange("serial_number", "period_end_time")
+                         .sortWithinPartitions("serial_number", "period_end_time")
+                         .withColumn("_pid", F.spark_partition_id()), "previous-reading")
+    edges = ranged.groupBy("_pid").agg(
+        F.min(F.struct("serial_number", "period_end_time")).alias("_first"),
+        F.max(F.struct("serial_number", "period_end_time")).alias("_last"))
+    edges = edges.withColumn("_before", F.lag("_last").over(Window.orderBy("_pid")))
+    within = Window.partitionBy("_pid").orderBy("serial_number", "period_end_time")
+    prev_row = F.lag(F.struct("serial_number", "period_end_time")).over(within)
+    with_prev = ranged.withColumn("_prev", prev_row).join(
+        F.broadcast(edges.select("_pid", "_first", "_before")), "_pid")
+    is_first = F.struct("serial_number", "period_end_time") == F.col("_first")
+    candidate = F.when(is_first, F.col("_before")).otherwise(F.col("_prev"))
+    return with_prev.select(
+        "serial_number", "period_end_time",
+        F.when(candidate["serial_number"] == F.col("serial_number"),
+               candidate["period_end_time"]).alias("previous_end_time"))
+
+
+def reading_gaps(archive: DataFrame, period_s: int = 900) -> DataFrame:
+    """Per inverter, every interval between consecutive readings longer than 1.5 periods.
+
+    ``missing_periods`` estimates how many reporting periods were lost in the gap.
+    """
+    pairs = previous_reading_time(archive).select(
+        "serial_number", F.col("previous_end_time").alias("gap_start"),
+        F.col("period_end_time").alias("gap_end"))
     gap_s = F.unix_seconds("gap_end") - F.unix_seconds("gap_start")
     return pairs.where(F.col("gap_start").isNotNull()).withColumn("gap_s", gap_s).where(
         F.col("gap_s") * 2 > 3 * period_s

@@ -175,3 +175,16 @@ def test_audit_flags_duplicates_and_wrong_partitions(spark):
         "month", F.when(F.col("period_end_time") == F.timestamp_seconds(F.lit(JAN_1 + 2)), F.lit(13)).otherwise(F.col("month")))
     problems = sorted(tuple(r.problems) for r in reports.audit_archive(bad).collect())
     assert problems == [("duplicate_key",), ("duplicate_key",), ("month", "partition")]
+
+
+def test_reading_gaps_across_range_partitions_match_brute_force(spark):
+    # One busy inverter whose series spans every range partition, plus a second one.
+    ends = [JAN_1 + 900 * i for i in range(300) if i % 37 not in (5, 6, 7) and i % 53 != 11]
+    df = readings(spark, ends, sn="SN1").unionByName(readings(spark, [JAN_1, JAN_1 + 9000], sn="SN2"))
+    got = sorted((r.serial_number, r.gap_s, r.missing_periods) for r in reports.reading_gaps(df).collect())
+    expected = []
+    for sn, series in (("SN1", ends), ("SN2", [JAN_1, JAN_1 + 9000])):
+        for a, b in zip(series, series[1:]):
+            if (b - a) * 2 > 3 * 900:
+                expected.append((sn, b - a, round((b - a) / 900) - 1))
+    assert got == sorted(expected)
