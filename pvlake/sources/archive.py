@@ -121,7 +121,7 @@ def write_archive(df: DataFrame, path: str, replace_all: bool = False,
     spark = df.sparkSession
     stored = to_stored(df)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (stored.repartitionByRange(n, "year", "month", "serial_number")
+    laid_out = (stored.repartitionByRange(n, "year", "month", "serial_number", "period_end_time")
                 .sortWithinPartitions("year", "month", "serial_number", "period_end_time"))
     writer = (laid_out.write.mode("overwrite")
               .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
