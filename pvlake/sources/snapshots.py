@@ -44,9 +44,14 @@ def read_landing_directory(spark: SparkSession, root: str) -> DataFrame:
         raise NoSnapshotsError(f"landing directory does not exist: {root}")
     files = (spark.read.option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.{json,json.gz}")
-             .text(root, wholetext=True)
-             .select("value", "_metadata.file_path", "_metadata.file_name",
-                     "_metadata.file_modification_time"))
+             .text(root, wholetext=True))
+    return landed_files_as_snapshots(files)
+
+
+def landed_files_as_snapshots(files: DataFrame) -> DataFrame:
+    """Whole-text file rows (with ``_metadata``) as snapshot rows: the source is the folder."""
+    files = files.select("value", "_metadata.file_path", "_metadata.file_name",
+                         "_metadata.file_modification_time")
     return files.select(
         F.regexp_extract("file_path", r"/([^/]+)/[^/]+$", 1).alias("source"),
         F.col("file_name"),

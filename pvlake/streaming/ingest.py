@@ -32,7 +32,7 @@ from pvlake.operators.dedup import RANK_FIELDS, dedup_polls, dedup_primary_key,
 from pvlake.plans import normalize as norm
 from pvlake.schemas import PRIMARY_KEY, READING_COLUMNS, SNAPSHOT_TABLE
 from pvlake.sources.archive import archive_bootstrap, month_filter, publish_months, write_archive
-from pvlake.sources.snapshots import snapshot_scan
+from pvlake.sources.snapshots import landed_files_as_snapshots, snapshot_scan
 
 PK = list(PRIMARY_KEY)
 MONTH = ["year", "month"]
@@ -40,12 +40,31 @@ LOG_COLUMNS = [*READING_COLUMNS, *RANK_FIELDS[1:], "copies"]
 
 
 def snapshot_stream(spark: SparkSession, landing_path: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of landed snapshot rows from Parquet files arriving in ``landing_path``."""
-    reader = spark.readStream.schema(SNAPSHOT_TABLE)
+                    max_files_per_trigger: int | None = None, landing_format: str = "parquet",
+                    clean_source: str = "off", source_archive_dir: str | None = None) -> DataFrame:
+    """A stream of landed snapshot rows arriving in ``landing_path``.
+
+    ``landing_format='parquet'``: snapshot tables (``source, file_name, landed_at, payload``)
+    appended as Parquet files. ``'files'``: raw gateway answers landed as
+    ``<landing_path>/<source>/<poll epoch>.json[.gz]``, each read whole. Processed files are
+    kept unless ``clean_source`` is ``'archive'`` (moved to ``source_archive_dir``) or
+    ``'delete'``; Spark only cleans a file after the batch that read it has committed.
+    """
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing_path)
+    if clean_source != "off":
+        reader = reader.option("cleanSource", clean_source)
+        if source_archive_dir:
+            reader = reader.option("sourceArchiveDir", source_archive_dir)
+    if landing_format == "parquet":
+        return reader.schema(SNAPSHOT_TABLE).parquet(landing_path)
+    if landing_format == "files":
+        files = (reader.option("recursiveFileLookup", "true")
+                 .option("pathGlobFilter", "*.{json,json.gz}")
+                 .text(landing_path, wholetext=True))
+        return landed_files_as_snapshots(files)
+    raise ValueError("landing_format must be 'parquet' or 'files'")
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -167,14 +186,15 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Str
 def start_ingest_stream(spark: SparkSession, landing_path: str, paths: StreamPaths,
                         max_files_per_trigger: int | None = None,
                         available_now: bool = True,
-                        processing_time: str | None = None) -> StreamingQuery:
+                        processing_time: str | None = None,
+                        landing_format: str = "parquet") -> StreamingQuery:
     """Start the streaming ingest of ``landing_path`` into the archive.
 
     ``available_now`` processes everything landed so far in bounded micro-batches and
     stops; otherwise ``processing_time`` (e.g. ``'15 minutes'``) paces a long-running
     stream, the flush interval of a gateway buffer.
     """
-    stream = snapshot_stream(spark, landing_path, max_files_per_trigger)
+    stream = snapshot_stream(spark, landing_path, max_files_per_trigger, landing_format)
     writer = (stream.writeStream.option("checkpointLocation", paths.checkpoint)
               .foreachBatch(lambda df, bid: merge_batch(spark, df, bid, paths)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

@@ -96,3 +96,26 @@ def test_incremental_ingest_log_dedups_across_batches(spark, tmp_path):
                                     f"{state}/q", max_files_per_trigger=1).awaitTermination()
     got = {(r.serial_number, r.joules_produced) for r in stream.log_readings(spark, f"{state}/log").collect()}
     assert got == {("SN0", 9), ("SN1", 1), ("SN2", 5)}
+
+
+def test_stream_of_raw_landed_files_equals_batch_read(spark, tmp_path):
+    import gzip
+
+    from pvlake.plans import normalize as norm
+    from pvlake.sources.snapshots import read_landing_directory, snapshot_scan
+
+    landing = tmp_path / "landing"
+    for source in ("gw-a", "gw-b"):
+        (landing / source).mkdir(parents=True)
+    (landing / "gw-a" / f"{JAN_1 + 60}.json").write_text(
+        payload({"7": device("SN1", channels=[channel(created=JAN_1, joulesProduced=1)])}, indent=2))
+    with gzip.open(landing / "gw-b" / f"{JAN_1 + 61}.json.gz", "wt") as f:
+        f.write(payload({"8": device("SN2", channels=[channel(created=JAN_1, joulesProduced=2)])}))
+    (landing / "gw-b" / "notes.txt").write_text("not a snapshot")
+    paths = _paths(tmp_path, "files")
+    stream.start_ingest_stream(spark, str(landing), paths, max_files_per_trigger=1,
+                               landing_format="files").awaitTermination()
+    got = Counter(archive_scan(spark, paths.archive).collect())
+    batch = norm.normalize_snapshots(snapshot_scan(read_landing_directory(spark, str(landing))))
+    assert got == Counter(batch.collect())
+    assert len(got) == 2
