@@ -8,7 +8,7 @@ partition pruning; months the batch does not touch are never read or rewritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pvlake.functions.columns import month_floor
@@ -42,9 +42,25 @@ def new_readings(batch_by_key: DataFrame, archive: DataFrame) -> DataFrame:
     return batch_by_key.join(archived_keys, [*PK, *MONTH], "left_anti").select(*READING_COLUMNS)
 
 
-def merge_into_archive(archive: DataFrame, batch_by_key: DataFrame) -> DataFrame:
-    """Every archived row unchanged plus every new key's batch row: one row per key."""
-    return archive.select(*READING_COLUMNS).unionByName(new_readings(batch_by_key, archive))
+def merge_into_archive(archive: DataFrame, batch_by_key: DataFrame,
+                       observation: Observation | None = None) -> DataFrame:
+    """Every archived row unchanged plus every new key's batch row: one row per key.
+
+    With ``observation``, the merge reports while it runs: ``rows_loaded_from_archive``,
+    ``rows_appended`` and ``rows_after_merge`` are collected from the rows as they stream
+    through whatever action consumes the result, without a separate job.
+    """
+    old = archive.select(*READING_COLUMNS).withColumn("_new", F.lit(False))
+    new = new_readings(batch_by_key, archive).withColumn("_new", F.lit(True))
+    merged = old.unionByName(new)
+    if observation is not None:
+        merged = merged.observe(
+            observation,
+            F.count_if(~F.col("_new")).alias("rows_loaded_from_archive"),
+            F.count_if(F.col("_new")).alias("rows_appended"),
+            F.count(F.lit(1)).alias("rows_after_merge"),
+        )
+    return merged.drop("_new")
 
 
 def union_archive_batch(archive: DataFrame, batch: DataFrame) -> DataFrame:

@@ -188,3 +188,26 @@ def test_reading_gaps_across_range_partitions_match_brute_force(spark):
             if (b - a) * 2 > 3 * 900:
                 expected.append((sn, b - a, round((b - a) / 900) - 1))
     assert got == sorted(expected)
+
+
+def test_merge_reports_metrics_through_an_observation(spark):
+    from pyspark.sql import Observation
+
+    archive = readings(spark, [JAN_1 + 1, JAN_1 + 2])
+    batch = readings(spark, [JAN_1 + 2, JAN_1 + 3, JAN_1 + 4])
+    obs = Observation("merge")
+    merged = merge.merge_into_archive(archive, batch, obs)
+    assert merged.count() == 4
+    assert obs.get == {"rows_loaded_from_archive": 2, "rows_appended": 2, "rows_after_merge": 4}
+
+
+def test_rebuild_month_replaces_only_that_month(spark, tmp_path):
+    archive = str(tmp_path / "archive")
+    write_archive(readings(spark, [JAN_1 + 1, FEB_1 + 1]), archive)
+    feb = {f: s for f, s in files_state(archive).items() if "month=2" in f}
+    p = payload({"1": device("SN1", channels=[channel(created=JAN_1 + 1, joulesProduced=77)])})
+    rows = jobs.rebuild_month(spark, snapshots(spark, [("gw", "9.json", p)]), archive, 2026, 1)
+    assert [r.joules_produced for r in rows.collect()] == [77]
+    assert {f: s for f, s in files_state(archive).items() if "month=2" in f} == feb
+    jan = archive_scan(spark, archive).where("month = 1").collect()
+    assert [r.joules_produced for r in jan] == [77]
