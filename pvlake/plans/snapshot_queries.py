@@ -227,7 +227,7 @@ def flush_due(spark: SparkSession, tables_dir: str, as_of: int | None = None) ->
     """Per gateway, backlog age and whether a flush is due under its minute threshold.
 
     ``as_of`` defaults to the newest evidence of time in the landed data: the later of the
-    last landing time and the last poll time, so a replayed backlog is judged as of its end.
+    last landing time and the last poll time, so a replayed backlog is measured as of its end.
     """
     scan = tables.scan_set(spark, tables_dir)
     if as_of is None:
