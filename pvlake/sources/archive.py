@@ -120,9 +120,12 @@ def write_archive(df: DataFrame, path: str, replace_all: bool = False,
     """
     spark = df.sparkSession
     stored = to_stored(df)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (stored.repartitionByRange(n, "year", "month", "serial_number", "period_end_time")
-                .sortWithinPartitions("year", "month", "serial_number", "period_end_time"))
+    key = ("year", "month", "serial_number", "period_end_time")
+    # Without an explicit count adaptive execution coalesces the range partitions towards its
+    # advisory size, so a small month rewrite yields a few files, not one per shuffle partition.
+    ranged = (stored.repartitionByRange(num_partitions, *key) if num_partitions
+              else stored.repartitionByRange(*key))
+    laid_out = ranged.sortWithinPartitions(*key)
     writer = (laid_out.write.mode("overwrite")
               .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
               .option("compression", "zstd")
