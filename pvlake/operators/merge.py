@@ -1,9 +1,10 @@
 """Merging a batch of readings into the archive, and what the merge needs to know.
 
 The archive is the state: a key ``(serial_number, period_end_time)`` that is archived
-always keeps its archived row, so re-running a batch adds nothing. Only months that the
-batch touches are read, by a semi-join on the partition columns that Spark turns into
-partition pruning; months the batch does not touch are never read or rewritten.
+always keeps its archived row, so re-running a batch adds nothing. Jobs restrict the archive
+to the months a batch touches (every such month, not only the newest) with a filter on the
+partition columns before calling these operators, so other months are never read or
+rewritten.
 """
 
 from __future__ import annotations
@@ -18,20 +19,6 @@ PK = list(PRIMARY_KEY)
 MONTH = ["year", "month"]
 
 
-def batch_months(batch: DataFrame) -> DataFrame:
-    """Distinct ``(year, month)`` of a batch; at most one row per calendar month."""
-    return batch.select(*MONTH).distinct()
-
-
-def touched_archive(archive: DataFrame, batch: DataFrame) -> DataFrame:
-    """Archived rows in the months the batch touches (every such month, not only the newest).
-
-    The months side holds one row per calendar month, a size bounded by the calendar, so it
-    is broadcast.
-    """
-    return archive.join(F.broadcast(batch_months(batch)), MONTH, "left_semi")
-
-
 def new_readings(batch_by_key: DataFrame, archive: DataFrame) -> DataFrame:
     """Rows of ``batch_by_key`` (one per key) whose key is not archived: the rows to append.
 

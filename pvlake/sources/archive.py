@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from pvlake.functions.columns import interval_to_micros, micros_to_interval
 from pvlake.schemas import ARCHIVE_FILE_SCHEMA, READING_COLUMNS, READINGS
-from pvlake.sources.snapshots import _path_exists
 
 
 def _has_data_files(spark: SparkSession, path: str) -> bool:
@@ -68,16 +67,6 @@ def archive_bootstrap(spark: SparkSession, path: str) -> DataFrame:
     return archive_scan(spark, path)
 
 
-def archive_months(df: DataFrame) -> DataFrame:
-    """Distinct ``(year, month)`` of a readings frame."""
-    return df.select("year", "month").distinct()
-
-
-def has_path(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists."""
-    return _path_exists(spark, path)
-
-
 def month_filter(months: list[tuple[int, int]]):
     """A predicate on the partition columns selecting exactly ``months``."""
     if not months:
