@@ -7,15 +7,17 @@ same operators as the batch jobs, and the checkpoint only advances after the bat
 have committed, so a stop or failure at any point is resumed without loss or doubling.
 
 There is no watermark: a reading is never dropped for arriving late. The archive itself is
-the dedup state, together with two small tables kept beside the checkpoint:
+the dedup state, together with two tables kept beside the checkpoint:
 
 * ``log``    each micro-batch's best copy of every reading ``(serial_number, created)``,
-             with its rank, partitioned by month and batch id;
-* ``owned``  the keys the stream has added to the archive, partitioned by month.
-
-Rows that were archived before the stream started always win. Keys the stream added are
-re-decided from the log whenever their month is touched, so an earlier poll that lands
-after a later one still wins, exactly as in a single batch over all landed files.
+             with its rank, partitioned by month and batch id (the emitted readings);
+* ``owned``  the keys the stream has added to the archive with the rank of the copy that
+             holds them, partitioned by month.
+
+Rows that were archived before the stream started always win. A key the stream added is
+replaced when a better-ranked (earlier-polled) copy arrives, so an earlier poll that lands
+after a later one still wins, exactly as in a single batch over all landed files. A
+micro-batch reads only its own log partition and the months it touches.
 """
 
 from __future__ import annotations
@@ -135,14 +137,17 @@ def emit_readings(batch: DataFrame, batch_id: int, log_path: str,
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: StreamPaths) -> dict:
     """Merge one micro-batch into the archive; returns the batch's metrics.
 
-    Steps: log the batch's candidates; for every month they touch, take the archived rows
-    the stream does not own, add the log's best row for each other key, and rewrite the
-    month only if its contents changed; then publish those months.
+    The batch's best copy of each key is compared with the archive of the months it touches:
+    a key archived before the stream started keeps its row; a key the stream added earlier
+    is replaced only by a better-ranked (earlier-polled) copy; any other key is added. The
+    ranks of the stream's keys live in ``owned``, so no earlier batch is ever re-read. Ties
+    re-apply the same row, which makes a replayed batch idempotent. Months are rewritten
+    only if their contents changed, and those months are published.
     """
     work = f"{paths.work}/{batch_id}-{uuid.uuid4().hex}"
     emit_readings(batch, batch_id, paths.log, paths.quarantine, work)
-    per_month = (spark.read.parquet(paths.log).where(F.col("batch_id") == batch_id)
-                 .groupBy(*MONTH).count().collect())
+    cands = spark.read.parquet(paths.log).where(F.col("batch_id") == batch_id)
+    per_month = cands.groupBy(*MONTH).count().collect()
     touched = sorted((r["year"], r["month"]) for r in per_month)
     metrics = {"batch_id": batch_id, "rows_from_json": sum(r["count"] for r in per_month),
                "rows_loaded_from_archive": 0, "rows_appended": 0, "rows_after_merge": 0,
@@ -150,21 +155,28 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Str
     if touched:
         in_months = month_filter(touched)
         archive = archive_bootstrap(spark, paths.archive).where(in_months)
-        log = spark.read.parquet(paths.log).where(in_months)
-        best = dedup_primary_key(flatten_rank(keep_first(
-            log, ["serial_number", "created"], list(READING_COLUMNS))))
+        best = dedup_primary_key(cands.drop("copies", "batch_id"))
+        rank_cols = list(RANK_FIELDS[1:])
         if _has_files(spark, paths.owned):
-            owned = spark.read.parquet(paths.owned).where(in_months).select(*PK)
-            base = archive.join(owned, PK, "left_anti")
+            owned = spark.read.parquet(paths.owned).where(in_months)
         else:
-            base = archive
-        additions = best.select(*READING_COLUMNS).join(base.select(*PK), PK, "left_anti")
+            owned = spark.createDataFrame([], best.select(*PK, *MONTH, *rank_cols).schema)
+        base_keys = archive.select(*PK).join(owned.select(*PK), PK, "left_anti")
+        held = owned.select(*PK, F.struct(*[F.col(c) for c in rank_cols]).alias("_held"))
+        offered = (best.join(base_keys, PK, "left_anti").join(held, PK, "left")
+                   .withColumn("_offer", F.struct(*[F.col(c) for c in rank_cols])))
+        wins = F.col("_held").isNull() | (_rank_key("_offer") <= _rank_key("_held"))
+        additions = offered.where(wins).select(*READING_COLUMNS, *rank_cols)
 
         # Materialise everything derived from the current state before writing any of it.
         additions.write.parquet(f"{work}/additions")
         additions = spark.read.parquet(f"{work}/additions")
-        base.select(*READING_COLUMNS).unionByName(additions).write.parquet(f"{work}/months")
+        (archive.join(additions.select(*PK), PK, "left_anti").select(*READING_COLUMNS)
+         .unionByName(additions.select(*READING_COLUMNS)).write.parquet(f"{work}/months"))
         new_content = spark.read.parquet(f"{work}/months")
+        (owned.join(additions.select(*PK), PK, "left_anti").select(*PK, *MONTH, *rank_cols)
+         .unionByName(additions.select(*PK, *MONTH, *rank_cols)).write.parquet(f"{work}/owned"))
+        new_owned = spark.read.parquet(f"{work}/owned")
         cmp = reports.compare_months(archive, new_content, "before", "after").collect()
         changed = sorted((r["year"], r["month"]) for r in cmp if not r["same"])
         loaded = sum(r["before_rows"] for r in cmp)
@@ -172,8 +184,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Str
         metrics.update(rows_loaded_from_archive=loaded, rows_appended=after - loaded,
                        rows_after_merge=after, months_rewritten=len(changed))
         if changed:
-            # Owned keys first: a replay after a failed archive write then sees the same base.
-            _overwrite_partitions(additions.select(*PK, *MONTH), paths.owned, MONTH)
+            # Owned ranks first: a replay after a failed archive write offers the same rows
+            # again, ties win, and the archive write is redone.
+            _overwrite_partitions(new_owned.where(month_filter(changed)), paths.owned, MONTH)
             write_archive(new_content.where(month_filter(changed)), paths.archive)
             if paths.replica:
                 # A month whose archived content just changed differs from the replica.
@@ -183,6 +196,12 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Str
     return metrics
 
 
+def _rank_key(c: str):
+    """A rank struct with ``poll_ts`` nulls last, comparable with ``<=``."""
+    r = F.col(c)
+    return F.struct(r["poll_ts"].isNull(), *[r[f] for f in RANK_FIELDS[1:]])
+
+
 def start_ingest_stream(spark: SparkSession, landing_path: str, paths: StreamPaths,
                         max_files_per_trigger: int | None = None,
                         available_now: bool = True,
