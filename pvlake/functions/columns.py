@@ -15,12 +15,13 @@ from pvlake.schemas import FLAGS_TYPE
 # A landed file counts as a snapshot when its name ends in one of these (case-sensitive).
 SNAPSHOT_SUFFIX_PATTERN = r"\.json(\.gz)?$"
 _POLL_TS_PATTERN = r"([0-9]+)\.json(\.gz)?$"
-_HEX_MASK_PATTERN = r"^0[xX][0-9a-fA-F]{1,16}$"
+# A flags mask: 0x or 0X followed by 1 to 16 hex digits of either case.
+HEX_MASK_PATTERN = r"^0[xX][0-9a-fA-F]{1,16}$"
 
 # Representable range of Spark timestamps (0001-01-01 .. 9999-12-31) in epoch seconds, and
 # of day-time intervals in whole seconds. Values outside cannot be converted.
-_MIN_EPOCH_S, _MAX_EPOCH_S = -62135596800, 253402300799
-_MAX_INTERVAL_S = 9223372036854
+MIN_EPOCH_S, MAX_EPOCH_S = -62135596800, 253402300799
+MAX_INTERVAL_S = 9223372036854
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -50,7 +51,7 @@ def hex_to_uint64(flags_hex: Column | str) -> Column:
     """
     h = _col(flags_hex)
     return F.when(
-        h.rlike(_HEX_MASK_PATTERN),
+        h.rlike(HEX_MASK_PATTERN),
         F.conv(F.substring(h, 3, 16), 16, 10).cast(FLAGS_TYPE),
     ).otherwise(F.lit(None).cast(FLAGS_TYPE))
 
@@ -58,14 +59,14 @@ def hex_to_uint64(flags_hex: Column | str) -> Column:
 def epoch_to_utc(epoch_s: Column | str) -> Column:
     """UTC instant ``epoch_s`` seconds after 1970-01-01; null outside Spark's timestamp range."""
     e = _col(epoch_s)
-    return F.when(e.between(_MIN_EPOCH_S, _MAX_EPOCH_S), F.timestamp_seconds(e))
+    return F.when(e.between(MIN_EPOCH_S, MAX_EPOCH_S), F.timestamp_seconds(e))
 
 
 def seconds_to_duration(seconds: Column | str) -> Column:
     """Day-time interval of exactly ``seconds`` seconds; null when not representable."""
     s = _col(seconds)
     return F.when(
-        s.between(-_MAX_INTERVAL_S, _MAX_INTERVAL_S),
+        s.between(-MAX_INTERVAL_S, MAX_INTERVAL_S),
         F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), s.cast("decimal(18,6)")),
     )
 
@@ -86,7 +87,7 @@ def utc_date_of_epoch(epoch_s: Column | str) -> Column:
     """UTC calendar date of an epoch in seconds, independent of the session zone."""
     e = _col(epoch_s)
     return F.when(
-        e.between(_MIN_EPOCH_S, _MAX_EPOCH_S),
+        e.between(MIN_EPOCH_S, MAX_EPOCH_S),
         F.date_from_unix_date(F.floor(e / 86400).cast("int")),
     )
 

@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pvlake.functions.columns import (
+    HEX_MASK_PATTERN,
+    MAX_EPOCH_S,
+    MAX_INTERVAL_S,
+    MIN_EPOCH_S,
     checked_integer,
     epoch_to_utc,
     hex_to_uint64,
@@ -32,32 +36,55 @@ def _sorted_names(flags: dict[str, Column]) -> Column:
     ])))
 
 
-def checked_cast(renamed: DataFrame) -> DataFrame:
-    """Narrow renamed vendor fields to the archive types and list the violations.
+def _checks(renamed: DataFrame) -> tuple[dict[str, Column], dict[str, Column]]:
+    """Per archive column: the range check on the raw value and the converted value.
 
-    Adds ``violations``: names of columns whose input was null or out of range, or, for
-    ``flags``, whose ``flags_hex`` text is malformed. ``year``/``month`` follow
-    ``period_end_time`` and are not listed on their own.
+    The converted value is non-null exactly when its check passes, so validity and the list
+    of violations can be stated on the cheap raw checks alone.
     """
     end = F.col("period_end_time")
+    dur = F.col("period_duration")
+    hex_text = F.col("flags_hex")
+    ok: dict[str, Column] = {
+        "serial_number": F.col("serial_number").isNotNull(),
+        "period_end_time": end.between(MIN_EPOCH_S, MAX_EPOCH_S),
+        "period_duration": dur.between(-MAX_INTERVAL_S, MAX_INTERVAL_S),
+        "flags": F.coalesce(hex_text.rlike(HEX_MASK_PATTERN), F.lit(False)),
+    }
     typed: dict[str, Column] = {
+        "serial_number": F.col("serial_number").cast("string"),
         "period_end_time": epoch_to_utc(end),
-        "period_duration": seconds_to_duration("period_duration"),
-        "flags": hex_to_uint64("flags_hex"),
+        "period_duration": seconds_to_duration(dur),
+        "flags": hex_to_uint64(hex_text),
         "year": utc_year_of_epoch(end),
         "month": utc_month_of_epoch(end),
     }
     for name, (spark_type, lo, hi) in INTEGER_RANGES.items():
+        ok[name] = F.col(name).between(lo, hi)
         typed[name] = checked_integer(name, lo, hi, spark_type)
-    raw = renamed.withColumn("serial_number", F.col("serial_number").cast("string"))
-    checked = raw.select(
-        *[c for c in raw.columns if c not in typed],
+    ok = {k: F.coalesce(v, F.lit(False)) for k, v in ok.items()}
+    return ok, typed
+
+
+def checked_cast(renamed: DataFrame) -> DataFrame:
+    """Narrow renamed vendor fields to the archive types and list the violations.
+
+    Adds ``violations``: names of columns whose input was null or out of range, or, for
+    ``flags``, whose ``flags_hex`` text is malformed. ``year``/``month`` follow
+    ``period_end_time`` and are not listed on their own. Also adds ``checks_passed``, true
+    when there is no violation, stated on the raw values so that filtering on it stays cheap.
+    """
+    ok, typed = _checks(renamed)
+    passed = F.lit(True)
+    for flag in ok.values():
+        passed = passed & flag
+    checked = renamed.select(
+        *[c for c in renamed.columns if c not in typed],
         *[expr.alias(name) for name, expr in typed.items()],
+        _sorted_names({c: ~flag for c, flag in ok.items()}).alias("violations"),
+        passed.alias("checks_passed"),
     )
-    violation_cols = [c for c in READING_COLUMNS if c not in ("year", "month")]
-    return checked.withColumn(
-        "violations", _sorted_names({c: F.col(c).isNull() for c in violation_cols})
-    )
+    return checked
 
 
 def canonical_projection(df: DataFrame) -> DataFrame:

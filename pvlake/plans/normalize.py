@@ -29,7 +29,7 @@ from pvlake.schemas import INVERTER_DEV_NAME, READING_COLUMNS
 
 LANDING_COLUMNS = ("source", "file_name", "landed_at", "poll_ts")
 ITEM_COLUMNS = (*LANDING_COLUMNS, "device_id", "chan_eid", "created", *READING_COLUMNS,
-                "kind", "reasons")
+                "kind", "reasons", "is_valid")
 
 
 def snapshot_items(scan: DataFrame, dev_name: str = INVERTER_DEV_NAME) -> DataFrame:
@@ -63,22 +63,21 @@ def snapshot_items(scan: DataFrame, dev_name: str = INVERTER_DEV_NAME) -> DataFr
         null_reasons(typed),
         F.array_compact(F.array(F.when(F.col("created").isNull(), F.lit("created")))),
     )))
+    valid = (F.col("kind") == "candidate") & F.col("checks_passed") & F.col("created").isNotNull()
     return typed.withColumn("kind", kind).withColumn(
         "reasons",
         F.when(F.col("kind") == "candidate", candidate_reasons).otherwise(F.array(F.col("kind"))),
-    ).select(*ITEM_COLUMNS)
+    ).withColumn("is_valid", valid).select(*ITEM_COLUMNS)
 
 
 def valid_candidates(items: DataFrame) -> DataFrame:
     """Candidates that pass every check, before any dedup.
 
-    Stated as plain not-null tests (equivalent to empty ``reasons`` for a candidate): they
-    are cheap for the optimizer to propagate through later joins.
+    ``is_valid`` (equivalent to empty ``reasons`` for a candidate) is stated on the raw
+    values, so the filter Spark pushes below the typing repeats only cheap range tests and
+    stays simple for the optimizer to carry through later joins.
     """
-    ok = F.col("kind") == "candidate"
-    for c in ("created", *READING_COLUMNS):
-        ok = ok & F.col(c).isNotNull()
-    return items.where(ok)
+    return items.where(F.col("is_valid"))
 
 
 def rejected_items(items: DataFrame) -> DataFrame:
