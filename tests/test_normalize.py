@@ -137,6 +137,8 @@ def test_year_boundary_in_utc_whatever_the_session_zone(spark):
 
 def test_payload_shapes(spark):
     good = payload({"1": device("SN1")})
+    # Made-up landed files, including deliberately damaged ones: an error page, a truncated
+    # document, empty text and a device that is not an object.
     rows = [
         ("gw", "1.json", good),
         ("gw", "2.json", payload({"2": device("SN2", channels=[channel(created=5)])}, indent=2)),

@@ -10,6 +10,7 @@ from pvlake.sources.snapshots import snapshot_scan
 
 def test_raw_zone_round_trip_and_replay(spark, tmp_path):
     good = payload({"1": device("SN1", channels=[channel(created=1767225600)])}, indent=2)
+    # Made-up landed rows: a repeated file, an error page, an empty non-snapshot file.
     rows = [("gw", "1767225660.json.gz", good), ("gw", "1767225660.json.gz", good),
             ("gw", "latest.json", "<html>unavailable</html>"), ("gw", "1767225700.txt", ""),
             ("gw", "1767312000.json", '{"2": {"devName": "pcu", "sn": "SN2", "channels": []}}')]
