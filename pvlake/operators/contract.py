@@ -36,7 +36,7 @@ def _sorted_names(flags: dict[str, Column]) -> Column:
     ])))
 
 
-def _range_checks(renamed: DataFrame) -> tuple[dict[str, Column], dict[str, Column]]:
+def _column_rules(renamed: DataFrame) -> tuple[dict[str, Column], dict[str, Column]]:
     """Per archive column: the range check on the raw value and the converted value.
 
     The converted value is non-null exactly when its check passes, so validity and the list
@@ -74,7 +74,7 @@ def checked_cast(renamed: DataFrame) -> DataFrame:
     ``period_end_time`` and are not listed on their own. Also adds ``checks_passed``, true
     when there is no violation, stated on the raw values so that filtering on it stays cheap.
     """
-    ok, typed = _range_checks(renamed)
+    ok, typed = _column_rules(renamed)
     passed = F.lit(True)
     for flag in ok.values():
         passed = passed & flag
