@@ -60,11 +60,15 @@ def _months(df: DataFrame) -> list[tuple[int, int]]:
 
 def changed_months(archive: DataFrame, replica: DataFrame,
                    only: list[tuple[int, int]] | None = None) -> list[tuple[int, int]]:
-    """Months the replica lacks or holds differently (optionally among ``only``)."""
+    """Months the replica lacks or holds differently (optionally among ``only``).
+
+    With ``only`` both sides are restricted to those months first, so only their
+    partitions are read.
+    """
+    if only is not None:
+        archive, replica = archive.where(month_filter(only)), replica.where(month_filter(only))
     diff = reports.replica_partition_diff(archive, replica).where(
         F.col("status").isin("missing", "differs"))
-    if only is not None:
-        diff = diff.where(month_filter(only))
     return _months(diff)
 
 
