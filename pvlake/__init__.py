@@ -15,6 +15,8 @@ Layout:
 * ``pvlake.operators``  reshaping, checking, dedup, merge and report operators.
 * ``pvlake.plans``      end-to-end jobs (normalize, merge, ingest, backfill, publish).
 * ``pvlake.streaming``  the same jobs driven by a checkpointed file stream.
+
+``python -m pvlake --help`` lists the command-line jobs.
 """
 
 __version__ = "0.1.0"
