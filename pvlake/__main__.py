@@ -2,7 +2,7 @@
 
     python -m pvlake ingest   --snapshots S --archive A [--replica R] [--quarantine Q]
                               [--metrics M] [--raw RAW] [--on-error fail|quarantine]
-    python -m pvlake backfill --snapshots S --archive A
+    python -m pvlake backfill --snapshots S --archive A [--replace]
     python -m pvlake rebuild-month --snapshots S --archive A --year Y --month M
     python -m pvlake publish  --archive A --replica R
     python -m pvlake stream   --landing L --archive A --state ST [--replica R]
@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     bf = sub.add_parser("backfill", help="rebuild the whole archive from landed snapshots")
     snapshots_args(bf)
     bf.add_argument("--archive", required=True)
+    bf.add_argument("--replace", action="store_true", help="replace an existing archive completely")
 
     rb = sub.add_parser("rebuild-month", help="recompute one month and replace its partition")
     snapshots_args(rb)
@@ -86,7 +87,7 @@ def main(argv: list[str] | None = None) -> None:
                           "months_rewritten": res.months_rewritten,
                           "months_published": res.months_published}))
     elif args.command == "backfill":
-        jobs.backfill(spark, snapshots(), args.archive)
+        jobs.backfill(spark, snapshots(), args.archive, replace_existing=args.replace)
     elif args.command == "rebuild-month":
         rows = jobs.rebuild_month(spark, snapshots(), args.archive, args.year, args.month)
         print(json.dumps({"rows": rows.count()}))

@@ -141,11 +141,17 @@ def ingest_batch(spark: SparkSession, snapshots: DataFrame, archive_path: str,
     return result
 
 
-def backfill(spark: SparkSession, snapshots: DataFrame, archive_path: str) -> None:
+def backfill(spark: SparkSession, snapshots: DataFrame, archive_path: str,
+             replace_existing: bool = False) -> None:
     """Rebuild the whole archive at ``archive_path`` from landed snapshots alone.
 
-    One earliest-poll row per key; the target is replaced completely.
+    One earliest-poll row per key; the target is replaced completely. An existing archive
+    with data is only replaced when ``replace_existing`` says so.
     """
+    from pvlake.sources.archive import _has_data_files
+
+    if _has_data_files(spark, archive_path) and not replace_existing:
+        raise FileExistsError(f"{archive_path} already holds an archive; pass replace_existing=True")
     scan = require_snapshots(snapshot_scan(snapshots), "the landed snapshots")
     by_key = dedup_primary_key(norm.kept_readings(scan)).select(*READING_COLUMNS)
     write_archive(by_key, archive_path, replace_all=True)

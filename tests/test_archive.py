@@ -211,3 +211,13 @@ def test_rebuild_month_replaces_only_that_month(spark, tmp_path):
     assert {f: s for f, s in files_state(archive).items() if "month=2" in f} == feb
     jan = archive_scan(spark, archive).where("month = 1").collect()
     assert [r.joules_produced for r in jan] == [77]
+
+
+def test_backfill_replaces_an_existing_archive_only_when_asked(spark, tmp_path):
+    archive = str(tmp_path / "archive")
+    write_archive(readings(spark, [FEB_1 + 1]), archive)
+    snaps = snapshots(spark, [("gw", "1.json", payload({"1": device(channels=[channel(created=JAN_1)])}))])
+    with pytest.raises(FileExistsError):
+        jobs.backfill(spark, snaps, archive)
+    jobs.backfill(spark, snaps, archive, replace_existing=True)
+    assert [(r.year, r.month) for r in archive_scan(spark, archive).collect()] == [(2026, 1)]
