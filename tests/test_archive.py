@@ -221,3 +221,17 @@ def test_backfill_replaces_an_existing_archive_only_when_asked(spark, tmp_path):
         jobs.backfill(spark, snaps, archive)
     jobs.backfill(spark, snaps, archive, replace_existing=True)
     assert [(r.year, r.month) for r in archive_scan(spark, archive).collect()] == [(2026, 1)]
+
+
+def test_ingest_records_metrics_and_quarantine_per_run(spark, tmp_path):
+    archive, q, m = str(tmp_path / "archive"), str(tmp_path / "q"), str(tmp_path / "m")
+    good = payload({"1": device("SN1", channels=[channel(created=JAN_1)])})
+    bad = payload({"2": device("SN2", channels=[channel(created=JAN_1, today=65536)])})
+    snaps = snapshots(spark, [("gw", "1.json", good), ("gw", "2.json", bad)])
+    for _ in range(2):
+        jobs.ingest_batch(spark, snaps, archive, quarantine_path=q, metrics_path=m, on_error="quarantine")
+    runs = spark.read.parquet(m).orderBy("finished_at").collect()
+    assert [(r.rows_appended, r.rejects, r.months_rewritten) for r in runs] == [(1, 1, 1), (0, 1, 0)]
+    rejects = spark.read.parquet(q)
+    assert rejects.select("run_id").distinct().count() == 2
+    assert {(r.serial_number, tuple(r.reasons)) for r in rejects.collect()} == {("SN2", ("watt_hours_today",))}
