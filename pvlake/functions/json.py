@@ -37,8 +37,13 @@ def _col(c: Column | str) -> Column:
 
 
 def json_object_map(payload: Column | str) -> Column:
-    """``map<string,string>`` of a payload's top-level members; null unless it is an object."""
-    return F.from_json(_col(payload), "map<string,string>")
+    """``map<string,string>`` of a payload's top-level members; null unless it is an object.
+
+    Spark's reader stops after the first complete value, so the text must also end with the
+    object's closing brace: ``{...}`` followed by other text is not one JSON object.
+    """
+    p = _col(payload)
+    return F.when(p.rlike(r"\}\s*$"), F.from_json(p, "map<string,string>"))
 
 
 def decode_device(text: Column | str) -> Column:

@@ -196,3 +196,10 @@ def test_landing_directory_reads_plain_gzip_and_pretty_files(spark, tmp_path):
     assert norm.normalize_snapshots(scan).count() == 2
     with pytest.raises(NoSnapshotsError):
         read_landing_directory(spark, str(tmp_path / "missing"))
+
+
+def test_text_after_the_object_is_not_a_snapshot(spark):
+    p = payload({"1": device("SN1")})
+    out, rejects = run(spark, [("gw", "1.json", p + " trailing"), ("gw", "2.json", p + "\n")])
+    assert out.count() == 1
+    assert [(r.file_name, r.reasons) for r in rejects.collect()] == [("1.json", ["payload"])]
