@@ -49,7 +49,6 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for pvlake jobs")
     root = tempfile.mkdtemp(prefix="pvlake-work-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
