@@ -49,13 +49,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     frequent = _frequent_texts(texts, parts)
     normal = texts.select("doc_id", F.length("text").alias("chars"),
                           without_white_space(F.col("text")).alias("content"))
-    spread = F.when(F.xxhash64("content").isin(frequent), F.pmod(F.xxhash64("doc_id"), F.lit(parts)) + 1)
-    placed = (normal.withColumns({"start": F.substring("content", 1, SPLITTER_CHARS),
+    spread = F.when(F.col("hash").isin(frequent), F.pmod(F.xxhash64("doc_id"), F.lit(parts)) + 1)
+    # Texts that only begin alike are told apart by a hash, so a common beginning fills no partition.
+    placed = (normal.withColumn("hash", F.xxhash64("content")).withColumns({"start": F.substring("content", 1, SPLITTER_CHARS),
                                   "part": F.coalesce(spread, F.lit(0))})
-              .repartitionByRange(parts, "start", "part"))
+              .repartitionByRange(parts, "start", "hash", "part"))
 
-    # Range partitions hold whole (start, part) groups, so the window sorts but does not shuffle.
-    best_first = (Window.partitionBy("start", "part", "content")
+    # Range partitions hold whole (start, hash, part) groups, so the window sorts but does not shuffle.
+    best_first = (Window.partitionBy("start", "hash", "part", "content")
                   .orderBy(F.desc("chars"), F.asc_nulls_last("doc_id")))
     whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     grouped = cut_lineage(placed.select(
