@@ -16,13 +16,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pvlake.llm.common import cut_lineage, sift
+from pvlake.llm.common import cut_lineage, shuffle_partitions, sift
 
 MAX_EDITS = 2
 MIN_CHARS = 20  # shorter lines stay: captions, list marks and blank lines repeat by nature
 ADDED = ("n_lines", "n_repeated", "n_near")
 SEEN_LIMIT = 500_000
-GROUP_LINES = 200  # lines under one entry, beyond which the rest of the line is entered too
+GROUP_LINES = 5000  # lines under one key, beyond which the rest of each line is entered too
 REFINEMENTS = 1  # each may enter a line under a crowded key a dozen times more
 
 
@@ -167,7 +167,7 @@ def near_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
                 earlier.append(text)
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.int64())], ["line"])
 
-    return (done.join(texts, "line").repartition("key").sortWithinPartitions("key", "first")
+    return (done.join(texts, "line").repartition(shuffle_partitions(lines.sparkSession), "key").sortWithinPartitions("key", "first")
             .select("key", "line", "text").mapInArrow(compare, "line long").distinct())
 
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pvlake.llm.common import cut_lineage, sift, words_of
+from pvlake.llm.common import cut_lineage, shuffle_partitions, sift, words_of
 from pvlake.session import materialize
 
 SHINGLE_WORDS = 5
@@ -189,7 +189,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, tolerance: fl
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     likely = (buckets.join(sets.select("item", "signature"), "item").select("piece", "item", "signature")
-              .repartition("piece").sortWithinPartitions("piece", "item").mapInArrow(prune, "a long, b long"))
+              .repartition(shuffle_partitions(docs.sparkSession), "piece").sortWithinPartitions("piece", "item").mapInArrow(prune, "a long, b long"))
     clusters = components(likely).join(sets.select(F.col("item").alias("a"), "copies"), "a")
 
     texts = sift(keyed, "doc", clusters.select(F.col("a").alias("doc"))).dropDuplicates(["doc"])
@@ -230,7 +230,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, tolerance: fl
 
     checked = cut_lineage(members.join(texts.select("doc", "text").mapInArrow(shingles, "item long, shingles binary"), "item")
                           .select("piece", "item", "copies", "side", "other", "shingles")
-                          .repartition("piece").sortWithinPartitions("piece", "item").mapInArrow(compare, "a long, b long, links long"))
+                          .repartition(shuffle_partitions(docs.sparkSession), "piece").sortWithinPartitions("piece", "item").mapInArrow(compare, "a long, b long, links long"))
     links = checked.groupBy("a").agg(F.sum("links").alias("links"))
     found = (sets.join(components(checked).withColumnRenamed("a", "item"), "item", "left")
              .join(links.withColumnRenamed("a", "item"), "item", "left")
