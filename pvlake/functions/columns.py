@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pvlake.schemas import FLAGS_TYPE
 
 # A landed file counts as a snapshot when its name ends in one of these (case-sensitive).
-SNAPSHOT_SUFFIX_PATTERN = r"\.json(\.gz)?$"
-_POLL_TS_PATTERN = r"([0-9]+)\.json(\.gz)?$"
+SNAPSHOT_SUFFIX_PATTERN = r"\.json(\.gz)?\z"
+_POLL_TS_PATTERN = r"([0-9]+)\.json(\.gz)?\z"
 # A flags mask: 0x or 0X followed by 1 to 16 hex digits of either case.
-HEX_MASK_PATTERN = r"^0[xX][0-9a-fA-F]{1,16}$"
+HEX_MASK_PATTERN = r"\A0[xX][0-9a-fA-F]{1,16}\z"
 
 # Representable range of Spark timestamps (0001-01-01 .. 9999-12-31) in epoch seconds, and
 # of day-time intervals in whole seconds. Values outside cannot be converted.
@@ -62,19 +62,26 @@ def epoch_to_utc(epoch_s: Column | str) -> Column:
     return F.when(e.between(MIN_EPOCH_S, MAX_EPOCH_S), F.timestamp_seconds(e))
 
 
+def _interval(units: Column, per_day: int, per_second: int) -> Column:
+    """Interval of a whole number of units; days go apart, as seconds alone hold 12 digits."""
+    rest = F.pmod(units, F.lit(per_day))
+    days = F.round((units - rest) / per_day).cast("int")
+    return F.make_dt_interval(days, F.lit(0), F.lit(0), (rest / per_second).cast("decimal(18,6)"))
+
+
 def seconds_to_duration(seconds: Column | str) -> Column:
     """Day-time interval of exactly ``seconds`` seconds; null when not representable."""
     s = _col(seconds)
     return F.when(
         s.between(-MAX_INTERVAL_S, MAX_INTERVAL_S),
-        F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), s.cast("decimal(18,6)")),
+        _interval(s, 86_400, 1),
     )
 
 
 def micros_to_interval(micros: Column | str) -> Column:
     """Bigint microseconds (the archive's storage form) to a day-time interval."""
     m = _col(micros)
-    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (m.cast("decimal(24,6)") / 1_000_000).cast("decimal(18,6)"))
+    return _interval(m, _MICROS_PER_DAY, 1_000_000)
 
 
 def interval_to_micros(interval: Column | str) -> Column:

@@ -39,11 +39,14 @@ def _col(c: Column | str) -> Column:
 def json_object_map(payload: Column | str) -> Column:
     """``map<string,string>`` of a payload's top-level members; null unless it is an object.
 
-    Spark's reader stops after the first complete value, so the text must also end with the
-    object's closing brace: ``{...}`` followed by other text is not one JSON object.
+    Spark's reader stops after the first complete value, so the text is read as the only element
+    of an array and must end with a closing brace: other text or a second object after the first
+    is an error, and so are single quotes.
     """
     p = _col(payload)
-    return F.when(p.rlike(r"\}\s*$"), F.from_json(p, "map<string,string>"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<map<string,string>>", strict)
+    return F.when(p.rlike(r"\}\s*\z") & (F.size(read) == 1), F.get(read, F.lit(0)))
 
 
 def decode_device(text: Column | str) -> Column:

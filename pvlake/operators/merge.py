@@ -30,15 +30,17 @@ def new_readings(batch_by_key: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def merge_into_archive(archive: DataFrame, batch_by_key: DataFrame,
-                       observation: Observation | None = None) -> DataFrame:
+                       observation: Observation | None = None,
+                       touched: DataFrame | None = None) -> DataFrame:
     """Every archived row unchanged plus every new key's batch row: one row per key.
 
     With ``observation``, the merge reports while it runs: ``rows_loaded_from_archive``,
     ``rows_appended`` and ``rows_after_merge`` are collected from the rows as they stream
-    through whatever action consumes the result, without a separate job.
+    through whatever action consumes the result, without a separate job. ``touched`` may be
+    the archive restricted to the batch's months; only it is then searched for the keys.
     """
     old = archive.select(*READING_COLUMNS).withColumn("_new", F.lit(False))
-    new = new_readings(batch_by_key, archive).withColumn("_new", F.lit(True))
+    new = new_readings(batch_by_key, archive if touched is None else touched).withColumn("_new", F.lit(True))
     merged = old.unionByName(new)
     if observation is not None:
         merged = merged.observe(

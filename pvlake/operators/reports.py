@@ -31,7 +31,8 @@ def _row_hash_columns() -> list[Column]:
             cols.append(F.col(c).cast("string"))
         else:
             cols.append(F.col(c))
-    return cols
+    # Spark's row hashes skip nulls: without the flags a value could move to a null neighbour unseen.
+    return cols + [F.col(c).isNull() for c in READING_COLUMNS]
 
 
 def month_fingerprints(readings: DataFrame, prefix: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pvlake.plans import normalize as norm
 from pvlake.plans import tables
 from pvlake.schemas import READING_COLUMNS
 from pvlake.session import materialize
+from pvlake.sources.archive import month_filter
 
 
 def archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,10 +73,17 @@ def _batch(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return kept.select(*READING_COLUMNS), by_key
 
 
+def _touched(archive: DataFrame, batch: DataFrame) -> DataFrame:
+    """The archive's partitions of the months in the (stored) batch."""
+    months = [(r["year"], r["month"]) for r in batch.select("year", "month").distinct().collect()]
+    return archive.where(month_filter(months))
+
+
 def merge_into_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive after merging the landed snapshots: archived rows plus new keys."""
     _, by_key = _batch(spark, tables_dir)
-    return merge.merge_into_archive(tables.archive(spark, tables_dir), by_key)
+    archive = tables.archive(spark, tables_dir)
+    return merge.merge_into_archive(archive, by_key, touched=_touched(archive, by_key))
 
 
 def union_archive_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +101,8 @@ def detect_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def time_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last event time of the merged archive."""
-    return merge.time_coverage(merge_into_archive(spark, tables_dir))
+    _, by_key = _batch(spark, tables_dir)  # keys in both have the same times
+    return merge.time_coverage(tables.archive(spark, tables_dir).select(*READING_COLUMNS).unionByName(by_key))
 
 
 def ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +114,7 @@ def ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skip_noop_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months that gain at least one new key (the only months to rewrite)."""
     _, by_key = _batch(spark, tables_dir)
-    return merge.months_to_rewrite(merge.new_readings(by_key, tables.archive(spark, tables_dir)))
+    return merge.months_to_rewrite(merge.new_readings(by_key, _touched(tables.archive(spark, tables_dir), by_key)))
 
 
 def months_touched(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,6 @@ from pvlake.operators.reshape import (
     explode_channels,
     project_nested_reading,
     rename_fields,
-    spread_for_parsing,
     unnest_device,
     unpivot_devices,
 )
@@ -40,7 +39,7 @@ def snapshot_items(scan: DataFrame, dev_name: str = INVERTER_DEV_NAME) -> DataFr
     typed to the contract; reasons name its missing, mistyped or out-of-range columns, or
     ``created``). Devices of other types produce nothing.
     """
-    devs = (spread_for_parsing(scan).select(*LANDING_COLUMNS, "payload")
+    devs = (scan.select(*LANDING_COLUMNS, "payload")
             .transform(decode_snapshot_json)
             .transform(drop_envelope_keys)
             .withColumn("bad_payload", F.col("devices").isNull())

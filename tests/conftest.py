@@ -1,17 +1,8 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-# Folder holding sf0.001, sf0.01 and sf0.1 table folders; required, no default.
-TEST_DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(sf: str) -> str:
-    return os.path.join(TEST_DATA_DIR, sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="pvlake-tests-")

@@ -2,8 +2,7 @@
 
 import pytest
 
-from conftest import tables_dir
-from compare import assert_same
+from compare import assert_same, tables_dir
 from pvlake.plans import archive_queries, jobs, snapshot_queries
 from pvlake.plans.oracle import reference_sql
 
