@@ -118,8 +118,8 @@ def build_automaton(grams: DataFrame, order: int = ORDER, states: int = STATES)
         return np.where(key[at] == (size << 48 | contexts), at, -1)
 
     following, weight = np.zeros(counts.shape, np.int32), np.empty(counts.shape, np.float32)
-    for size in range(order):
-        own = np.flatnonzero(top["size"] == size)
+    # Shorter contexts first, in portions that keep the tables of their arcs small.
+    for size, own in ((k, part) for k in range(order) for part in np.array_split(np.flatnonzero(top["size"] == k), 20)):
         if not len(own):
             continue
         contexts = top["context"].to_numpy(np.int64)[own]
