@@ -20,7 +20,7 @@ from pvlake.session import materialize
 
 BLOCK_WORDS = 500_000
 GAP = 64  # unused places between documents, so that no match spans two
-QUERY_BYTES = 32 << 20  # of benchmark text that is searched at a time
+QUERY_BYTES = 4 << 20  # of benchmark text that is searched at a time
 
 INDEX_SCHEMA = "doc_ids array<long>, n_words array<long>, terms string, uses binary, steps binary"
 MATCH_SCHEMA = "block long, doc int, doc_id long, n_words long, hit array<int>, items array<string>"

@@ -20,7 +20,8 @@ from pvlake.session import new_run_dir
 
 END = "\r\n\r\n"
 FILE_RECORDS = 2000
-RECORD_SCHEMA = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload binary"
+SALTS = 16  # tasks that share the headers of one payload
+RECORD_SCHEMA = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
 
 def payload_digest(payload: Column) -> Column:
@@ -38,18 +39,21 @@ def resolve_revisits(pages: DataFrame) -> DataFrame:
     null ``page_id``. A null page has an empty payload. Only digests and ids are shuffled to find
     the originals.
 
-    Returns page_id, url, record_type, refers_to, payload_digest, payload (null for a revisit).
+    Returns page_id, url, record_type, refers_to, payload_digest, payload_bytes and payload (null for a
+    revisit, whose payload_bytes are those of the response).
     """
     records = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
-    records = records.withColumn("payload_digest", payload_digest(F.col("payload")))
+    records = records.withColumns({"payload_digest": payload_digest(F.col("payload")),
+                                   "payload_bytes": F.octet_length("payload").cast("long")})
     originals = (records.groupBy("payload_digest").agg(F.min("page_id").alias("original"), F.count(F.lit(1)).alias("n"))
-                 .where("n > 1").drop("n"))
-    revisits = (records.select("page_id", "payload_digest").join(originals, "payload_digest")
+                 .where("n > 1").select("payload_digest", "original", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    headers = records.select("page_id", "payload_digest", F.pmod(F.hash("page_id"), F.lit(SALTS)).alias("salt"))
+    revisits = (headers.join(originals, ["payload_digest", "salt"])
                 .where("page_id > original").select("page_id", "payload_digest", "original").distinct())
     revisit = F.col("original").isNotNull()
     return (records.join(revisits, ["page_id", "payload_digest"], "left")
             .select("page_id", "url", F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-                    F.col("original").alias("refers_to"), "payload_digest",
+                    F.col("original").alias("refers_to"), "payload_digest", "payload_bytes",
                     F.when(~revisit, F.col("payload")).alias("payload")))
 
 
@@ -58,7 +62,10 @@ def _record_id(page_id: Column) -> Column:
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Write records, as ``resolve_revisits`` returns them, as gzipped WARC files with fresh headers."""
+    """Write records, as ``resolve_revisits`` returns them, as gzipped WARC files with fresh headers.
+
+    A revisit carries the length of its payload in a field of its own, so that it can be read alone.
+    """
     payload = F.coalesce("payload", F.lit(b""))
     # A line break inside an address would end its header.
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "")
@@ -70,6 +77,7 @@ def write_archives(records: DataFrame, path: str) -> None:
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "payload_digest"),
         "WARC-Refers-To": F.when(F.col("record_type") == "revisit", _record_id(F.col("refers_to"))),
         "WARC-Profile": F.when(F.col("record_type") == "revisit", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
+        "X-Payload-Length": F.when(F.col("record_type") == "revisit", F.col("payload_bytes").cast("string")),
         "Content-Type": F.lit("text/html; charset=utf-8"),
         "Content-Length": F.octet_length(payload).cast("string"),
     }
@@ -97,8 +105,8 @@ def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], b
 
 
 def _records_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload"]
-    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary()]
+    names = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"]
+    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
 
     def batch(rows):
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)], names)
@@ -113,7 +121,7 @@ def _records_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             for f, payload in parse_records(gzip.GzipFile(fileobj=io.BytesIO(data.as_py()))):
                 kind = f["warc-type"]
                 rows.append((number(f["warc-record-id"]), f["warc-target-uri"], kind, number(f.get("warc-refers-to")),
-                             f["warc-payload-digest"].removeprefix("sha1:"), None if kind == "revisit" else payload))
+                             f["warc-payload-digest"].removeprefix("sha1:"), int(f.get("x-payload-length", len(payload))), None if kind == "revisit" else payload))
                 held += len(payload)
                 if held > 8 << 20:
                     yield batch(rows)
@@ -128,17 +136,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(_records_of_files, RECORD_SCHEMA)
 
 
-def with_payload_size(records: DataFrame) -> DataFrame:
-    """``records`` with ``payload_bytes``; a revisit takes it from the response that it refers to."""
-    sized = records.withColumn("payload_bytes", F.octet_length("payload").cast("long")).drop("payload")
-    originals = (sized.where("record_type = 'response'").groupBy("payload_digest")
-                 .agg(F.max("payload_bytes").alias("original_bytes")))
-    return (sized.join(originals, "payload_digest")
-            .withColumn("payload_bytes", F.coalesce("payload_bytes", "original_bytes")).drop("original_bytes"))
-
-
 def archive_round_trip(pages: DataFrame) -> DataFrame:
     """Write ``pages`` as deduplicated archives in the shared work folder and read them back."""
     path = new_run_dir(pages.sparkSession, "warc")
     write_archives(resolve_revisits(pages), path)
-    return with_payload_size(read_archives(pages.sparkSession, path))
+    return read_archives(pages.sparkSession, path)
