@@ -3,7 +3,8 @@
 Every job reads its inputs lazily, materialises each intermediate it reuses once, as
 Parquet in a fresh folder under the shared work root (``spark.checkpoint.dir``), and
 writes the archive with dynamic partition overwrite, so only the months it means to
-change are replaced. No job deletes its input; a failed job leaves the archive as it was.
+change are replaced. No job deletes its input. An ingest that stops while it writes the archive or
+publishes is completed by the next one.
 """
 
 from __future__ import annotations
@@ -25,8 +26,13 @@ from pvlake.sources import raw_zone
 from pvlake.sources.archive import (
     archive_bootstrap,
     archive_scan,
+    finish_install,
+    install_months,
     month_filter,
+    owe_months,
+    owed_months,
     publish_months,
+    settle_months,
     write_archive,
 )
 from pvlake.sources.snapshots import require_snapshots, snapshot_scan
@@ -83,6 +89,18 @@ def publish_changed_months(spark: SparkSession, archive_path: str, replica_path:
     return months
 
 
+def publish_owed_months(spark: SparkSession, archive_path: str, replica_path: str) -> list[tuple[int, int]]:
+    """Publish what this ingest changed and what earlier ones failed to publish; returns the months copied."""
+    owed = owed_months(spark, archive_path, replica_path)
+    if owed == []:
+        return []
+    archive = archive_bootstrap(spark, archive_path)
+    months = changed_months(archive, archive_bootstrap(spark, replica_path), only=owed)
+    publish_months(archive, replica_path, months)
+    settle_months(spark, archive_path, replica_path)
+    return months
+
+
 def ingest_batch(spark: SparkSession, snapshots: DataFrame, archive_path: str,
                  replica_path: str | None = None, quarantine_path: str | None = None,
                  metrics_path: str | None = None, raw_path: str | None = None,
@@ -92,8 +110,9 @@ def ingest_batch(spark: SparkSession, snapshots: DataFrame, archive_path: str,
     ``on_error='fail'`` aborts before writing anything if any item is rejected;
     ``'quarantine'`` appends rejects with reasons to ``quarantine_path`` and goes on.
     Only months gaining at least one new key are rewritten and published, so a second
-    run over the same input writes nothing. The raw payloads are appended to
-    ``raw_path`` when given; the input is never deleted.
+    run over the same input changes nothing: raw payloads (kept in ``raw_path`` when given) and
+    rejects are stored under the fingerprint of their input, ``input_id``. The input is never deleted.
+    Months that an earlier run failed to write or to publish are made good.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
@@ -108,31 +127,31 @@ def ingest_batch(spark: SparkSession, snapshots: DataFrame, archive_path: str,
         sample = [(r["file_name"], r["device_id"], r["reasons"]) for r in rejects.limit(5).collect()]
         raise RejectedInputError(f"{n_rejects} rejected items, e.g. {sample}")
 
+    finish_install(spark, archive_path)
     kept = _materialize(dedup_polls(norm.valid_candidates(items)), f"{run}/kept")
-    batch = kept.select(*READING_COLUMNS)
-    by_key = _materialize(dedup_primary_key(kept).select(*READING_COLUMNS), f"{run}/by_key")
+    by_key = dedup_primary_key(kept).select(*READING_COLUMNS)
     # Every month the batch touches (not only the newest), as a static partition filter.
-    archive = archive_bootstrap(spark, archive_path).where(month_filter(_months(by_key)))
+    archive = archive_bootstrap(spark, archive_path).where(month_filter(_months(kept)))
     appended = _materialize(merge.new_readings(by_key, archive), f"{run}/appended")
-    metrics_row = merge.ingest_metrics(batch, by_key, archive).first().asDict()
-    months = _months(appended)
+    loaded, added = archive.count(), appended.count()
+    metrics_row = {"rows_from_json": kept.count(), "rows_loaded_from_archive": loaded,
+                   "rows_after_merge": loaded + added, "rows_appended": added}
 
     if n_rejects and quarantine_path:
-        (rejects.withColumn("run_id", F.lit(run_id))
-         .write.mode("append").partitionBy("run_id").parquet(quarantine_path))
+        (rejects.withColumn("input_id", F.lit(raw_zone.input_id(snapshots)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("input_id").parquet(quarantine_path))
     if raw_path:
         raw_zone.append_raw(snapshots, raw_path)
 
+    months = _months(appended) if added else []
     result = IngestResult(run_id, metrics_row, months, [], n_rejects)
     if months:
-        staged = _materialize(
-            archive.where(month_filter(months)).unionByName(appended), f"{run}/months")
-        write_archive(staged, archive_path)
+        _materialize(archive.where(month_filter(months)).unionByName(appended), f"{run}/months")
         if replica_path:
-            fresh = archive_bootstrap(spark, archive_path)
-            result.months_published = changed_months(
-                fresh, archive_bootstrap(spark, replica_path), only=months)
-            publish_months(fresh, replica_path, result.months_published)
+            owe_months(spark, archive_path, replica_path, months)
+        install_months(spark, f"{run}/months", archive_path, months)
+    if replica_path:
+        result.months_published = publish_owed_months(spark, archive_path, replica_path)
     if metrics_path:
         row = {**metrics_row, "run_id": run_id, "rejects": n_rejects,
                "months_rewritten": len(months),

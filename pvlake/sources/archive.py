@@ -6,6 +6,9 @@ timestamps are stored as TIMESTAMP_MICROS. In frames the duration is a day-time
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,3 +136,70 @@ def publish_months(archive: DataFrame, target: str, months: list[tuple[int, int]
     if not months:
         return
     write_archive(archive.where(month_filter(months)), target)
+
+
+# Notes beside the archive's months, in files that Spark's readers skip. They say what an interrupted run
+# has left to do. A note that was itself cut short reads as an empty one.
+
+def _note_file(spark: SparkSession, archive_path: str, name: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(archive_path, f"_{name}.json")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _write_note(spark: SparkSession, archive_path: str, name: str, note: dict) -> None:
+    fs, path = _note_file(spark, archive_path, name)
+    out = fs.create(path, True)
+    out.writeBytes(json.dumps(note))
+    out.close()
+
+
+def _read_note(spark: SparkSession, archive_path: str, name: str) -> dict | None:
+    fs, path = _note_file(spark, archive_path, name)
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    try:
+        return json.loads(text)
+    except ValueError:
+        return {}
+
+
+def install_months(spark: SparkSession, staged: str, archive_path: str, months: list[tuple[int, int]]) -> None:
+    """Replace ``months`` of the archive by those of the Parquet table ``staged``.
+
+    An overwrite that stops half way can leave a month missing; ``finish_install`` then repeats it.
+    """
+    _write_note(spark, archive_path, "install", {"staged": staged, "months": months})
+    finish_install(spark, archive_path)
+
+
+def finish_install(spark: SparkSession, archive_path: str) -> None:
+    """Repeat the last ``install_months`` if it was interrupted."""
+    note = _read_note(spark, archive_path, "install")
+    if note and note["months"]:
+        write_archive(spark.read.parquet(note["staged"]).where(month_filter(note["months"])), archive_path)
+        _write_note(spark, archive_path, "install", {"months": []})
+
+
+def _replica_note(replica_path: str) -> str:
+    return "publish-" + hashlib.sha256(replica_path.encode()).hexdigest()[:16]
+
+
+def owed_months(spark: SparkSession, archive_path: str, replica_path: str) -> list[tuple[int, int]] | None:
+    """Months that changed since they were last published to the replica; None if any may have."""
+    note = _read_note(spark, archive_path, _replica_note(replica_path))
+    return [] if note is None else [tuple(m) for m in note["months"]] if note else None
+
+
+def owe_months(spark: SparkSession, archive_path: str, replica_path: str, months: list[tuple[int, int]]) -> None:
+    """Note, before the archive changes, that ``months`` must be published."""
+    owed = owed_months(spark, archive_path, replica_path)
+    if owed is not None:
+        _write_note(spark, archive_path, _replica_note(replica_path), {"months": sorted({*owed, *months})})
+
+
+def settle_months(spark: SparkSession, archive_path: str, replica_path: str) -> None:
+    """Note that the replica lacks nothing."""
+    _write_note(spark, archive_path, _replica_note(replica_path), {"months": []})

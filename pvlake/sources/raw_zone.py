@@ -2,12 +2,14 @@
 
 Nothing is parsed or deduplicated on the way in, so a payload that fails to decode today
 can be decoded again after a fix. Files are gzip-compressed JSON lines, one per payload,
-partitioned by ``poll_date`` (the UTC day of the poll time, null when unknown).
+partitioned by ``poll_date`` (the UTC day of the poll time, null when unknown) and ``input_id``, a
+fingerprint of the landed rows of one run, so that a repeated run replaces its own files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pvlake.functions.columns import poll_time_from_name, utc_date_of_epoch
@@ -33,13 +35,21 @@ def stamp_raw(snapshots: DataFrame) -> DataFrame:
     ).withColumn("poll_date", utc_date_of_epoch("poll_ts"))
 
 
+def input_id(snapshots: DataFrame) -> str:
+    """A fingerprint of landed rows: equal for equal rows in any order."""
+    row = F.xxhash64("source", "file_name", "landed_at", "payload").cast("decimal(20,0)")
+    n, total = snapshots.agg(F.count(F.lit(1)), F.sum(row)).first()
+    return f"{n}-{int(total or 0) % (1 << 64):016x}"
+
+
 def append_raw(snapshots: DataFrame, path: str) -> None:
-    """Append landed rows to the raw zone at ``path`` (gzip JSON lines by ``poll_date``)."""
-    (stamp_raw(snapshots).write.mode("append").option("compression", "gzip")
+    """Add landed rows to the raw zone at ``path``; the same rows a second time change nothing."""
+    (stamp_raw(snapshots).withColumn("input_id", F.lit(input_id(snapshots)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
      .option("ignoreNullFields", "false").option("timestampFormat", _TS_FORMAT)
-     .partitionBy("poll_date").json(path))
+     .partitionBy("poll_date", "input_id").json(path))
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """The raw zone with its fixed schema; payload text exactly as landed."""
-    return spark.read.schema(RAW_ZONE).option("timestampFormat", _TS_FORMAT).json(path)
+    return spark.read.schema(RAW_ZONE).option("timestampFormat", _TS_FORMAT).json(path).select(*RAW_ZONE.names)

@@ -32,8 +32,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pvlake.operators import reports
 from pvlake.operators.dedup import RANK_FIELDS, dedup_polls, dedup_primary_key, flatten_rank, keep_first
 from pvlake.plans import normalize as norm
+from pvlake.plans.jobs import publish_owed_months
 from pvlake.schemas import PRIMARY_KEY, READING_COLUMNS, SNAPSHOT_TABLE
-from pvlake.sources.archive import archive_bootstrap, month_filter, publish_months, write_archive
+from pvlake.sources.archive import archive_bootstrap, finish_install, install_months, month_filter, owe_months
 from pvlake.sources.snapshots import landed_files_as_snapshots, snapshot_scan
 
 PK = list(PRIMARY_KEY)
@@ -118,8 +119,8 @@ def emit_readings(batch: DataFrame, batch_id: int, log_path: str,
                   quarantine_path: str | None = None, work_dir: str | None = None) -> None:
     """Write one micro-batch's best candidates to the log (and rejects to quarantine).
 
-    The batch is parsed once: its items are written to ``work_dir`` first when the rejects
-    are kept too. Re-running the same ``batch_id`` replaces its own partitions, so
+    The batch is parsed once: with ``work_dir`` its readings are written there first, and
+    its items too when the rejects are kept. Re-running the same ``batch_id`` replaces its own partitions, so
     at-least-once delivery counts each landed row once.
     """
     spark = batch.sparkSession
@@ -128,6 +129,9 @@ def emit_readings(batch: DataFrame, batch_id: int, log_path: str,
         items.write.parquet(f"{work_dir}/items")
         items = spark.read.parquet(f"{work_dir}/items")
     cands = dedup_polls(norm.valid_candidates(items)).withColumn("batch_id", F.lit(batch_id))
+    if work_dir:
+        cands.write.parquet(f"{work_dir}/readings")
+        cands = spark.read.parquet(f"{work_dir}/readings")
     _overwrite_partitions(cands.select(*LOG_COLUMNS, "batch_id"), log_path, ["year", "month", "batch_id"])
     if quarantine_path:
         rejects = norm.rejected_items(items).withColumn("batch_id", F.lit(batch_id))
@@ -146,12 +150,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Str
     """
     work = f"{paths.work}/{batch_id}-{uuid.uuid4().hex}"
     emit_readings(batch, batch_id, paths.log, paths.quarantine, work)
-    cands = spark.read.parquet(paths.log).where(F.col("batch_id") == batch_id)
+    cands = spark.read.parquet(f"{work}/readings")
     per_month = cands.groupBy(*MONTH).count().collect()
     touched = sorted((r["year"], r["month"]) for r in per_month)
     metrics = {"batch_id": batch_id, "rows_from_json": sum(r["count"] for r in per_month),
                "rows_loaded_from_archive": 0, "rows_appended": 0, "rows_after_merge": 0,
                "months_rewritten": 0}
+    finish_install(spark, paths.archive)
     if touched:
         in_months = month_filter(touched)
         archive = archive_bootstrap(spark, paths.archive).where(in_months)
@@ -187,10 +192,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Str
             # Owned ranks first: a replay after a failed archive write offers the same rows
             # again, ties win, and the archive write is redone.
             _overwrite_partitions(new_owned.where(month_filter(changed)), paths.owned, MONTH)
-            write_archive(new_content.where(month_filter(changed)), paths.archive)
             if paths.replica:
-                # A month whose archived content just changed differs from the replica.
-                publish_months(archive_bootstrap(spark, paths.archive), paths.replica, changed)
+                owe_months(spark, paths.archive, paths.replica, changed)
+            install_months(spark, f"{work}/months", paths.archive, changed)
+    if paths.replica:
+        publish_owed_months(spark, paths.archive, paths.replica)
     if paths.metrics:
         spark.createDataFrame([metrics]).write.mode("append").parquet(paths.metrics)
     return metrics

@@ -13,6 +13,7 @@ from pvlake.operators import merge, reports
 from pvlake.plans import jobs
 from pvlake.plans import normalize as norm
 from pvlake.schemas import READINGS
+from pvlake.sources import raw_zone
 from pvlake.sources.archive import archive_bootstrap, archive_scan, write_archive
 from pvlake.sources.snapshots import snapshot_scan
 
@@ -223,6 +224,32 @@ def test_backfill_replaces_an_existing_archive_only_when_asked(spark, tmp_path):
     assert [(r.year, r.month) for r in archive_scan(spark, archive).collect()] == [(2026, 1)]
 
 
+@pytest.mark.parametrize("stop_at", ["write_archive", "publish_months"])
+def test_next_ingest_completes_an_interrupted_one(spark, tmp_path, monkeypatch, stop_at):
+    import shutil
+
+    from pvlake.sources import archive as source
+
+    archive, replica, raw = (str(tmp_path / n) for n in ("archive", "replica", "raw"))
+    write_archive(readings(spark, [JAN_1 + 1, FEB_1 + 1], sn="SN0"), archive)
+    snaps = snapshots(spark, [("gw", "1.json", payload({"1": device("SN1", channels=[channel(created=JAN_1)])}))])
+
+    def stop(*args):
+        if stop_at == "write_archive":  # the old month is gone and the new one not yet in place
+            shutil.rmtree(f"{archive}/year=2026/month=1")
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr(source if stop_at == "write_archive" else jobs, stop_at, stop)
+        jobs.ingest_batch(spark, snaps, archive, replica, raw_path=raw)
+    result = jobs.ingest_batch(spark, snaps, archive, replica, raw_path=raw)
+    assert result.metrics["rows_appended"] == 0 and result.months_published == [(2026, 1)]
+    january = sorted(r.serial_number for r in archive_scan(spark, archive).where("month = 1").collect())
+    assert january == ["SN0", "SN1"] == sorted(r.serial_number for r in archive_scan(spark, replica).collect())
+    assert archive_scan(spark, archive).count() == 3
+    assert raw_zone.read_raw(spark, raw).count() == 1
+
+
 def test_ingest_records_metrics_and_quarantine_per_run(spark, tmp_path):
     archive, q, m = str(tmp_path / "archive"), str(tmp_path / "q"), str(tmp_path / "m")
     good = payload({"1": device("SN1", channels=[channel(created=JAN_1)])})
@@ -233,5 +260,5 @@ def test_ingest_records_metrics_and_quarantine_per_run(spark, tmp_path):
     runs = spark.read.parquet(m).orderBy("finished_at").collect()
     assert [(r.rows_appended, r.rejects, r.months_rewritten) for r in runs] == [(1, 1, 1), (0, 1, 0)]
     rejects = spark.read.parquet(q)
-    assert rejects.select("run_id").distinct().count() == 2
+    assert rejects.count() == 1  # the second run had the same input
     assert {(r.serial_number, tuple(r.reasons)) for r in rejects.collect()} == {("SN2", ("watt_hours_today",))}
