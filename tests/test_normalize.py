@@ -16,21 +16,17 @@ def run(spark, rows):
     return norm.normalize_snapshots(scan), norm.rejected_items(norm.snapshot_items(scan))
 
 
-def test_single_inverter_with_battery(spark):
-    p = payload({"123": device(), "456": device("SN456", "battery", channels=[])})
-    out, rejects = run(spark, [("gw", "1000.json", p)])
-    rows = out.select("*", F.unix_micros("period_end_time").alias("end_us"),
-                      F.col("period_duration").cast("interval second").cast("decimal(20,6)").alias("dur_s")).collect()
-    assert len(rows) == 1 and rejects.count() == 0
-    r = rows[0]
-    assert r.serial_number == "SN123"
-    assert r.end_us == 1000 * 1_000_000 and r.year == 1970 and r.month == 1
-    assert r.dur_s == Decimal("900.000000")
-    assert (r.joules_produced, r.ac_voltage_mV, r.ac_current_mA) == (100, 240000, 0)
-    assert (r.dc_voltage_mV, r.dc_current_mA, r.ac_frequency_mHz) == (30000, 1000, 50000)
-    assert (r.inverter_temperature_Celsius, r.power_conversion_error_seconds,
-            r.power_conversion_max_error_cycles) == (25, 0, 0)
-    assert r.flags == Decimal(0) and r.watt_hours_today == 10
+def test_every_column_comes_from_its_own_field(spark):
+    p = payload({"31": device("METER", "nsrb", channels=[]), "32": device("INV-A")})
+    out, rejects = run(spark, [("gw", "1060.json", p)])
+    [row] = out.withColumns({"period_end_time": F.unix_seconds("period_end_time"),
+                             "period_duration": F.col("period_duration").cast("interval second").cast("int")}).collect()
+    assert rejects.isEmpty() and row.asDict() == {
+        "serial_number": "INV-A", "period_end_time": 1000, "period_duration": 900, "year": 1970, "month": 1,
+        "joules_produced": 81_234, "ac_voltage_mV": 231_417, "ac_current_mA": 392, "ac_frequency_mHz": 49_983,
+        "dc_voltage_mV": 36_205, "dc_current_mA": 2_518, "inverter_temperature_Celsius": 31,
+        "power_conversion_error_seconds": 3, "power_conversion_max_error_cycles": 8,
+        "flags": Decimal(42), "watt_hours_today": 517}
 
 
 def test_same_snapshot_in_two_files_gives_one_row(spark):
