@@ -21,14 +21,17 @@ from pvlake.schemas import FLAGS_TYPE, LAST_READING_FIELDS, UINT64_MAX
 # lastReading fields decoded as variants: their JSON type is checked before use.
 _VARIANT_READING_FIELDS = ("flags", "flags_hex")
 
-DEVICE_SCHEMA = (
-    "devName variant, sn variant, active boolean, modGone boolean, "
-    "channels array<struct<chanEid bigint, created bigint, "
+CHANNEL_SCHEMA = (
+    "struct<chanEid bigint, created bigint, "
     "wattHours struct<today bigint, yesterday bigint, week bigint>, "
     "lastReading struct<"
     + ", ".join(f"`{f}` {'variant' if f in _VARIANT_READING_FIELDS else 'bigint'}"
                 for f in LAST_READING_FIELDS)
-    + ">>>"
+    + ">>"
+)
+DEVICE_SCHEMA = (
+    "devName variant, sn variant, active boolean, modGone boolean, "
+    f"channels array<{CHANNEL_SCHEMA}>"
 )
 
 
@@ -54,6 +57,16 @@ def decode_device(text: Column | str) -> Column:
     return F.from_json(_col(text), DEVICE_SCHEMA)
 
 
+def decode_channels_singly(text: Column | str) -> Column:
+    """A device's ``channels`` with every element decoded on its own; null unless an array.
+
+    Spark drops a whole array of structs if one element is not an object. Here such an element
+    has null fields and the others keep their values.
+    """
+    elements = F.from_json(_col(text), "channels array<string>")["channels"]
+    return F.transform(elements, lambda e: F.from_json(e, CHANNEL_SCHEMA))
+
+
 def json_text_is_object(text: Column | str) -> Column:
     """True when a member's JSON text is an object (it starts with ``{``)."""
     return F.coalesce(F.ltrim(_col(text)).startswith("{"), F.lit(False))

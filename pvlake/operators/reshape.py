@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pvlake.functions.json import (
+    decode_channels_singly,
     decode_device,
     json_object_map,
     json_text_is_object,
@@ -82,7 +83,7 @@ def unnest_device(devices: DataFrame) -> DataFrame:
         "serial_number": when_obj(variant_text(p + "sn")),
         "active": when_obj(F.col(p + "active")),
         "mod_gone": when_obj(F.col(p + "modGone")),
-        "channels": when_obj(F.col(p + "channels")),
+        "channels": when_obj(F.coalesce(F.col(p + "channels"), decode_channels_singly("device.text"))),
     }).withColumn("channel_count", F.size("channels").try_cast("int")).withColumn(
         "channel_count", F.when(F.col("channels").isNotNull(), F.col("channel_count"))
     ).drop("device")

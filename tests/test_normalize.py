@@ -199,3 +199,12 @@ def test_text_after_the_object_is_not_a_snapshot(spark):
     out, rejects = run(spark, [("gw", "1.json", p + " trailing"), ("gw", "2.json", p + "\n")])
     assert out.count() == 1
     assert [(r.file_name, r.reasons) for r in rejects.collect()] == [("1.json", ["payload"])]
+
+
+@pytest.mark.parametrize("odd", [5, "text", None, [1]])
+def test_channel_element_that_is_no_object_spares_its_siblings(spark, odd):
+    # Made up: an element of another type beside a good reading.
+    doc = payload({"1": device(channels=[odd, channel(joulesProduced=4_321)])})
+    good, bad = run(spark, [("gw", "10.json", doc)])
+    assert [r.joules_produced for r in good.collect()] == [4_321]
+    assert ["created" in r.reasons for r in bad.collect()] == [True]
