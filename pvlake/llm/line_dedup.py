@@ -4,6 +4,9 @@ If two lines are at most k edits apart, one of k + 1 even segments of the shorte
 the other, near its own place. Every line is therefore entered under its segments and under the
 substrings where segments of lines of like length could stand; lines that share an entry are compared
 with a bit-parallel edit distance that keeps to a band around the diagonal.
+
+In short lines two edits can make another caption or number, so there only one counts as near. Such
+lines are entered whole and without each of their characters, since their segments would be too common.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from pvlake.llm.common import cut_lineage, shuffle_partitions, sift
 
 MAX_EDITS = 2
-MIN_CHARS = 20  # shorter lines stay: captions, list marks and blank lines repeat by nature
+SHORT_CHARS = 20  # a line with fewer characters is near another if one edit apart
 ADDED = ("n_lines", "n_repeated", "n_near")
 SEEN_LIMIT = 500_000
 GROUP_LINES = 5000  # lines under one key, beyond which the rest of each line is entered too
@@ -89,6 +92,19 @@ def entries(line: str, edits: int, seed: int = 0) -> dict[int, tuple[int, int]]:
     return found
 
 
+def line_keys(line: str, edits: int) -> list[int]:
+    """Keys under which a whole line is entered; lines that are ``near`` share one."""
+    found = list(entries(line, edits)) if len(line) >= SHORT_CHARS else []
+    if 0 < edits < len(line) <= SHORT_CHARS:  # the longest of these can be near a short one
+        found += {xxhash.xxh3_64_intdigest(x) >> 1 for x in (line, *(line[:i] + line[i + 1:] for i in range(len(line))))}
+    return found
+
+
+def near(a: str, b: str, edits: int) -> bool:
+    """Whether the lines are at most ``edits`` edits apart, or one if either is short."""
+    return within_edits(a, b, edits if min(len(a), len(b)) >= SHORT_CHARS else min(edits, 1))
+
+
 def _enter(edits: int):
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -97,7 +113,7 @@ def _enter(edits: int):
             for h, line in zip(*map(pa.Array.to_pylist, batch.columns)):
                 if h not in seen:
                     seen.add(h)
-                    keys += (found := entries(line, edits))
+                    keys += (found := line_keys(line, edits))
                     lines.append((h, len(found)))
             if len(seen) > SEEN_LIMIT:
                 seen.clear()
@@ -131,9 +147,9 @@ def _shared(entered: DataFrame) -> DataFrame:
 
 
 def near_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """Of distinct lines (``line`` hash, ``text``, ``first`` place) those within ``edits`` of an earlier one.
+    """Of distinct lines (``line`` hash, ``text``, ``first`` place) those ``near`` an earlier one.
 
-    ``lines`` may hold a line several times. Returns the column line.
+    Lines of at most ``edits`` characters are near no other. ``lines`` may hold a line several times. Returns the column line.
     """
     shared = cut_lineage(_shared(lines.select("line", "text").mapInArrow(_enter(edits), "key long, line long")))
 
@@ -161,7 +177,7 @@ def near_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
             for k, line, text in zip(*map(pa.Array.to_pylist, batch.columns)):
                 if k != key:
                     key, earlier = k, []
-                if line not in found and any(within_edits(text, other, edits) for other in earlier):
+                if line not in found and any(near(text, other, edits) for other in earlier):
                     found.add(line)
                     out.append(line)
                 earlier.append(text)
@@ -171,19 +187,19 @@ def near_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
             .select("key", "line", "text").mapInArrow(compare, "line long").distinct())
 
 
-def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and any others) without lines that stand earlier in the corpus.
 
-    A line goes if it, or a line at most ``edits`` edits from it, stands earlier: in a document with a
-    smaller doc_id (null first) or further up in its own. Lines of fewer than ``min_chars`` characters
-    stay. Rows alike in doc_id and text count as one document, so both keep their lines. A null text
+    A line goes if it, or a line at most ``edits`` edits from it (one for lines of fewer than
+    ``SHORT_CHARS`` characters), stands earlier: in a document with a smaller doc_id (null first) or
+    further up in its own. Blank lines stay, as they part paragraphs. Rows alike in doc_id and text count as one document, so both keep their lines. A null text
     stays null.
 
     Adds, or replaces, n_lines, n_repeated (lines removed as exact repeats) and n_near (others removed).
     """
     keyed = docs.drop(*ADDED).withColumn("_doc", F.xxhash64("doc_id", "text"))
     lines = (keyed.select("doc_id", "_doc", F.posexplode(F.split("text", "\n")).alias("at", "text"))
-             .where(F.length("text") >= min_chars)
+             .where(F.col("text").rlike(r"(?U)\S"))
              .select(F.xxhash64("text").alias("line"), F.struct("doc_id", F.col("_doc").alias("doc"), "at").alias("first"), "text"))
     places = cut_lineage(lines.select("line", "first"))
     near = near_repeats(lines, edits).withColumn("near", F.lit(True))

@@ -96,6 +96,22 @@ def test_lines_near_an_earlier_one_go(spark, monkeypatch, crowd):
     assert {r.doc_id: r.text for r in line_dedup.dedup_lines(docs(spark, rows)).collect()} == expected
 
 
+def test_short_lines_go_too(spark):
+    rng = random.Random(4)
+    lines = [[changed(rng, "abcabcabcabcabcabcabcabc"[:rng.choice([1, 2, 3, 6, 12, 19, 20, 21])], rng.randrange(4)) for _ in range(6)] for _ in range(40)]
+    rows = [(i, "\n".join([*x, " "])) for i, x in enumerate(lines)]
+    earlier, expected = [], {}
+    for i, text in rows:
+        kept = []
+        for line in text.split("\n"):
+            near = [x for x in earlier if edit_distance(line, x) <= (2 if min(len(line), len(x)) >= 20 else 1) and min(len(line), len(x)) > 2]
+            if not line.strip() or line not in earlier and not near:
+                kept.append(line)
+            earlier.append(line)
+        expected[i] = "\n".join(kept)
+    assert {r.doc_id: r.text for r in line_dedup.dedup_lines(docs(spark, rows)).collect()} == expected
+
+
 @pytest.mark.parametrize("block", [400, 7])
 def test_all_similar_documents_are_linked(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
