@@ -1,9 +1,10 @@
-"""License notices found by an exact set-similarity join of text lines with notice templates.
+"""License notices found by an exact set-similarity join of runs of words with notice templates.
 
-A line matches a template when it holds at least a given share of the template's words. Words are
-ordered by how rarely the corpus uses them; a match must then hold one of the template's first few
-(rarest) words, so only lines with such a word are compared. Lengths and the places of the shared
-word rule out further pairs before the exact comparison.
+A run of words, which may cross line breaks, matches a template when it holds at least a given share
+of the template's words and is not much longer than the template. Words are ordered by how rarely the
+corpus uses them; a match must then hold one of the template's first few (rarest) words, so only the
+surroundings of such a word are compared. Lengths and the places of the shared word rule out further
+pairs before the exact comparison.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def _phrase_starts(words: Column, phrases: dict[str, str]) -> Column:
 
 
 def _share(threshold: float, words: list[str]) -> int:
-    """Words that a line must have in common with a template of these words."""
+    """Words that a run must have in common with a template of these words."""
     return math.ceil(threshold * len(words) - 1e-9)
 
 
@@ -63,8 +64,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
                   templates: list[tuple[str, str]] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) with the licences that it names.
 
-    Phrases count wherever their words stand consecutively. A template's label is added when some
-    line holds at least ``threshold`` of its distinct words. A null text has no words.
+    Phrases count wherever their words stand consecutively. A template's label is added when at
+    least ``threshold`` of its distinct words stand in a run of words that is at most 1 / ``threshold``
+    times as long as the template. A null text has no words.
 
     Returns doc_id, n_words, n_base (places of phrases), first_word and last_word (smallest and
     largest start of one, from 0, else null), base_labels, labels (sorted, comma-joined; empty for
@@ -72,7 +74,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     """
     spark = docs.sparkSession
     needed = [(k, label, sorted(set(t.split()))) for k, (label, t) in enumerate(templates)]
-    vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, _, ws in needed for w in ws})])
+    known = sorted({w for _, _, ws in needed for w in ws})
+    vocabulary = F.array(*map(F.lit, known))
+    spans = [math.floor(len(t.split()) / threshold + 1e-9) for _, t in templates]
 
     may_name = F.lit(False)
     for phrase in phrases:
@@ -80,38 +84,49 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
         for w in phrase.split():
             here = here & F.contains(F.col("text"), F.lit(w))
         may_name = may_name | here
-    # A line can only match where the whole document holds that share of the template's words.
+    # A run can only match where the whole document holds that share of the template's words.
     may_match = F.lit(False)
     for _, _, ws in needed:
         shared = F.size(F.array_intersect("used", F.array(*map(F.lit, ws))))
         may_match = may_match | (shared >= _share(threshold, ws))
-    lines = F.transform(F.split("text", "\n"), lambda x: F.array_intersect(F.split(x, SEPARATORS), vocabulary))
+    # The places of template words; all others only take up room in a run.
+    spots = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda x: x["word"].isin(known))
     scanned = (docs.select("doc_id", lower_ascii(F.coalesce("text", F.lit(""))).alias("text"))
                .withColumn("words", F.array_remove(F.split("text", SEPARATORS), ""))
                .withColumn("used", F.array_intersect("words", vocabulary))
                .select("doc_id", F.size("words").cast("long").alias("n_words"), "used",
                        F.when(may_name & (F.size("words") > 0), _phrase_starts(F.col("words"), phrases))
                        .otherwise(F.array().cast("array<struct<start:bigint,label:string>>")).alias("base"),
-                       F.when(may_match, lines).alias("lines")))
+                       F.when(may_match, spots).alias("spots")))
     scanned = cut_lineage(scanned.withColumn("row", F.monotonically_increasing_id()))
 
     # The order of words: rarest in the corpus first; it has one row per template word.
     uses = scanned.select(F.explode("used").alias("word")).groupBy("word").count()
     uses = {r["word"]: r["count"] for r in uses.collect()}
-    blocks = scanned.select("row", F.explode("lines").alias("words"))
     prefixes = []
     for k, label, ws in needed:
         ws = sorted(ws, key=lambda w: (uses.get(w, 0), w))
         share = _share(threshold, ws)
-        prefixes += [(k, label, ws, share, w, i) for i, w in enumerate(ws[:len(ws) - share + 1])]
-    index = spark.createDataFrame(prefixes, "template int, label string, t_words array<string>, share int, word string, place int")
-
-    rare = F.array(*[F.lit(w) for w in sorted({p[4] for p in prefixes})])
-    probes = blocks.select("row", "words", F.explode(F.array_intersect("words", rare)).alias("word"))
+        prefixes += [(k, label, ws, share, spans[k], w, i) for i, w in enumerate(ws[:len(ws) - share + 1])]
+    index = spark.createDataFrame(prefixes, "template int, label string, t_words array<string>, share int, span int, word string, place int")
+
+    # Around each rare word, all template words that a run with it can reach.
+    rare, reach = sorted({p[5] for p in prefixes}), max(spans, default=1)
+    around = F.transform("spots", lambda x, i: F.struct(
+        x["at"].alias("at"), x["word"].alias("word"),
+        F.when(x["word"].isin(rare), F.slice("spots", F.greatest(i - reach + 2, F.lit(1)), 2 * reach - 1)).alias("near")))
+    probes = (scanned.where("spots is not null").select("row", F.explode(F.filter(around, lambda x: x["near"].isNotNull())).alias("x"))
+              .select("row", "x.*"))
     left = F.size("t_words") - F.col("place")  # template words from the shared one on
-    matches = (probes.join(F.broadcast(index), "word")
-               .where((F.size("words") >= F.col("share")) & (left >= F.col("share")))
-               .withColumn("shared", F.size(F.array_intersect("words", "t_words")))
+    near = F.filter("near", lambda x: (F.abs(x["at"] - F.col("at")) < F.col("span")) & F.array_contains("t_words", x["word"]))
+
+    def words_from(start: Column) -> Column:
+        run = F.filter("near", lambda x: (x["at"] >= start["at"]) & (x["at"] < start["at"] + F.col("span")))
+        return F.size(F.array_distinct(F.transform(run, lambda x: x["word"])))
+
+    matches = (probes.join(F.broadcast(index), "word").where(left >= F.col("share"))
+               .withColumn("near", near).where(F.size(F.array_distinct("near.word")) >= F.col("share"))
+               .withColumn("shared", F.array_max(F.transform("near", words_from)))
                .where("shared >= share")
                .groupBy("row").agg(F.collect_set("label").alias("found"),
                                    F.max(F.col("shared") / F.size("t_words")).alias("best")))

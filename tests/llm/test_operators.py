@@ -157,6 +157,13 @@ def test_licences_by_phrase_and_template(spark):
     assert got == {1: (1, 3, "mit", "mit"), 2: (1, 2, "cc-by", "cc-by,cc-by-nc"), 3: (0, None, "", ""), 4: (0, None, "", "bsd")}
 
 
+def test_notices_may_be_wrapped(spark):
+    bsd = " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that"
+    apart = "Redistribution and use in source and binary forms" + " so it goes" * 5 + " with or without modification are permitted"
+    got = license_scan.scan_licenses(docs(spark, [(1, "x y\n" * 50 + bsd), (2, apart), (3, bsd.replace("\n", "\n * and\n"))])).collect()
+    assert {r.doc_id: (r.labels, r.score) for r in got} == {1: ("bsd", 1.0), 2: ("", 0.0), 3: ("bsd", 1.0)}
+
+
 def test_packed_tokens_are_those_of_the_tokenizer(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
