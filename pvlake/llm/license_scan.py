@@ -39,6 +39,9 @@ TEMPLATES = [
     ("cc0", "to the extent possible under law the author has waived all copyright"),
 ]
 
+# Words that tell a notice from the like notice of another licence; a match holds those of its template.
+NAMES = {"apache", "gnu", "mit", "mozilla", "nc", "nd", "sa"}
+
 
 def _phrase_starts(words: Column, phrases: dict[str, str]) -> Column:
     """Array of (start, label) of every place where a phrase stands in ``words``."""
@@ -66,7 +69,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
 
     Phrases count wherever their words stand consecutively. A template's label is added when at
     least ``threshold`` of its distinct words stand in a run of words that is at most 1 / ``threshold``
-    times as long as the template. A null text has no words.
+    times as long as the template, among them those of ``NAMES`` that the template has. A null text has no words.
 
     Returns doc_id, n_words, n_base (places of phrases), first_word and last_word (smallest and
     largest start of one, from 0, else null), base_labels, labels (sorted, comma-joined; empty for
@@ -88,7 +91,10 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     may_match = F.lit(False)
     for _, _, ws in needed:
         shared = F.size(F.array_intersect("used", F.array(*map(F.lit, ws))))
-        may_match = may_match | (shared >= _share(threshold, ws))
+        here = shared >= _share(threshold, ws)
+        for w in NAMES.intersection(ws):
+            here = here & F.array_contains("used", w)
+        may_match = may_match | here
     # The places of template words; all others only take up room in a run.
     spots = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda x: x["word"].isin(known))
     scanned = (docs.select("doc_id", lower_ascii(F.coalesce("text", F.lit(""))).alias("text"))
@@ -107,11 +113,13 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     for k, label, ws in needed:
         ws = sorted(ws, key=lambda w: (uses.get(w, 0), w))
         share = _share(threshold, ws)
-        prefixes += [(k, label, ws, share, spans[k], w, i) for i, w in enumerate(ws[:len(ws) - share + 1])]
-    index = spark.createDataFrame(prefixes, "template int, label string, t_words array<string>, share int, span int, word string, place int")
+        names = sorted(NAMES.intersection(ws))
+        prefixes += [(k, label, ws, names, share, spans[k], w, i) for i, w in enumerate(ws[:len(ws) - share + 1])]
+    index = spark.createDataFrame(prefixes, "template int, label string, t_words array<string>, names array<string>, share int, span int, "
+                                            "word string, place int")
 
     # Around each rare word, all template words that a run with it can reach.
-    rare, reach = sorted({p[5] for p in prefixes}), max(spans, default=1)
+    rare, reach = sorted({p[6] for p in prefixes}), max(spans, default=1)
     around = F.transform("spots", lambda x, i: F.struct(
         x["at"].alias("at"), x["word"].alias("word"),
         F.when(x["word"].isin(rare), F.slice("spots", F.greatest(i - reach + 2, F.lit(1)), 2 * reach - 1)).alias("near")))
@@ -122,7 +130,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
 
     def words_from(start: Column) -> Column:
         run = F.filter("near", lambda x: (x["at"] >= start["at"]) & (x["at"] < start["at"] + F.col("span")))
-        return F.size(F.array_distinct(F.transform(run, lambda x: x["word"])))
+        words = F.transform(run, lambda x: x["word"])
+        return F.when(F.size(F.array_except("names", words)) == 0, F.size(F.array_distinct(words))).otherwise(0)
 
     matches = (probes.join(F.broadcast(index), "word").where(left >= F.col("share"))
                .withColumn("near", near).where(F.size(F.array_distinct("near.word")) >= F.col("share"))

@@ -164,6 +164,13 @@ def test_notices_may_be_wrapped(spark):
     assert {r.doc_id: (r.labels, r.score) for r in got} == {1: ("bsd", 1.0), 2: ("", 0.0), 3: ("bsd", 1.0)}
 
 
+def test_notices_name_their_licence(spark):
+    rows = [(1, "Released under the BSD License"), (2, "released under the Apache License"), (3, "Released under MIT license"),
+            (4, "MIT released it" + " so it goes" * 9 + " under the license"), (5, "Released under the license (MIT)")]
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(docs(spark, rows)).collect()}
+    assert got == {1: "", 2: "apache", 3: "mit", 4: "", 5: "mit"}
+
+
 def test_packed_tokens_are_those_of_the_tokenizer(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
