@@ -1,11 +1,11 @@
-"""Log-probabilities of texts under an n-gram model kept as a weighted backoff automaton.
+"""Log-probabilities of texts under an n-gram model with weighted backoff.
 
-The model reads UTF-8 bytes, so it covers every script. Its states are the contexts that the
-training texts use most; a state's failure arc leads to its longest proper suffix, to which it backs
-off with Witten-Bell weights. A text is read once from left to right, its state carried along.
+The model reads UTF-8 bytes, so it covers every script. It keeps every context of the training texts:
+a byte's weight after its context backs off to ever shorter contexts with Witten-Bell weights. The
+weights are a partitioned table of n-grams, in which backoff is already worked out.
 
-Next to it stands a plain word model as a base line, with exact counts of all training words. Workers
-hold the most frequent of them; the other words of a text are looked up by a join.
+Next to it stands a plain word model as a base line, with exact counts of all training words. Of both
+models workers hold the most frequent entries; the others that a text needs are looked up by a join.
 """
 
 from __future__ import annotations
@@ -14,21 +14,22 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pvlake.llm.common import shuffle_partitions
 from pvlake.session import materialize
 
 ORDER = 6  # bytes in an n-gram
-STATES = 40_000
 RESIDENT_WORDS = 300_000
+RESIDENT_GRAMS = 2_000_000
 BATCH_BYTES = 8 << 20
-LANE = 2048  # bytes read in one go by the vectorised traversal
-END, NONE = 0xFE, 0xFF  # bytes that UTF-8 does not use: the end of a text, and no byte
+NONE = 0xFF  # a byte that UTF-8 does not use: no byte
 
 COUNT_SCHEMA = "word binary, gram long, n long"
-SCORE_SCHEMA = "doc_id long, n_tokens long, resident_log double, resident_known long, score double, others array<binary>"
+SCORE_SCHEMA = "doc_id long, n_tokens long, resident_log double, resident_known long, score double, others array<binary>, grams array<long>"
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -37,9 +38,9 @@ def split_words(text: str | None) -> list[bytes]:
 
 
 def _readable(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes that the automaton reads, text by text, and where each text begins.
+    """The bytes that the model reads, text by text, and where each text begins.
 
-    A text is its words, each after a space, and ``END``.
+    A text is its words, each after a space, and a byte that UTF-8 does not use.
     """
     parts = [b"".join([b" " + w for w in words]) + b"\xfe" if words else b" \xfe" for words in texts]
     sizes = np.array([len(p) for p in parts])
@@ -58,6 +59,17 @@ def _batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[p
                 first, held, size = k + 1, [], 0
 
 
+def _grams(data: np.ndarray, starts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends at each byte, and whether it counts: the space before the first word is given."""
+    age = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+    gram = data.astype(np.int64)
+    for k in range(1, order):
+        before = np.full(len(data), NONE, np.int64)
+        before[k:] = data[:-k]
+        gram |= np.where(age >= k, before, NONE) << (8 * k)
+    return gram, age > 0
+
+
 def count_ngrams(texts: DataFrame, order: int = ORDER) -> DataFrame:
     """Counts of all words and byte n-grams of the column ``text``: word or gram, and n.
 
@@ -70,14 +82,8 @@ def count_ngrams(texts: DataFrame, order: int = ORDER) -> DataFrame:
             for t in texts:
                 words.update(t)
             words[b""] = len(texts)
-            data, starts = _readable(texts)
-            age = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
-            gram = data.astype(np.int64)
-            for k in range(1, order):
-                before = np.full(len(data), NONE, np.int64)
-                before[k:] = data[:-k]
-                gram |= np.where(age >= k, before, NONE) << (8 * k)
-            gram, n = np.unique(gram[age > 0], return_counts=True)
+            gram, counts = _grams(*_readable(texts), order)
+            gram, n = np.unique(gram[counts], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()),
                                               pa.array(list(words.values()), pa.int64())], ["word", "gram", "n"])
             yield pa.RecordBatch.from_arrays([pa.nulls(len(gram), pa.binary()), pa.array(gram), pa.array(n, pa.int64())],
@@ -86,73 +92,57 @@ def count_ngrams(texts: DataFrame, order: int = ORDER) -> DataFrame:
     return texts.select("text").mapInArrow(count, COUNT_SCHEMA).groupBy("word", "gram").agg(F.sum("n").alias("n"))
 
 
-def build_automaton(grams: DataFrame, order: int = ORDER, states: int = STATES) -> tuple[np.ndarray, np.ndarray]:
-    """Next state and log10 weight for every state and byte, from n-gram counts (``gram``, ``n``).
+def _back_off(n: np.ndarray, total: np.ndarray, kinds: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Witten-Bell probability of a byte seen ``n`` times after a context; that of the shorter one if it is new."""
+    return np.where(total > 0, (n + kinds * lower) / np.maximum(total + kinds, 1), lower)
 
-    States are the at most ``states`` most frequent contexts of up to ``order`` - 1 bytes, so the
-    arcs are bounded too. State 0 is the empty context.
-    """
-    byte = F.col("gram").bitwiseAND(255)
-    context = F.explode(F.array(*[
-        F.struct(F.lit(k).alias("size"), F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * k) - 1).cast("long")).alias("context")) for k in range(order)]))
-    # A context that reaches back beyond the text's beginning is a shorter one.
-    arcs = (grams.select(context.alias("c"), byte.cast("int").alias("byte"), "n").select("c.*", "byte", "n")
-            .where((F.col("size") == 0) | (F.expr("shiftright(context, 8 * (size - 1))") != NONE))
-            .groupBy("size", "context", "byte").agg(F.sum("n").alias("n")))
-    arcs = materialize(arcs, "ngram-arcs")
-    top = (arcs.groupBy("size", "context").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(states + 1).toPandas())
-    if len(top) > states:  # without ties at the limit, every prefix and suffix of a state is a state
-        top = top[top["n"] > top["n"].min()]
-    top = top.sort_values(["size", "context"], ignore_index=True)
-    if not len(top):
-        return np.zeros((1, 256), np.int32), np.full((1, 256), -np.log10(256), np.float32)
-    key = top["size"].to_numpy(np.int64) << 48 | top["context"].to_numpy(np.int64)
-    spark = grams.sparkSession
-    kept = spark.createDataFrame(top[["size", "context"]].assign(state=range(len(top))), "size int, context long, state int")
-    rows = arcs.join(F.broadcast(kept), ["size", "context"]).select("state", "byte", "n").toPandas()
-    counts = np.zeros((len(top), 256), np.float32)
-    counts[rows["state"], rows["byte"]] = rows["n"]
-
-    def state_of(size: int, contexts: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(key, size << 48 | contexts), len(key) - 1)
-        return np.where(key[at] == (size << 48 | contexts), at, -1)
-
-    following, weight = np.zeros(counts.shape, np.int32), np.empty(counts.shape, np.float32)
-    # Shorter contexts first, in portions that keep the tables of their arcs small.
-    for size, own in ((k, part) for k in range(order) for part in np.array_split(np.flatnonzero(top["size"] == k), 20)):
-        if not len(own):
-            continue
-        contexts = top["context"].to_numpy(np.int64)[own]
-        fail = state_of(size - 1, contexts & ((1 << 8 * max(size - 1, 0)) - 1)) if size else None
-        kinds = (counts[own] > 0).sum(axis=1, keepdims=True)
-        lower = weight[fail] if size else np.full((1, 256), 1 / 256, np.float32)
-        weight[own] = (counts[own] + kinds * lower) / (counts[own].sum(axis=1, keepdims=True) + kinds)
-        longer = state_of(size + 1, contexts[:, None] << 8 | np.arange(256)) if size < order - 1 else np.full((len(own), 256), -1)
-        following[own] = np.where(longer >= 0, longer, following[fail] if size else 0)
-    following[:, END] = 0
-    return following, np.log10(weight)
-
-
-def read_through(data: np.ndarray, starts: np.ndarray, automaton: tuple[np.ndarray, np.ndarray], order: int = ORDER) -> np.ndarray:
-    """Sum of the weights on each text's path.
-
-    The bytes are dealt to lanes that advance together. A state depends on the last ``order`` - 1
-    bytes only, so each lane reads that many before its own and then is where one reader would be.
+
+def pair_probabilities(grams: DataFrame) -> np.ndarray:
+    """Probability of each byte (column) after each single byte (row)."""
+    pairs = grams.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).toPandas()
+    n = np.zeros(1 << 16)
+    n[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
+    n = n.reshape(256, 256)
+    single = n.sum(axis=0)
+    lower = _back_off(single, single.sum(), (single > 0).sum(), np.full(256, 1 / 256))
+    return _back_off(n, n.sum(axis=1, keepdims=True), (n > 0).sum(axis=1, keepdims=True), lower)
+
+
+def weigh_ngrams(grams: DataFrame, pairs: np.ndarray, order: int = ORDER) -> DataFrame:
+    """Every n-gram of ``grams`` (``gram``, ``n``) with the log10 probability of its last byte after the others.
+
+    An n-gram to be weighed that the training texts lack has n = 0. ``pairs`` comes from
+    ``pair_probabilities``. Returns gram, n and weight.
     """
-    following, weight = (x.ravel() for x in automaton)
-    lanes = -(-len(data) // LANE)
-    padded = np.full(lanes * LANE + order - 1, END, np.uint8)
-    padded[order - 1:order - 1 + len(data)] = data
-    at = np.arange(lanes) * LANE
-    state, out = np.zeros(lanes, np.int64), np.empty((LANE, lanes), np.float32)
-    for k in range(LANE + order - 1):
-        arc = state * 256 + padded[at + k]
-        if k >= order - 1:
-            out[k - order + 1] = weight[arc]
-        state = following[arc].astype(np.int64)
-    logs = out.T.ravel()[:len(data)].astype(np.float64)
-    logs[starts] = 0  # the space before the first word is given
-    return np.add.reduceat(logs, starts)
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[c.to_numpy() for c in batch.columns] for batch in batches if batch.num_rows]
+        if not held:
+            return
+        gram, n = map(np.concatenate, zip(*held))
+        gram, same = np.unique(gram, return_inverse=True)
+        n = np.bincount(same, n)
+        p = pairs.ravel()[gram & 0xFFFF]
+        for size in range(2, order):
+            arcs, arc = np.unique(gram & ((1 << 8 * size + 8) - 1), return_inverse=True)
+            uses = np.bincount(arc, n)
+            _, context = np.unique(arcs >> 8, return_inverse=True)
+            total, kinds = np.bincount(context, uses)[context], np.bincount(context, uses > 0)[context]
+            # A context that reaches back beyond the text's beginning is a shorter one.
+            p = np.where(gram >> 8 * size & 255 == NONE, p, _back_off(uses[arc], total[arc], kinds[arc], p))
+        yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n.astype(np.int64)), pa.array(np.log10(p))], ["gram", "n", "weight"])
+
+    # All contexts with the same last two bytes come together, so each has all its bytes and longer contexts.
+    return (grams.select("gram", F.col("n").cast("long").alias("n"))
+            .repartition(shuffle_partitions(grams.sparkSession), F.shiftright("gram", 8).bitwiseAND(0xFFFF))
+            .mapInArrow(weigh, "gram long, n long, weight double"))
+
+
+def _most_frequent(weights: DataFrame, most: int) -> pa.Table:
+    """The weights of n-grams above the lowest power of two that leaves at most ``most`` of them."""
+    power = F.floor(F.log2("n"))
+    sizes = weights.groupBy(power.alias("power")).count().toPandas().sort_values("power", ascending=False)
+    fit = sizes["power"][sizes["count"].cumsum() <= most]
+    return weights.where(power >= int(fit.min()) if len(fit) else F.lit(False)).select("gram", "weight").toArrow()
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, order: int = ORDER) -> DataFrame:
@@ -160,17 +150,21 @@ def score_texts(docs: DataFrame, counts: DataFrame, order: int = ORDER) -> DataF
 
     ``counts`` comes from ``count_ngrams``. A null text has no words; its end is still scored.
     Returns one row per row of ``docs``: doc_id, n_tokens (words and the end), n_known (those in the training texts), train_tokens,
-    base_score (word model with 0.1 added to each count) and score (the automaton's).
+    base_score (word model with 0.1 added to each count) and score (the n-gram model's).
     """
     spark = docs.sparkSession
     words = counts.where("word is not null").select("word", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = words.orderBy(F.desc("n")).limit(RESIDENT_WORDS).toPandas()
-    automaton = build_automaton(counts.where("gram is not null").select("gram", "n"), order)
-    shared = spark.sparkContext.broadcast((dict(zip(map(bytes, frequent["word"]), np.log10(frequent["n"] + 0.1).tolist())), *automaton))
+    frequent = words.orderBy(F.desc("n")).limit(RESIDENT_WORDS).toArrow()
+    grams = counts.where("gram is not null").select("gram", "n")
+    pairs = pair_probabilities(grams)
+    held = _most_frequent(materialize(weigh_ngrams(grams, pairs, order), "ngram-weights"), RESIDENT_GRAMS)
+    shared = spark.sparkContext.broadcast((dict(zip(frequent["word"].to_pylist(), np.log10(frequent["n"].to_numpy() + 0.1).tolist())),
+                                           held["gram"].to_numpy(), np.append(held["weight"].to_numpy(), 0.0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        resident, *arcs = shared.value
+        resident, resident_grams, weights = shared.value
+        places = pd.Index(resident_grams)
         for batch, texts in _batches(batches, 1):
             logs, known, others = [], [], []
             for words in texts:
@@ -181,18 +175,28 @@ def score_texts(docs: DataFrame, counts: DataFrame, order: int = ORDER) -> DataF
                 logs.append(sum(found))
                 known.append(len(found))
                 others.append(missing)
+            data, starts = _readable(texts)
+            gram, counts = _grams(data, starts, order)
+            place = places.get_indexer(gram)  # -1, the last weight, for one that is not held
+            missing = counts & (place < 0)
+            ends = np.cumsum(np.add.reduceat(missing, starts, dtype=np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(t) + 1 for t in texts], pa.int64()), pa.array(logs, pa.float64()), pa.array(known, pa.int64()),
-                 pa.array(read_through(*_readable(texts), arcs, order)), pa.array(others, pa.list_(pa.binary()))],
-                ["doc_id", "n_tokens", "resident_log", "resident_known", "score", "others"])
+                 pa.array(np.add.reduceat(np.where(counts, weights[place], 0), starts)), pa.array(others, pa.list_(pa.binary())),
+                 pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(gram[missing]))],
+                ["doc_id", "n_tokens", "resident_log", "resident_known", "score", "others", "grams"])
 
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, SCORE_SCHEMA)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     found = (scored.select("row", F.explode("others").alias("word")).join(words, "word", "left").groupBy("row")
              .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("other_log"), F.count("n").alias("other_known")))
+    rare = scored.select("row", F.explode("grams").alias("gram"))
+    asked = rare.select("gram").distinct().withColumn("n", F.lit(0).cast("long"))
+    rare = (rare.join(weigh_ngrams(grams.unionAll(asked), pairs, order).select("gram", "weight"), "gram")
+            .groupBy("row").agg(F.sum("weight").alias("rare_log")))
     none_seen = float(np.log10(total + 0.1 * (distinct + 1)))
-    return (scored.join(found, "row", "left")
+    return (scored.join(found, "row", "left").join(rare, "row", "left")
             .select("doc_id", "n_tokens", (F.col("resident_known") + F.coalesce("other_known", F.lit(0))).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
                     (F.col("resident_log") + F.coalesce("other_log", F.lit(0.0)) - F.col("n_tokens") * none_seen).alias("base_score"),
-                    "score"))
+                    (F.col("score") + F.coalesce("rare_log", F.lit(0.0))).alias("score")))

@@ -193,10 +193,28 @@ def test_languages_of_mixed_text(spark):
     assert got[0][0] == "fr" and [x["lang"] for x in got[0][2]] == ["en", "fr"] and got[1] == ("und", 0.0, [])
 
 
-def test_lanes_do_not_change_scores(monkeypatch):
-    rng = np.random.RandomState(0)
-    following, weight = np.zeros((1, 256), np.int32), rng.rand(1, 256).astype(np.float32)
-    data, starts = lm_scoring._readable([lm_scoring.split_words(t) for t in ("a b", None, "c" * 5000)])
-    whole = lm_scoring.read_through(data, starts, (following, weight))
-    monkeypatch.setattr(lm_scoring, "LANE", 7)
-    assert np.allclose(whole, lm_scoring.read_through(data, starts, (following, weight)))
+@pytest.mark.parametrize("resident", [2_000_000, 20, 0])
+def test_scores_use_every_context(spark, monkeypatch, resident):
+    monkeypatch.setattr(lm_scoring, "RESIDENT_GRAMS", resident)
+    rng = random.Random(6)
+    texts = ["".join(rng.choice("abcé ") for _ in range(rng.randrange(60))) for _ in range(40)] + [None, "x" * 3000]
+    train, seen = texts[::2], {}
+
+    def read(text):
+        data = b"".join(b" " + w for w in lm_scoring.split_words(text)) or b" "
+        data += b"\xfe"
+        return [(data[max(0, i - 5):i], data[i]) for i in range(1, len(data))]
+
+    for context, byte in (x for t in train for x in read(t)):
+        for k in range(len(context) + 1):
+            after = seen.setdefault(context[k:], {})
+            after[byte] = after.get(byte, 0) + 1
+
+    def probability(context, byte):
+        lower = probability(context[1:], byte) if context else 1 / 256
+        after = seen.get(context, {})
+        return (after.get(byte, 0) + len(after) * lower) / (sum(after.values()) + len(after)) if after else lower
+
+    counts = lm_scoring.count_ngrams(docs(spark, list(enumerate(train))))
+    got = {r.doc_id: r.score for r in lm_scoring.score_texts(docs(spark, list(enumerate(texts))), counts).collect()}
+    assert got == pytest.approx({i: sum(np.log10(probability(*x)) for x in read(t)) for i, t in enumerate(texts)})
