@@ -19,13 +19,11 @@ from pvlake.llm.packing import pack_documents
 from pvlake.llm.queries import TOKENIZER
 from pvlake.session import materialize
 
-MIN_LANGUAGE_SHARE = 0.5
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Label documents; those without letters, or in which no language has half the letters, go."""
+    """Label documents with their main language; those without letters go."""
     labelled = detect_languages(docs, learn_languages(docs))
-    return (labelled.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= MIN_LANGUAGE_SHARE))
+    return (labelled.where(F.col("lang_pred") != UNKNOWN)
             .withColumn("lang", F.col("lang_pred")).select(*docs.columns))
 
 

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from pvlake.llm import (decontamination, exact_dedup, language_id, license_scan, line_dedup, lm_scoring, near_duplicates, packing,
                         sharding, warc)
 from pvlake.llm.common import words_of
@@ -193,6 +194,14 @@ def test_languages_of_mixed_text(spark):
     assert got[0][0] == "fr" and [x["lang"] for x in got[0][2]] == ["en", "fr"] and got[1] == ("und", 0.0, [])
 
 
+def test_documents_in_several_languages_stay(spark):
+    texts = ["the cat sat with the thing that they had ", "les chats étaient dans la maison avec eux ", "η γάτα κάθεται στο σπίτι με τα άλλα ζώα "]
+    rows = [*zip(range(3), [t * 20 for t in texts], ["en", "fr", "el"]), (3, "".join(t * 3 for t in texts), None), (4, "12 !", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, table, "").collect()}
+    assert got.pop(3) in {"en", "fr", "el"} and got == {0: "en", 1: "fr", 2: "el"}
+
+
 @pytest.mark.parametrize("resident", [2_000_000, 20, 0])
 def test_scores_use_every_context(spark, monkeypatch, resident):
     monkeypatch.setattr(lm_scoring, "RESIDENT_GRAMS", resident)
