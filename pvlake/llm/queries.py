@@ -1,4 +1,4 @@
-"""The corpus operators applied to the tables ``documents``, ``pages`` and ``benchmark`` of a folder."""
+"""The corpus operators applied to the tables ``documents``, ``pages``, ``benchmark`` and ``labels`` of a folder."""
 
 from __future__ import annotations
 
@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvlake.llm import (decontamination, exact_dedup, language_id, license_scan, line_dedup, lm_scoring, near_duplicates,
-                        packing, sharding, warc)
+                        packing, quality, sharding, warc)
 from pvlake.session import materialize
 
 SHARDS = 40
 TOKENIZER = "word_bpe_49k.json"
+GOOD = 0.7                 # a document with this score or more counts as good
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +90,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token pieces of the documents with their places in training sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer).drop("ids")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones of three folds; the fourth is marked held_out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    scored = quality.score_quality(docs, quality.learn_quality(docs, labels.where(_fold(4) != 2)))
+    return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= GOOD).cast("int").alias("predicted"))
