@@ -108,7 +108,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL
     known = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "label")
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     drawn = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for k in (0, 1)]
-    sample = docs.where(F.col("text").isNotNull()).join(F.broadcast(drawn[0].unionByName(drawn[1]).distinct()), "doc_id")
+    sample = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(drawn[0].unionByName(drawn[1]).distinct()), "doc_id")
     rows = sample.select("label", F.arrow_udf(_term_vectors, "binary")("text").alias("terms")).collect()
     good = np.array([r["label"] for r in rows], np.float32)
     if not rows:
