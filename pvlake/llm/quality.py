@@ -81,6 +81,12 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.where(length > 0, length, 1)
 
 
+def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Rows in which words and shapes weigh equally: there are many more kinds of words."""
+    rows = counts * weights
+    return np.hstack([_unit(rows[:, :TERMS]), _unit(rows[:, TERMS:])])
+
+
 def _blocks(column: pa.Array) -> Iterator[list[bytes]]:
     """Texts in blocks of bounded size; null counts as empty."""
     held, size = [], 0
@@ -115,7 +121,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL
         return QualityModel(np.ones(2 * TERMS + 1, np.float32), np.zeros((2 * TERMS + 1, 1), np.float32), np.zeros((0, 1), np.float32), good, good)
     counts = np.stack([np.frombuffer(r["terms"], np.float16) for r in rows]).astype(np.float32)
     weights = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    matrix = _unit(counts * weights)
+    matrix = _weighted(counts, weights)
 
     # The leading right singular vectors, by repeated multiplication of a few more than are needed.
     basis = np.random.default_rng(0).standard_normal((matrix.shape[1], TOPICS + 16)).astype(np.float32)
@@ -131,7 +137,7 @@ def vote(texts: list[bytes], model: QualityModel, neighbours: int = NEIGHBOURS)
     """Share of label 1 in the votes of each text's nearest labelled texts."""
     if not len(model.votes):
         return np.full(len(texts), model.usual)
-    near = _unit(count_terms(texts) * model.weights @ model.topics) @ model.vectors.T
+    near = _unit(_weighted(count_terms(texts), model.weights) @ model.topics) @ model.vectors.T
     k = min(neighbours, near.shape[1])
     nearest = np.argpartition(-near, k - 1, axis=1)[:, :k]
     weight = np.maximum(np.take_along_axis(near, nearest, axis=1), 0) ** 4 * model.votes[nearest]
