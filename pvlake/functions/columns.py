@@ -64,7 +64,7 @@ def epoch_to_utc(epoch_s: Column | str) -> Column:
 
 def _interval(units: Column, per_day: int, per_second: int) -> Column:
     """Interval of a whole number of units; days go apart, as seconds alone hold 12 digits."""
-    rest = F.pmod(units, F.lit(per_day))
+    rest = units % per_day  # towards zero: days alone must not pass the smallest interval
     days = F.round((units - rest) / per_day).cast("int")
     return F.make_dt_interval(days, F.lit(0), F.lit(0), (rest / per_second).cast("decimal(18,6)"))
 

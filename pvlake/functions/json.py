@@ -42,14 +42,23 @@ def _col(c: Column | str) -> Column:
 def json_object_map(payload: Column | str) -> Column:
     """``map<string,string>`` of a payload's top-level members; null unless it is an object.
 
-    Spark's reader stops after the first complete value, so the text is read as the only element
-    of an array and must end with a closing brace: other text or a second object after the first
-    is an error, and so are single quotes.
+    Spark's reader stops after the first complete value, so the text is read as the first of two
+    elements of an array. The second holds the text's own hash: only when it is there as well, and nothing
+    else, was the whole text one value. Single quotes are an error.
+
+    Members that are objects come as JSON text, strings as their content. Where some string begins like an
+    object, which is rare, strings come as JSON text too, so that the two can be told apart.
     """
     p = _col(payload)
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    read = F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<map<string,string>>", strict)
-    return F.when(p.rlike(r"\}\s*\z") & (F.size(read) == 1), F.get(read, F.lit(0)))
+    seal = F.xxhash64(p).cast("string")
+    sealed = F.concat(F.lit("["), p, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    read = F.from_json(sealed, "array<map<string,string>>", strict)
+    first = F.transform(F.array(read), lambda r: F.when((F.size(r) == 2) & (F.get(r, F.lit(1))["seal"] == seal), F.get(r, F.lit(0))))
+    typed = F.from_json(p, "map<string,variant>", strict)
+    whole = F.get(first, F.lit(0))
+    exact = F.map_zip_with(whole, typed, lambda _, text, v: F.when(F.schema_of_variant(v) == "STRING", F.to_json(v)).otherwise(text))
+    return F.when(p.rlike(r':\s*"(\{|\\u007[bB])'), exact).otherwise(whole)
 
 
 def decode_device(text: Column | str) -> Column:
@@ -69,7 +78,7 @@ def decode_channels_singly(text: Column | str) -> Column:
 
 def json_text_is_object(text: Column | str) -> Column:
     """True when a member's JSON text is an object (it starts with ``{``)."""
-    return F.coalesce(F.ltrim(_col(text)).startswith("{"), F.lit(False))
+    return F.coalesce(_col(text).startswith("{"), F.lit(False))
 
 
 def json_top_level_integer(payload: Column | str, name: str) -> Column:

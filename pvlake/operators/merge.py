@@ -52,6 +52,13 @@ def merge_into_archive(archive: DataFrame, batch_by_key: DataFrame,
     return merged.drop("_new")
 
 
+def corrections(archive: DataFrame, final: DataFrame) -> DataFrame:
+    """Rows of ``final`` (one per key) whose key is archived with other values."""
+    values = [c for c in READING_COLUMNS if c not in (*PK, *MONTH)]
+    held = archive.select(*PK, *MONTH, F.struct(*values).alias("_held"))
+    return final.join(held, [*PK, *MONTH]).where(~F.struct(*values).eqNullSafe(F.col("_held"))).select(*READING_COLUMNS)
+
+
 def union_archive_batch(archive: DataFrame, batch: DataFrame) -> DataFrame:
     """Archived rows and batch rows stacked by name with an ``origin`` column; no dedup."""
     return (archive.select(*READING_COLUMNS).withColumn("origin", F.lit("archive"))

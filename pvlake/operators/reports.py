@@ -289,3 +289,28 @@ def reading_gaps(archive: DataFrame, period_s: int = 900) -> DataFrame:
     return pairs.where(F.col("gap_start").isNotNull()).withColumn("gap_s", gap_s).where(
         F.col("gap_s") * 2 > 3 * period_s
     ).withColumn("missing_periods", F.round(F.col("gap_s") / F.lit(float(period_s))).cast("bigint") - 1)
+
+
+def landed_file_outcomes(snapshots: DataFrame, items: DataFrame, kept: DataFrame) -> DataFrame:
+    """What each landed file contributed, or why it contributed nothing.
+
+    ``items`` and ``kept`` are the parsed items of ``snapshots`` and the readings left after dedup, each with
+    the file it was taken from. ``outcome`` is the first that applies: ``ignored`` (the name is no snapshot's),
+    ``new`` (readings were kept from it), ``repeat`` (all its readings were known), ``no_reading``,
+    ``invalid`` (not a JSON object) or ``empty``. All three inputs are reduced to one row a file before they meet.
+    """
+    from pvlake.functions.columns import scan_set_name
+
+    file = ["source", "file_name", "landed_at"]
+    count = lambda condition: F.count_if(condition)
+    landed = snapshots.groupBy(*file).agg(F.count(F.lit(1)).alias("copies"), count(F.octet_length("payload") == 0).alias("blank"))
+    parsed = items.groupBy(*file).agg(count(F.size("reasons") > 0).alias("rejects"), count(F.col("is_valid")).alias("valid"),
+                                      count(F.col("kind") == "payload").alias("no_object"))
+    new = kept.groupBy(*file).agg(F.count(F.lit(1)).alias("new_readings"))
+    counts = ["copies", "blank", "rejects", "valid", "no_object", "new_readings"]
+    parts = landed.unionByName(parsed, allowMissingColumns=True).unionByName(new, allowMissingColumns=True)
+    files = parts.groupBy(*file).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+    outcome = (F.when(~scan_set_name("file_name"), "ignored").when(F.col("new_readings") > 0, "new")
+               .when(F.col("valid") > 0, "repeat").when(F.col("no_object") < F.col("copies"), "no_reading")
+               .when(F.col("no_object") > F.col("blank"), "invalid").otherwise("empty"))
+    return files.select(*file, "copies", "new_readings", "rejects", outcome.alias("outcome"))

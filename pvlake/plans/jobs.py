@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvlake.operators import merge, reports
-from pvlake.operators.dedup import dedup_polls, dedup_primary_key
+from pvlake.operators.dedup import dedup_polls, dedup_primary_key, keep_newest
 from pvlake.plans import normalize as norm
 from pvlake.plans import tables
-from pvlake.schemas import READING_COLUMNS
+from pvlake.schemas import PRIMARY_KEY, READING_COLUMNS
 from pvlake.session import new_run_dir
 from pvlake.sources import raw_zone
 from pvlake.sources.archive import (
@@ -138,8 +138,7 @@ def ingest_batch(spark: SparkSession, snapshots: DataFrame, archive_path: str,
                    "rows_after_merge": loaded + added, "rows_appended": added}
 
     if n_rejects and quarantine_path:
-        (rejects.withColumn("input_id", F.lit(raw_zone.input_id(snapshots)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("input_id").parquet(quarantine_path))
+        raw_zone.keep_rows(rejects, quarantine_path, raw_zone.input_id(snapshots), n_rejects)
     if raw_path:
         raw_zone.append_raw(snapshots, raw_path)
 
@@ -172,8 +171,10 @@ def backfill(spark: SparkSession, snapshots: DataFrame, archive_path: str,
     if _has_data_files(spark, archive_path) and not replace_existing:
         raise FileExistsError(f"{archive_path} already holds an archive; pass replace_existing=True")
     scan = require_snapshots(snapshot_scan(snapshots), "the landed snapshots")
-    by_key = dedup_primary_key(norm.kept_readings(scan)).select(*READING_COLUMNS)
-    write_archive(by_key, archive_path, replace_all=True)
+    staged = f"{new_run_dir(spark, 'backfill')}/archive"
+    by_key = _materialize(dedup_primary_key(norm.kept_readings(scan)).select(*READING_COLUMNS), staged)
+    months = sorted({*_months(archive_bootstrap(spark, archive_path)), *_months(by_key)})
+    install_months(spark, staged, archive_path, months, replace_all=True)
 
 
 def rebuild_month(spark: SparkSession, snapshots: DataFrame, archive_path: str,
@@ -181,17 +182,38 @@ def rebuild_month(spark: SparkSession, snapshots: DataFrame, archive_path: str,
     """Recompute one month from landed snapshots and replace only that partition.
 
     Returns the rebuilt rows. Other months' files are not touched. When the snapshots hold
-    no reading of that month nothing is written.
+    no reading of that month nothing is written. The next ingest publishes the month.
     """
     run = new_run_dir(spark, "rebuild")
     scan = snapshot_scan(snapshots)
     by_key = dedup_primary_key(norm.kept_readings(scan)).select(*READING_COLUMNS)
     rows = _materialize(by_key.where((F.col("year") == year) & (F.col("month") == month)), f"{run}/month")
     if rows.limit(1).count():
-        write_archive(rows, archive_path)
+        install_months(spark, f"{run}/month", archive_path, [(year, month)])
     return rows
 
 
+def correct_archive(spark: SparkSession, snapshots: DataFrame, archive_path: str) -> DataFrame:
+    """Replace provisional figures in the archive by those that gateways reported last.
+
+    Every archived key that the snapshots hold takes the values of its latest poll; no key is added or
+    removed. Only months in which a value differs are rewritten, so a second run writes nothing. Returns the
+    corrected rows.
+    """
+    run = new_run_dir(spark, "correct")
+    valid = norm.valid_candidates(norm.snapshot_items(snapshot_scan(snapshots)))
+    final = _materialize(keep_newest(valid, list(PRIMARY_KEY), list(READING_COLUMNS)), f"{run}/final")
+    finish_install(spark, archive_path)
+    archive = archive_bootstrap(spark, archive_path).where(month_filter(_months(final)))
+    corrected = _materialize(merge.corrections(archive, final), f"{run}/corrected")
+    months = _months(corrected)
+    if months:
+        kept = archive.where(month_filter(months)).join(corrected.select(*PRIMARY_KEY), list(PRIMARY_KEY), "left_anti")
+        _materialize(kept.select(*READING_COLUMNS).unionByName(corrected), f"{run}/months")
+        install_months(spark, f"{run}/months", archive_path, months)
+    return corrected
+
+
 # Jobs over a folder of tables, writing to fresh folders under the work root.
 
 def partitioned_archive_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,3 +235,8 @@ def backfill_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = new_run_dir(spark, "backfill")
     backfill(spark, tables.snapshots(spark, tables_dir), target)
     return archive_scan(spark, target)
+
+
+def compact_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the landed snapshots with every payload once to a new folder, check that they restore, and read it back."""
+    return raw_zone.write_compacted(tables.snapshots(spark, tables_dir), new_run_dir(spark, "compacted"))

@@ -138,11 +138,11 @@ def publish_months(archive: DataFrame, target: str, months: list[tuple[int, int]
     write_archive(archive.where(month_filter(months)), target)
 
 
-# Notes beside the archive's months, in files that Spark's readers skip. They say what an interrupted run
-# has left to do. A note that was itself cut short reads as an empty one.
+# Notes in the folder <archive>.notes, which no overwrite of the archive touches. They say what an interrupted
+# run has left to do. A note that was itself cut short reads as an empty one.
 
 def _note_file(spark: SparkSession, archive_path: str, name: str):
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(archive_path, f"_{name}.json")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{archive_path.rstrip('/')}.notes", f"{name}.json")
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
@@ -166,12 +166,19 @@ def _read_note(spark: SparkSession, archive_path: str, name: str) -> dict | None
         return {}
 
 
-def install_months(spark: SparkSession, staged: str, archive_path: str, months: list[tuple[int, int]]) -> None:
-    """Replace ``months`` of the archive by those of the Parquet table ``staged``.
+def install_months(spark: SparkSession, staged: str, archive_path: str, months: list[tuple[int, int]],
+                   replace_all: bool = False) -> None:
+    """Replace ``months`` of the archive by those of the Parquet table ``staged``, or all it holds.
 
-    An overwrite that stops half way can leave a month missing; ``finish_install`` then repeats it.
+    Every write to an archive in use goes this way. One that was interrupted is completed first, so that it
+    cannot overwrite this one later; if this one is interrupted, ``finish_install`` repeats it. All replicas that
+    the archive was ever published to are noted to lack the months.
     """
-    _write_note(spark, archive_path, "install", {"staged": staged, "months": months})
+    finish_install(spark, archive_path)
+    for name in _note_names(spark, archive_path):
+        if name.startswith(_REPLICA):
+            _owe(spark, archive_path, name, months)
+    _write_note(spark, archive_path, "install", {"staged": staged, "months": months, "replace_all": replace_all})
     finish_install(spark, archive_path)
 
 
@@ -179,25 +186,46 @@ def finish_install(spark: SparkSession, archive_path: str) -> None:
     """Repeat the last ``install_months`` if it was interrupted."""
     note = _read_note(spark, archive_path, "install")
     if note and note["months"]:
-        write_archive(spark.read.parquet(note["staged"]).where(month_filter(note["months"])), archive_path)
+        rows = spark.read.parquet(note["staged"])
+        if note.get("replace_all"):
+            write_archive(rows, archive_path, replace_all=True)
+        else:
+            write_archive(rows.where(month_filter(note["months"])), archive_path)
         _write_note(spark, archive_path, "install", {"months": []})
 
 
+def _note_names(spark: SparkSession, archive_path: str) -> list[str]:
+    fs, path = _note_file(spark, archive_path, "install")
+    folder = path.getParent()
+    return [f.getPath().getName().removesuffix(".json") for f in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
+_REPLICA = "publish-"
+
+
 def _replica_note(replica_path: str) -> str:
-    return "publish-" + hashlib.sha256(replica_path.encode()).hexdigest()[:16]
+    return _REPLICA + hashlib.sha256(replica_path.encode()).hexdigest()[:16]
 
 
 def owed_months(spark: SparkSession, archive_path: str, replica_path: str) -> list[tuple[int, int]] | None:
     """Months that changed since they were last published to the replica; None if any may have."""
-    note = _read_note(spark, archive_path, _replica_note(replica_path))
-    return [] if note is None else [tuple(m) for m in note["months"]] if note else None
+    return _owed(spark, archive_path, _replica_note(replica_path))
 
 
 def owe_months(spark: SparkSession, archive_path: str, replica_path: str, months: list[tuple[int, int]]) -> None:
     """Note, before the archive changes, that ``months`` must be published."""
-    owed = owed_months(spark, archive_path, replica_path)
+    _owe(spark, archive_path, _replica_note(replica_path), months)
+
+
+def _owed(spark: SparkSession, archive_path: str, name: str) -> list[tuple[int, int]] | None:
+    note = _read_note(spark, archive_path, name)
+    return [] if note is None else [tuple(m) for m in note["months"]] if note else None
+
+
+def _owe(spark: SparkSession, archive_path: str, name: str, months: list[tuple[int, int]]) -> None:
+    owed = _owed(spark, archive_path, name)
     if owed is not None:
-        _write_note(spark, archive_path, _replica_note(replica_path), {"months": sorted({*owed, *months})})
+        _write_note(spark, archive_path, name, {"months": sorted({*owed, *months})})
 
 
 def settle_months(spark: SparkSession, archive_path: str, replica_path: str) -> None:

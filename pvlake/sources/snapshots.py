@@ -7,7 +7,7 @@ the payload text untouched. Repeated rows are kept; dedup happens on readings, l
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvlake.functions.columns import poll_time_from_name, scan_set_name
@@ -38,14 +38,39 @@ def read_landing_directory(spark: SparkSession, root: str) -> DataFrame:
     """Files landed under ``root/<source>/<name>``, one row per file, as a snapshot table.
 
     Each file is read whole (``wholetext``); ``.gz`` files are decompressed by extension.
-    ``landed_at`` is the file's modification time.
+    ``landed_at`` is the file's modification time. Zero-byte files, which the text reader passes over,
+    have an empty payload.
     """
     if not _path_exists(spark, root):
         raise NoSnapshotsError(f"landing directory does not exist: {root}")
-    files = (spark.read.option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.{json,json.gz}")
-             .text(root, wholetext=True))
-    return landed_files_as_snapshots(files)
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{json,json.gz}"}
+    files = spark.read.options(**options).text(root, wholetext=True)
+    return landed_files_as_snapshots(files).unionByName(_blank_files(spark, files.inputFiles(), root, options))
+
+
+def _blank_files(spark: SparkSession, names: list[str], root: str, options: dict[str, str]) -> DataFrame:
+    """Rows for the zero-byte files among ``names``, which no reader of Spark returns.
+
+    ``names`` is Spark's own list of the files. Those with bytes are known without reading them; only the
+    others are then asked for their time.
+    """
+    listed = spark.createDataFrame([(n,) for n in names], "file string").repartition("file")
+    filled = spark.read.options(**options).format("binaryFile").load(root).select(F.col("_metadata.file_path").alias("file"))
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    blank = []
+    # One lists file:///a and the other file:/a.
+    same = F.regexp_replace("file", "^([^/:]+:)/+", "$1/")
+    for row in listed.withColumn("_f", same).join(filled.select(same.alias("_f")), "_f", "left_anti").toLocalIterator():
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.file))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        blank.append((path.getParent().getName(), path.getName(), status.getModificationTime()))
+    return spark.createDataFrame(blank, "source string, file_name string, ms long").select(
+        "source", "file_name", F.timestamp_millis("ms").alias("landed_at"), F.lit("").alias("payload"))
+
+
+def _folder(path: str) -> Column:
+    """The folder that a file lies in: its gateway."""
+    return F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1)
 
 
 def landed_files_as_snapshots(files: DataFrame) -> DataFrame:
@@ -53,7 +78,7 @@ def landed_files_as_snapshots(files: DataFrame) -> DataFrame:
     files = files.select("value", "_metadata.file_path", "_metadata.file_name",
                          "_metadata.file_modification_time")
     return files.select(
-        F.regexp_extract("file_path", r"/([^/]+)/[^/]+$", 1).alias("source"),
+        _folder("file_path").alias("source"),
         F.col("file_name"),
         F.col("file_modification_time").alias("landed_at"),
         F.col("value").alias("payload"),

@@ -262,3 +262,31 @@ def test_ingest_records_metrics_and_quarantine_per_run(spark, tmp_path):
     rejects = spark.read.parquet(q)
     assert rejects.count() == 1  # the second run had the same input
     assert {(r.serial_number, tuple(r.reasons)) for r in rejects.collect()} == {("SN2", ("watt_hours_today",))}
+
+
+@pytest.mark.parametrize("by", ["rebuild", "backfill"])
+def test_an_interrupted_ingest_cannot_undo_a_later_rebuild(spark, tmp_path, monkeypatch, by):
+    from pvlake.sources import archive as source
+
+    archive, replica = str(tmp_path / "archive"), str(tmp_path / "replica")
+
+    def answer(ts, joules):
+        return snapshots(spark, [("gw", f"{ts}.json", payload({"1": device("SN1", channels=[channel(created=JAN_1, joulesProduced=joules)])}))])
+
+    jobs.ingest_batch(spark, answer(1, 1), archive, replica)
+    more = snapshots(spark, [("gw", "2.json", payload({"1": device("SN2", channels=[channel(created=JAN_1, joulesProduced=2)])}))])
+
+    def stop(*args, **kwargs):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr(source, "write_archive", stop)
+        jobs.ingest_batch(spark, more, archive, replica)
+    if by == "rebuild":
+        jobs.rebuild_month(spark, answer(3, 500), archive, 2026, 1)
+    else:
+        jobs.backfill(spark, answer(3, 500), archive, replace_existing=True)
+    result = jobs.ingest_batch(spark, answer(4, 9), archive, replica)
+    assert result.metrics["rows_appended"] == 0 and result.months_published == [(2026, 1)]
+    for path in (archive, replica):
+        assert [r.joules_produced for r in archive_scan(spark, path).collect()] == [500]
