@@ -46,11 +46,15 @@ def _letter_table(alphabet: list[str]) -> np.ndarray:
 def learn_languages(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> LanguageModel:
     """Learn from ``labelled`` (``doc_id``, ``text``, ``lang``), of which a share chosen by a hash is read.
 
-    Rows without a text or a language teach nothing.
+    About ``training_docs`` texts are read, equally many of each language as far as there are. Rows without
+    a text or a language teach nothing; if there are no others, no language is known and all texts get ``und``.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    every = max(1, labelled.count() // training_docs)
-    words = (labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0)
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not sizes:
+        return LanguageModel([], np.zeros(0x110000, np.uint8), np.zeros((0, ALPHABET ** 3), np.float32), np.zeros((len(SCRIPTS), 0), bool))
+    every = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, max(1, n * len(sizes) // training_docs))])
+    words = (labelled.where(F.pmod(F.xxhash64("doc_id", "text"), every[F.col("lang")]) == 0)
              .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
              .groupBy("lang", "word").count().toPandas())
     languages = sorted(words["lang"].unique())
@@ -121,7 +125,7 @@ def label_texts(texts: list[str], model: LanguageModel, penalty: float) -> list[
     letter = signs > 0
     edge = np.diff(letter.astype(np.int8), prepend=0)
     start, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-    if not len(start):
+    if not len(start) or not model.languages:
         return [(UNKNOWN, 0.0, [])] * len(texts)
 
     trigram = _trigrams(signs)

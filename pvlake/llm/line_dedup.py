@@ -209,7 +209,12 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
                .select(F.col("first.doc").alias("_doc"), "first.at", (F.col("first") != F.col("kept")).alias("exact")).distinct()
                .groupBy("_doc").agg(F.collect_list("at").alias("_gone"), F.count_if("exact").alias("n_repeated"),
                                     F.count_if(~F.col("exact")).alias("n_near")))
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i))
+    # The lines between two removed ones are taken together, so that each line is looked at once.
+    parts = F.struct(F.split("text", "\n").alias("lines"), F.concat(
+        F.array(F.lit(-1)), F.array_sort("_gone"), F.array(F.size(F.split("text", "\n")))).alias("gone"))
+    kept = F.get(F.transform(F.array(parts), lambda p: F.flatten(F.transform(
+        F.sequence(F.lit(0), F.size(p["gone"]) - 2),
+        lambda k: F.slice(p["lines"], p["gone"][k] + 2, p["gone"][k + 1] - p["gone"][k] - 1)))), F.lit(0))
     return (keyed.join(removed, "_doc", "left")
             .withColumns({"n_lines": F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long"),
                           "n_repeated": F.coalesce("n_repeated", F.lit(0)), "n_near": F.coalesce("n_near", F.lit(0)),

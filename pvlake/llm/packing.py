@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pvlake.llm.common import shuffle_partitions
 from pvlake.session import materialize
 
 # How the tokenizer cuts lower-cased text before it merges characters.
@@ -164,11 +165,15 @@ def plan_best_fit(counts: dict[int, int], capacity: int) -> pd.DataFrame:
 
 
 def tokenize(docs: DataFrame, bpe: dict, capacity: int, end_id: int) -> DataFrame:
-    """Token pieces of ``docs``: doc_id, piece, start, length and ids (unsigned 32-bit, little-endian)."""
+    """Token pieces of ``docs``: doc_id, piece, start, length and ids (unsigned 32-bit, little-endian).
+
+    ``task`` and ``nth`` number the pieces of each length as they are made: nth counts from 0 in its task.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
     end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, made = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -179,14 +184,17 @@ def tokenize(docs: DataFrame, bpe: dict, capacity: int, end_id: int) -> DataFram
                     owner += [k] * len(cut)
                     piece += range(len(cut))
                     ids += cut
-                piece = np.array(piece)
+                piece, length, nth = np.array(piece), [len(x) // 4 for x in ids], []
+                for n in length:
+                    nth.append(made[n])
+                    made[n] += 1
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(piece * capacity, pa.int64()),
-                     pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                    ["doc_id", "piece", "start", "length", "ids"])
+                     pa.array(length, pa.int64()), pa.array(ids, pa.binary()), pa.array([task] * len(ids), pa.int32()), pa.array(nth, pa.int64())],
+                    ["doc_id", "piece", "start", "length", "ids", "task", "nth"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        pieces, "doc_id long, piece int, start long, length long, ids binary")
+        pieces, "doc_id long, piece int, start long, length long, ids binary, task int, nth long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
@@ -202,27 +210,23 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
     pieces = tokenize(docs, read_word_bpe(tokenizer_file), capacity, end_id)
     pieces = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")), "token-pieces")
 
-    # Ranks by length: a common length is numbered in parts, which follow one another.
-    part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shuffle_partitions(spark)))
-    sizes = pieces.groupBy("length", part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    # Pieces of a length are ranked by task, then place there; only their numbers are looked at.
+    sizes = materialize(pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n")), "piece-counts")
     counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
-    place = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece")) - 1
-    ranked = (pieces.withColumn("part", part).join(sizes.select("length", "part", before.alias("before")), ["length", "part"])
-              .withColumn("rank", F.col("before") + place))
-
+    before = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
     plan = plan_best_fit(counts, capacity)
-    length, rank, each, sequence, offset = (plan[c].to_numpy() for c in plan.columns)
-    keys = length << 40 | rank  # runs by length and first rank
-
-    order = np.argsort(keys)
-
-    @F.pandas_udf("sequence_id long, offset long")
-    def find_place(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
-        n, r = lengths.to_numpy(), ranks.to_numpy()
-        run = order[np.searchsorted(keys, n << 40 | r, "right", sorter=order) - 1]
-        nth = r - rank[run]
-        return pd.DataFrame({"sequence_id": sequence[run] + nth // each[run], "offset": offset[run] + nth % each[run] * n})
-
-    return (ranked.withColumn("at", find_place("length", "rank"))
-            .select("doc_id", "piece", "start", "length", "ids", "ids_crc32", "at.sequence_id", "at.offset"))
+    following = plan.groupby("length")["rank"].shift(-1)
+    plan["end"] = following.fillna(plan["length"].map(counts)).astype("int64")
+    runs = spark.createDataFrame(list(plan.itertuples(index=False, name=None)),
+                                 "length long, rank long, each long, sequence long, offset long, end long")
+    # A run's pieces of one task. These rows are few, so that the pieces themselves need not be moved to meet them.
+    own = (F.col("rank") < F.col("before") + F.col("n")) & (F.col("end") > F.col("before"))
+    places = materialize(sizes.withColumn("before", before).join(runs, "length").where(own).select(
+        "length", "task", (F.col("rank") - F.col("before")).alias("from"), (F.col("end") - F.col("before")).alias("to"),
+        "each", "sequence", "offset"), "piece-places")
+
+    nth = F.col("nth") - F.col("from")
+    found = pieces.join(places, ["length", "task"]).where((F.col("nth") >= F.col("from")) & (F.col("nth") < F.col("to")))
+    return found.select(
+        "doc_id", "piece", "start", "length", "ids", "ids_crc32", (F.col("sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
+        (F.col("offset") + nth % F.col("each") * F.col("length")).alias("offset"))

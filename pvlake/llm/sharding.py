@@ -84,7 +84,7 @@ def shard_records(records: DataFrame, shards: int, size: Column, group: Column,
         alike = Window.partitionBy("_range", "_h")
         place = F.when(F.col("_group") * shards <= total * whole_group_share, F.col("_first")).otherwise(F.col("_at"))
         return (rows.join(F.broadcast(starts), "_range")
-                .withColumns({"_at": F.col("_size_before") + F.sum("_size").over(in_order) - F.col("_size"),
+                .withColumns({"_at": F.col("_size_before") + F.sum("_size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size"),
                               "_row": F.col("_rows_before") + F.row_number().over(in_order) - 1})
                 .withColumns({"_first": F.min("_at").over(alike), "_group": F.sum("_size").over(alike)})
                 .withColumn("shard", F.least(F.floor(place / F.lit(total) * shards), F.lit(shards - 1)).cast("int")))

@@ -69,6 +69,11 @@ def test_shards_are_even_and_gapless(spark):
     assert all(sorted(g) == list(range(len(g))) for _, g in got.groupby("shard")["slot"])
 
 
+def test_repeated_rows_are_spread_over_all_shards(spark):
+    got = sharding.shard_records(docs(spark, [(7, "same")] * 2000), 40, F.octet_length("text") + 16, F.col("text"), F.col("doc_id"))
+    assert {r["count"] for r in got.groupBy("shard").count().collect()} == {50} and got.select("shard", "slot").distinct().count() == 2000
+
+
 def test_edit_distance_and_shared_keys():
     rng = random.Random(2)
     for _ in range(5000):
@@ -113,6 +118,15 @@ def test_short_lines_go_too(spark):
     assert {r.doc_id: r.text for r in line_dedup.dedup_lines(docs(spark, rows)).collect()} == expected
 
 
+def test_lines_keep_their_order_where_many_go(spark):
+    lines = [f"line number {i % 60} of a made-up text with {'x' * (i % 60)}" for i in range(3000)]
+    text = "\n".join(["", *lines, "", "the end of it", ""])
+    got = line_dedup.dedup_lines(docs(spark, [(1, text)])).first()
+    kept = got.text.split("\n")
+    assert got.n_lines == 3004 and got.n_repeated + got.n_near + len(kept) == 3004 and got.n_repeated + got.n_near >= 2940
+    assert kept[0] == kept[-1] == "" and kept[-2] == "the end of it" and kept[1:-3] == [x for x in dict.fromkeys(lines) if x in kept]
+
+
 @pytest.mark.parametrize("block", [400, 7])
 def test_all_similar_documents_are_linked(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
@@ -186,6 +200,23 @@ def test_packed_tokens_are_those_of_the_tokenizer(spark):
         assert (sequence["offset"] == sequence["length"].cumsum() - sequence["length"]).all() and sequence["length"].sum() <= 64
 
 
+def test_pieces_of_many_tasks_fill_sequences(spark):
+    rng = random.Random(8)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(i, "a " * rng.choice([0, 1, 1, 5, 30, rng.randrange(40)])) for i in range(700)]
+    got = packing.pack_documents(docs(spark, rows).repartition(7), path, capacity=16).toPandas()
+    assert sorted(got[got["piece"] == 0]["doc_id"]) == list(range(700))
+    for _, sequence in got.sort_values("offset").groupby("sequence_id"):
+        assert (sequence["offset"] == sequence["length"].cumsum() - sequence["length"]).all() and sequence["length"].sum() <= 16
+    assert got["sequence_id"].nunique() <= -(-got["length"].sum() // 16) + 1
+
+
+def test_without_labels_no_language_is_known(spark):
+    table = docs(spark, ODD).withColumn("lang", F.lit(None).cast("string"))
+    found = language_id.detect_languages(table, language_id.learn_languages(table)).collect()
+    assert len(found) == len(ODD) and {r.lang_pred for r in found} == {"und"}
+
+
 def test_languages_of_mixed_text(spark):
     en, fr = "the cat sat with the thing that they had ", "les chats étaient dans la maison avec eux "
     table = docs(spark, [(1, en * 20), (2, fr * 20)]).withColumn("lang", F.when(F.col("doc_id") == 1, "en").otherwise("fr"))
@@ -227,3 +258,21 @@ def test_scores_use_every_context(spark, monkeypatch, resident):
     counts = lm_scoring.count_ngrams(docs(spark, list(enumerate(train))))
     got = {r.doc_id: r.score for r in lm_scoring.score_texts(docs(spark, list(enumerate(texts))), counts).collect()}
     assert got == pytest.approx({i: sum(np.log10(probability(*x)) for x in read(t)) for i, t in enumerate(texts)})
+
+
+def test_pipeline_keeps_clean_documents_and_packs_them(spark, tmp_path):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("aeiotnsr") for _ in range(rng.randrange(2, 9)))
+    prose = lambda n: " ".join(word() for _ in range(n))
+    exam, twin = prose(40), prose(120)
+    texts = {1: prose(80), 2: prose(90) + " " + exam, 3: twin, 4: twin + " more", 5: "123 456", 6: None, 7: prose(70)}
+    rows = [*texts.items(), (2, prose(60)), (None, prose(50))]  # a clean document shares its id with one that holds the exam
+    table = spark.createDataFrame(rows, "doc_id long, text string").select(
+        "doc_id", "text", F.lit("en").alias("lang"), F.lit("web").alias("source"), F.length("text").cast("long").alias("n_chars"))
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, exam)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0) for r in got) == [0, 1, 2, 3, 7]
+    table.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    spark.createDataFrame([(1, exam)], "item_id long, text string").write.parquet(f"{tmp_path}/none/benchmark.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
