@@ -46,10 +46,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold a passage of the benchmark go."""
-    found = find_passages(build_index(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    hit = found.where(F.size("hit") > 0).select("doc_id").distinct()
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
+    """Documents that hold a passage of the benchmark go; others with the same id stay."""
+    row = F.xxhash64("doc_id", "text")
+    found = find_passages(build_index(docs.withColumn("doc_id", row)), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    hit = found.where(F.size("hit") > 0).select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row).join(hit, "_row", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
