@@ -105,14 +105,15 @@ def _month_number(year="year", month="month"):
     return F.col(year) * 12 + (F.col(month) - 1)
 
 
-def late_readings(batch_by_key: DataFrame, archive: DataFrame) -> DataFrame:
+def late_readings(batch_by_key: DataFrame, archive: DataFrame, touched: DataFrame | None = None) -> DataFrame:
     """New keys whose month is older than the newest archived month.
 
     These are the rows a merge that loaded only the newest month would have destroyed. The
-    newest month is a scalar subquery, evaluated once inside the same plan.
+    newest month is a scalar subquery over the partition columns. ``touched`` may be the archive restricted
+    to the batch's months; only it is then searched for the keys.
     """
     newest = archive.select(F.max(_month_number())).scalar()
-    new = new_readings(batch_by_key, archive)
+    new = new_readings(batch_by_key, archive if touched is None else touched)
     return new.where(_month_number() < newest).select(
         "serial_number", "period_end_time", "year", "month")
 

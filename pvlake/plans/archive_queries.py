@@ -81,9 +81,9 @@ def _touched(archive: DataFrame, batch: DataFrame) -> DataFrame:
 
 def merge_into_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive after merging the landed snapshots: archived rows plus new keys."""
-    _, by_key = _batch(spark, tables_dir)
+    batch, by_key = _batch(spark, tables_dir)
     archive = tables.archive(spark, tables_dir)
-    return merge.merge_into_archive(archive, by_key, touched=_touched(archive, by_key))
+    return merge.merge_into_archive(archive, by_key, touched=_touched(archive, batch))
 
 
 def union_archive_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,25 +108,26 @@ def time_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four row counts of ingesting the landed snapshots, as one row."""
     batch, by_key = _batch(spark, tables_dir)
-    return merge.ingest_metrics(batch, by_key, tables.archive(spark, tables_dir))
+    return merge.ingest_metrics(batch, by_key, _touched(tables.archive(spark, tables_dir), batch))
 
 
 def skip_noop_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months that gain at least one new key (the only months to rewrite)."""
-    _, by_key = _batch(spark, tables_dir)
-    return merge.months_to_rewrite(merge.new_readings(by_key, _touched(tables.archive(spark, tables_dir), by_key)))
+    batch, by_key = _batch(spark, tables_dir)
+    return merge.months_to_rewrite(merge.new_readings(by_key, _touched(tables.archive(spark, tables_dir), batch)))
 
 
 def months_touched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every month the landed readings fall in, with the archived rows a merge must load."""
     batch, _ = _batch(spark, tables_dir)
-    return merge.months_touched(batch, tables.archive(spark, tables_dir))
+    return merge.months_touched(batch, _touched(tables.archive(spark, tables_dir), batch))
 
 
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New readings older than the newest archived month."""
-    _, by_key = _batch(spark, tables_dir)
-    return merge.late_readings(by_key, tables.archive(spark, tables_dir))
+    batch, by_key = _batch(spark, tables_dir)
+    archive = tables.archive(spark, tables_dir)
+    return merge.late_readings(by_key, archive, touched=_touched(archive, batch))
 
 
 def daily_energy(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -198,7 +198,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Str
     if paths.replica:
         publish_owed_months(spark, paths.archive, paths.replica)
     if paths.metrics:
-        spark.createDataFrame([metrics]).write.mode("append").parquet(paths.metrics)
+        _overwrite_partitions(spark.createDataFrame([metrics]), paths.metrics, ["batch_id"])
     return metrics
 
 
