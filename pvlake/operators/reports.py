@@ -35,10 +35,10 @@ def _row_hash_columns() -> list[Column]:
     return cols + [F.col(c).isNull() for c in READING_COLUMNS]
 
 
-def month_fingerprints(readings: DataFrame, prefix: str) -> DataFrame:
-    """Per ``(year, month)``: ``{prefix}_rows`` and an order-free content fingerprint."""
+def month_fingerprints(readings: DataFrame, prefix: str, apart: tuple[str, ...] = ()) -> DataFrame:
+    """Per ``(year, month)``, and value of ``apart``: ``{prefix}_rows`` and an order-free content fingerprint."""
     cols = _row_hash_columns()
-    return readings.groupBy(*MONTH).agg(
+    return readings.groupBy(*apart, *MONTH).agg(
         F.count(F.lit(1)).alias(f"{prefix}_rows"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias(f"{prefix}_h64"),
         F.sum(F.hash(*cols).cast("decimal(38,0)")).alias(f"{prefix}_h32"),
@@ -314,3 +314,28 @@ def landed_file_outcomes(snapshots: DataFrame, items: DataFrame, kept: DataFrame
                .when(F.col("valid") > 0, "repeat").when(F.col("no_object") < F.col("copies"), "no_reading")
                .when(F.col("no_object") > F.col("blank"), "invalid").otherwise("empty"))
     return files.select(*file, "copies", "new_readings", "rejects", outcome.alias("outcome"))
+
+
+def fleet_status(gateways: DataFrame, snapshots: DataFrame, scan: DataFrame, valid: DataFrame) -> DataFrame:
+    """Every gateway that is registered or lands files, with what it landed and the first complaint that applies.
+
+    ``snapshots`` are all landed files, ``scan`` those with a snapshot's name, and ``valid`` the readings in
+    them before dedup. A gateway's clock is ahead if a poll time is later than the landing of its file.
+    """
+    landed = snapshots.groupBy("source").agg(F.count(F.lit(1)).alias("files"), F.max("landed_at").alias("last_landed_at"))
+    ahead = F.floor((F.col("poll_ts") * 1_000_000 - F.unix_micros("landed_at")) / 1_000_000)
+    clocks = scan.groupBy("source").agg(F.max(ahead).alias("ahead"))
+    # One row for each inverter first, so that a busy gateway is not counted in one task.
+    inverters = (valid.groupBy("source", "serial_number").agg(F.max("period_end_time").alias("end")).groupBy("source")
+                 .agg(F.count(F.lit(1)).alias("inverters"), F.max("end").alias("last_period_end")))
+    registry = gateways.select("source", "site_name", "retired_at", F.lit(True).alias("registered"))
+    rows = registry.join(landed, "source", "full_outer").join(clocks, "source", "left").join(inverters, "source", "left")
+    status = (F.when(F.col("registered").isNull(), "unregistered")
+              .when(F.col("last_landed_at") > F.col("retired_at"), "retired_landing")
+              .when(F.col("retired_at").isNotNull(), "retired")
+              .when(F.col("files").isNull(), "silent")
+              .when(F.col("inverters").isNull(), "no_reading").otherwise("ok"))
+    return rows.select(
+        "source", "site_name", "retired_at", F.coalesce("files", F.lit(0)).alias("files"), "last_landed_at",
+        F.coalesce("inverters", F.lit(0)).alias("inverters"), "last_period_end",
+        F.when(F.col("ahead") < 0, 0).otherwise(F.col("ahead")).cast("long").alias("clock_ahead_s"), status.alias("status"))

@@ -32,16 +32,16 @@ def _has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def from_stored(df: DataFrame) -> DataFrame:
-    """Stored archive rows (duration in microseconds) to contract rows (interval)."""
+def from_stored(df: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Stored archive rows (duration in microseconds) to contract rows (interval), after the columns ``also``."""
     return df.withColumn("period_duration", micros_to_interval("period_duration")).select(
-        *READING_COLUMNS)
+        *also, *READING_COLUMNS)
 
 
-def to_stored(df: DataFrame) -> DataFrame:
+def to_stored(df: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Contract rows to the stored form: duration as bigint microseconds."""
     return df.withColumn("period_duration", interval_to_micros("period_duration")).select(
-        *READING_COLUMNS)
+        *also, *READING_COLUMNS)
 
 
 def archive_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -101,9 +101,11 @@ class _SessionConf:
 
 
 def write_archive(df: DataFrame, path: str, replace_all: bool = False,
-                  num_partitions: int | None = None) -> None:
+                  num_partitions: int | None = None, apart: tuple[str, ...] = ()) -> None:
     """Write readings as zstd Parquet partitioned by ``year``/``month``, files sorted by key.
 
+    Columns named in ``apart`` partition the target first, so that each of their values has months of its own.
+
     By default only the months present in ``df`` are replaced (dynamic partition
     overwrite); other months' files are never touched. ``replace_all`` replaces the whole
     target, for a rebuild. Rows are range-partitioned by ``(year, month, serial_number)``
@@ -111,8 +113,8 @@ def write_archive(df: DataFrame, path: str, replace_all: bool = False,
     ``(year, month, serial_number, period_end_time)`` so each file is in key order.
     """
     spark = df.sparkSession
-    stored = to_stored(df)
-    key = ("year", "month", "serial_number", "period_end_time")
+    stored = to_stored(df, apart)
+    key = (*apart, "year", "month", "serial_number", "period_end_time")
     # Without an explicit count adaptive execution coalesces the range partitions towards its
     # advisory size, so a small month rewrite yields a few files, not one per shuffle partition.
     ranged = (stored.repartitionByRange(num_partitions, *key) if num_partitions
@@ -121,7 +123,7 @@ def write_archive(df: DataFrame, path: str, replace_all: bool = False,
     writer = (laid_out.write.mode("overwrite")
               .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
               .option("compression", "zstd")
-              .partitionBy("year", "month"))
+              .partitionBy(*apart, "year", "month"))
     with _SessionConf(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
         writer.parquet(path)
 
