@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -233,9 +234,9 @@ def test_documents_in_several_languages_stay(spark):
     assert got.pop(3) in {"en", "fr", "el"} and got == {0: "en", 1: "fr", 2: "el"}
 
 
-@pytest.mark.parametrize("resident", [2_000_000, 20, 0])
+@pytest.mark.parametrize("resident", [3_000_000, 200, 0])
 def test_scores_use_every_context(spark, monkeypatch, resident):
-    monkeypatch.setattr(lm_scoring, "RESIDENT_GRAMS", resident)
+    monkeypatch.setattr(lm_scoring, "RESIDENT_ARCS", resident)
     rng = random.Random(6)
     texts = ["".join(rng.choice("abcé ") for _ in range(rng.randrange(60))) for _ in range(40)] + [None, "x" * 3000]
     train, seen = texts[::2], {}
@@ -256,8 +257,15 @@ def test_scores_use_every_context(spark, monkeypatch, resident):
         return (after.get(byte, 0) + len(after) * lower) / (sum(after.values()) + len(after)) if after else lower
 
     counts = lm_scoring.count_ngrams(docs(spark, list(enumerate(train))))
-    got = {r.doc_id: r.score for r in lm_scoring.score_texts(docs(spark, list(enumerate(texts))), counts).collect()}
-    assert got == pytest.approx({i: sum(np.log10(probability(*x)) for x in read(t)) for i, t in enumerate(texts)})
+    rows = lm_scoring.score_texts(docs(spark, list(enumerate(texts))), counts).collect()
+    assert {r.doc_id: r.score for r in rows} == pytest.approx({i: sum(np.log10(probability(*x)) for x in read(t)) for i, t in enumerate(texts)})
+
+    tokens = [[*lm_scoring.split_words(t), b""] for t in texts]
+    uses = Counter(w for t in tokens[::2] for w in t)
+    share = lambda w: (uses[w] + 0.1) / (uses.total() + 0.1 * (len(uses) + 1))
+    assert {r.doc_id: r.base_score for r in rows} == pytest.approx({i: sum(np.log10(share(w)) for w in t) for i, t in enumerate(tokens)})
+    assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows} == {
+        (i, len(t), sum(w in uses for w in t), uses.total()) for i, t in enumerate(tokens)}
 
 
 def test_pipeline_keeps_clean_documents_and_packs_them(spark, tmp_path):
