@@ -28,7 +28,8 @@ ORDER = 6  # bytes in an n-gram
 RESIDENT_WORDS = 300_000
 RESIDENT_ARCS = 3_000_000
 BATCH_BYTES = 8 << 20
-LANE = 512  # bytes that are read one after the other; the parts of long texts are read side by side
+NEAR_STATES = 1 << 15  # the most frequent states, whose arcs are found by place
+LANE = 128  # bytes that are read one after the other; the parts of long texts are read side by side
 NONE = 0xFF  # a byte that UTF-8 does not use: no byte
 
 COUNT_SCHEMA = "word binary, gram long, n long"
@@ -64,13 +65,16 @@ def _batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[p
 
 def _grams(data: np.ndarray, starts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each byte, and whether it counts: the space before the first word is given."""
-    age = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
-    gram = data.astype(np.int64)
+    wide, ends = data.astype(np.int64), np.append(starts[1:], len(data))
+    gram = wide.copy()
     for k in range(1, order):
-        before = np.full(len(data), NONE, np.int64)
-        before[k:] = data[:-k]
-        gram |= np.where(age >= k, before, NONE) << (8 * k)
-    return gram, age > 0
+        gram[k:] |= wide[:-k] << 8 * k
+    for age in range(order - 1):  # bytes so near to a text's beginning lack the others
+        place = starts[starts + age < ends] + age
+        gram[place] |= sum(NONE << 8 * k for k in range(age + 1, order))
+    counts = np.ones(len(data), bool)
+    counts[starts] = False
+    return gram, counts
 
 
 def count_ngrams(texts: DataFrame, order: int = ORDER) -> DataFrame:
@@ -154,16 +158,21 @@ def _most_frequent(arcs: DataFrame, most: int) -> tuple[pa.Table, bool]:
     sizes = arcs.where("n is not null").groupBy(power.alias("power")).count().toPandas().sort_values("power", ascending=False)
     fit = sizes["power"][sizes["count"].cumsum() <= most]
     held = arcs.where(F.col("n").isNull() | (power >= int(fit.min()) if len(fit) else F.lit(False)))
-    return held.select("gram", "weight", "back_off").toArrow(), len(fit) == len(sizes)
+    return held.select("gram", F.coalesce("n", F.lit(0)).alias("n"), "weight", "back_off").toArrow(), len(fit) == len(sizes)
 
 
 def build_automaton(arcs: pa.Table, order: int = ORDER) -> dict:
     """Arrays of the automaton: for each arc its key (state and byte), target, weight and size; for each state its failure arc.
 
-    States are numbered by their contexts, shorter ones first, so the first 256 are the single bytes.
+    The first 256 states are the single bytes; the others are numbered by how often they were met in training.
     """
-    gram, weight, back_off = (arcs[c].to_numpy() for c in ("gram", "weight", "back_off"))
-    contexts, first, state = np.unique(gram >> 8, return_index=True, return_inverse=True)
+    gram, n, weight, back_off = (arcs[c].to_numpy() for c in ("gram", "n", "weight", "back_off"))
+    contexts, first, state = np.unique(gram >> 8, return_index=True, return_inverse=True)  # shorter ones first
+    uses = np.bincount(state, n)
+    uses[:256] = np.inf
+    by_use = np.argsort(-uses, kind="stable")
+    number = np.empty(len(by_use), np.int32)
+    number[by_use] = np.arange(len(by_use))
 
     def longest(strings: np.ndarray, least: int) -> np.ndarray:
         """The longest context that ends each string; with ``least`` 2 it must be shorter than the string."""
@@ -172,12 +181,26 @@ def build_automaton(arcs: pa.Table, order: int = ORDER) -> dict:
             suffix = strings & (1 << 8 * size) - 1 | 1 << 8 * size
             place = np.minimum(np.searchsorted(contexts, suffix), len(contexts) - 1)
             known = (strings >> 8 * size >= least) & (contexts[place] == suffix)
-            found[known] = place[known]
+            found[known] = number[place[known]]
         return found
 
     size = sum((gram >> 8 * k > 0).astype(np.int8) for k in range(1, order + 1))
-    return {"keys": state << 8 | gram & 255, "target": longest(gram, 1), "weight": weight, "size": size,
-            "failure": longest(contexts, 2), "price": back_off[first]}
+    return {"keys": number[state].astype(np.int64) << 8 | gram & 255, "target": longest(gram, 1), "weight": weight, "size": size,
+            "failure": longest(contexts, 2)[by_use], "price": back_off[first][by_use]}
+
+
+def _find_arcs(automaton: dict, keys: np.ndarray) -> np.ndarray:
+    """Numbers of the arcs with these keys; -1 for one that the automaton lacks."""
+    if "index" not in automaton:
+        near = np.full(NEAR_STATES << 8, -1, np.int32)
+        own = np.flatnonzero(automaton["keys"] < len(near))
+        near[automaton["keys"][own]] = own
+        automaton |= {"near": near, "index": pd.Index(automaton["keys"])}
+    near = automaton["near"]
+    arc = near[np.minimum(keys, len(near) - 1)]
+    far = np.flatnonzero(keys >= len(near))
+    arc[far] = automaton["index"].get_indexer(keys[far])
+    return arc
 
 
 def traverse(automaton: dict, data: np.ndarray, starts: np.ndarray, complete: bool, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
@@ -187,9 +210,7 @@ def traverse(automaton: dict, data: np.ndarray, starts: np.ndarray, complete: bo
     arc from the longest context that can be. A part of a long text is read from a few bytes before it, which are all
     that its first state depends on.
     """
-    if "index" not in automaton:
-        automaton["index"] = pd.Index(automaton["keys"])
-    index, target, weight, size, failure, price = (automaton[k] for k in ("index", "target", "weight", "size", "failure", "price"))
+    target, weight, size, failure, price = (automaton[k] for k in ("target", "weight", "size", "failure", "price"))
     ends = np.append(starts[1:], len(data))
     parts = -(-(ends - starts - 1) // LANE)
     text = np.repeat(np.arange(len(starts)), parts)
@@ -204,12 +225,12 @@ def traverse(automaton: dict, data: np.ndarray, starts: np.ndarray, complete: bo
         n = np.searchsorted(-length, -step, "right")
         place = at[:n] + step
         byte, here, cost = data[place].astype(np.int64), state[:n], np.zeros(n)
-        arc = index.get_indexer(here << 8 | byte)
+        arc = _find_arcs(automaton, here << 8 | byte)
         failed = np.flatnonzero(arc < 0)
         while len(failed):
             cost[failed] += price[here[failed]]
             here[failed] = failure[here[failed]]
-            arc[failed] = index.get_indexer(here[failed] << 8 | byte[failed])
+            arc[failed] = _find_arcs(automaton, here[failed] << 8 | byte[failed])
             failed = failed[arc[failed] < 0]
         state[:n] = target[arc]
         counts = place >= begin[:n]
