@@ -26,6 +26,7 @@ from pvlake.sources import raw_zone
 from pvlake.sources.archive import (
     archive_bootstrap,
     archive_scan,
+    empty_months,
     finish_install,
     install_months,
     month_filter,
@@ -33,6 +34,7 @@ from pvlake.sources.archive import (
     owed_months,
     publish_months,
     settle_months,
+    was_emptied,
     write_archive,
 )
 from pvlake.sources.snapshots import require_snapshots, snapshot_scan
@@ -97,8 +99,10 @@ def publish_owed_months(spark: SparkSession, archive_path: str, replica_path: st
     archive = archive_bootstrap(spark, archive_path)
     months = changed_months(archive, archive_bootstrap(spark, replica_path), only=owed)
     publish_months(archive, replica_path, months)
+    emptied = [m for m in owed or [] if m not in months and was_emptied(spark, archive_path, *m)]
+    empty_months(spark, replica_path, emptied)
     settle_months(spark, archive_path, replica_path)
-    return months
+    return sorted([*months, *emptied])
 
 
 def ingest_batch(spark: SparkSession, snapshots: DataFrame, archive_path: str,

@@ -140,6 +140,23 @@ def publish_months(archive: DataFrame, target: str, months: list[tuple[int, int]
     write_archive(archive.where(month_filter(months)), target)
 
 
+def _month_folder(path: str, year: int, month: int) -> str:
+    return f"{path.rstrip('/')}/year={year}/month={month}"
+
+
+def empty_months(spark: SparkSession, path: str, months: list[tuple[int, int]]) -> None:
+    """Leave ``months`` without rows; writing a table by its months cannot do so."""
+    for year, month in months:
+        nothing = to_stored(empty_readings(spark)).drop("year", "month")
+        nothing.write.mode("overwrite").parquet(_month_folder(path, year, month))
+
+
+def was_emptied(spark: SparkSession, path: str, year: int, month: int) -> bool:
+    """Whether the archive has the month, but no rows in it."""
+    folder = _month_folder(path, year, month)
+    return _has_data_files(spark, folder) and spark.read.parquet(folder).isEmpty()
+
+
 # Notes in the folder <archive>.notes, which no overwrite of the archive touches. They say what an interrupted
 # run has left to do. A note that was itself cut short reads as an empty one.
 
@@ -169,9 +186,11 @@ def _read_note(spark: SparkSession, archive_path: str, name: str) -> dict | None
 
 
 def install_months(spark: SparkSession, staged: str, archive_path: str, months: list[tuple[int, int]],
-                   replace_all: bool = False) -> None:
+                   replace_all: bool = False, emptied: list[tuple[int, int]] = ()) -> None:
     """Replace ``months`` of the archive by those of the Parquet table ``staged``, or all it holds.
 
+    A month without rows in ``staged`` keeps what it has, unless it is among ``emptied``.
+
     Every write to an archive in use goes this way. One that was interrupted is completed first, so that it
     cannot overwrite this one later; if this one is interrupted, ``finish_install`` repeats it. All replicas that
     the archive was ever published to are noted to lack the months.
@@ -180,7 +199,8 @@ def install_months(spark: SparkSession, staged: str, archive_path: str, months:
     for name in _note_names(spark, archive_path):
         if name.startswith(_REPLICA):
             _owe(spark, archive_path, name, months)
-    _write_note(spark, archive_path, "install", {"staged": staged, "months": months, "replace_all": replace_all})
+    _write_note(spark, archive_path, "install", {"staged": staged, "months": months, "replace_all": replace_all,
+                                               "emptied": list(emptied)})
     finish_install(spark, archive_path)
 
 
@@ -193,6 +213,7 @@ def finish_install(spark: SparkSession, archive_path: str) -> None:
             write_archive(rows, archive_path, replace_all=True)
         else:
             write_archive(rows.where(month_filter(note["months"])), archive_path)
+            empty_months(spark, archive_path, note.get("emptied", []))
         _write_note(spark, archive_path, "install", {"months": []})
 
 

@@ -9,15 +9,15 @@ have committed, so a stop or failure at any point is resumed without loss or dou
 There is no watermark: a reading is never dropped for arriving late. The archive itself is
 the dedup state, together with two tables kept beside the checkpoint:
 
-* ``log``    each micro-batch's best copy of every reading ``(serial_number, created)``,
-             with its rank, partitioned by month and batch id (the emitted readings);
-* ``owned``  the keys the stream has added to the archive with the rank of the copy that
-             holds them, partitioned by month.
-
-Rows that were archived before the stream started always win. A key the stream added is
-replaced when a better-ranked (earlier-polled) copy arrives, so an earlier poll that lands
-after a later one still wins, exactly as in a single batch over all landed files. A
-micro-batch reads only its own log partition and the months it touches.
+* ``readings`` the best copy so far of every reading ``(serial_number, created)`` with its rank,
+               partitioned by the time of ``created`` and by month;
+* ``owned``    the archive keys that the stream has added, partitioned by month.
+
+Rows that were archived before the stream started always win. All other keys hold what a single
+batch over all landed files would give them: when an earlier poll lands after a later one, its copy
+takes over, and if it gives the reading another end time, the key of the old end time goes to the
+next reading that has it, or leaves the archive. A micro-batch reads and rewrites only months in
+which it has new or better copies.
 """
 
 from __future__ import annotations
@@ -40,6 +40,10 @@ from pvlake.sources.snapshots import landed_files_as_snapshots, snapshot_scan
 PK = list(PRIMARY_KEY)
 MONTH = ["year", "month"]
 LOG_COLUMNS = [*READING_COLUMNS, *RANK_FIELDS[1:], "copies"]
+READING = ["serial_number", "created"]
+BLOCK_S = 31 * 86400  # of ``created``, in one partition of the stream's readings
+METRICS = ("batch_id bigint, rows_from_json bigint, rows_loaded_from_archive bigint, rows_appended bigint, "
+           "rows_after_merge bigint, months_rewritten int, files_waiting bigint, bytes_waiting bigint, waiting_since timestamp")
 
 
 def snapshot_stream(spark: SparkSession, landing_path: str,
@@ -93,8 +97,8 @@ class StreamPaths:
     metrics: str | None = None
 
     @property
-    def log(self) -> str:
-        return f"{self.state}/log"
+    def readings(self) -> str:
+        return f"{self.state}/readings"
 
     @property
     def owned(self) -> str:
@@ -115,73 +119,95 @@ def log_readings(spark: SparkSession, log_path: str) -> DataFrame:
         *READING_COLUMNS)
 
 
-def emit_readings(batch: DataFrame, batch_id: int, log_path: str,
-                  quarantine_path: str | None = None, work_dir: str | None = None) -> None:
-    """Write one micro-batch's best candidates to the log (and rejects to quarantine).
+def _batch_readings(batch: DataFrame, batch_id: int, work_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """One micro-batch's best copy of every reading, stored in ``work_dir``; rejects go to quarantine.
 
-    The batch is parsed once: with ``work_dir`` its readings are written there first, and
-    its items too when the rejects are kept. Re-running the same ``batch_id`` replaces its own partitions, so
-    at-least-once delivery counts each landed row once.
+    The batch is parsed once: its items are stored first when the rejects are kept. Re-running the
+    same ``batch_id`` replaces its own rejects.
     """
     spark = batch.sparkSession
     items = norm.snapshot_items(snapshot_scan(batch))
-    if quarantine_path and work_dir:
+    if quarantine_path:
         items.write.parquet(f"{work_dir}/items")
         items = spark.read.parquet(f"{work_dir}/items")
-    cands = dedup_polls(norm.valid_candidates(items)).withColumn("batch_id", F.lit(batch_id))
-    if work_dir:
-        cands.write.parquet(f"{work_dir}/readings")
-        cands = spark.read.parquet(f"{work_dir}/readings")
-    _overwrite_partitions(cands.select(*LOG_COLUMNS, "batch_id"), log_path, ["year", "month", "batch_id"])
-    if quarantine_path:
         rejects = norm.rejected_items(items).withColumn("batch_id", F.lit(batch_id))
         _overwrite_partitions(rejects, quarantine_path, ["batch_id"])
+    dedup_polls(norm.valid_candidates(items)).write.parquet(f"{work_dir}/copies")
+    return spark.read.parquet(f"{work_dir}/copies")
+
+
+def emit_readings(batch: DataFrame, batch_id: int, log_path: str, work_dir: str,
+                  quarantine_path: str | None = None) -> None:
+    """Write one micro-batch's best candidates to the log (and rejects to quarantine).
+
+    Re-running the same ``batch_id`` replaces its own partitions, so at-least-once delivery counts
+    each landed row once.
+    """
+    copies = _batch_readings(batch, batch_id, work_dir, quarantine_path).withColumn("batch_id", F.lit(batch_id))
+    _overwrite_partitions(copies.select(*LOG_COLUMNS, "batch_id"), log_path, ["year", "month", "batch_id"])
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _state(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The state table at ``path``, or no rows with the columns of ``like`` before its first write."""
+    return spark.read.parquet(path).select(*like.columns) if _has_files(spark, path) else spark.createDataFrame([], like.schema)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: StreamPaths) -> dict:
+def _months_of(df: DataFrame) -> list[tuple[int, int]]:
+    return sorted((r["year"], r["month"]) for r in df.select(*MONTH).distinct().collect())
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: StreamPaths,
+                landing_path: str | None = None) -> dict:
     """Merge one micro-batch into the archive; returns the batch's metrics.
 
-    The batch's best copy of each key is compared with the archive of the months it touches:
-    a key archived before the stream started keeps its row; a key the stream added earlier
-    is replaced only by a better-ranked (earlier-polled) copy; any other key is added. The
-    ranks of the stream's keys live in ``owned``, so no earlier batch is ever re-read. Ties
-    re-apply the same row, which makes a replayed batch idempotent. Months are rewritten
+    A copy counts if its reading is new to the stream or was seen only in worse-ranked copies. The
+    archive keys of such copies, and those of the copies that they replace, are decided anew among all readings that
+    the stream knows. Keys archived before the stream started keep their rows. Months are rewritten
     only if their contents changed, and those months are published.
+
+    The stream's own keys are stored before the archive, and its readings after it. A batch that is
+    replayed after a failure therefore finds the same copies to be new, and comes to the same archive.
+
+    With ``landing_path``, and the column ``file_modified`` in the batch, the metrics tell what waits there.
     """
     work = f"{paths.work}/{batch_id}-{uuid.uuid4().hex}"
-    emit_readings(batch, batch_id, paths.log, paths.quarantine, work)
-    cands = spark.read.parquet(f"{work}/readings")
-    per_month = cands.groupBy(*MONTH).count().collect()
-    touched = sorted((r["year"], r["month"]) for r in per_month)
-    metrics = {"batch_id": batch_id, "rows_from_json": sum(r["count"] for r in per_month),
+    in_range = F.col("created").between(0, 1 << 32)  # odd values share one block
+    copies = (_batch_readings(batch, batch_id, work, paths.quarantine).drop("copies")
+              .withColumn("block", F.when(in_range, F.floor(F.col("created") / BLOCK_S)).otherwise(-1).cast("int"))
+              .withColumn("stands", F.lit(True)))
+    metrics = {"batch_id": batch_id, "rows_from_json": copies.count(),
                "rows_loaded_from_archive": 0, "rows_appended": 0, "rows_after_merge": 0,
-               "months_rewritten": 0}
+               "months_rewritten": 0, "files_waiting": None, "bytes_waiting": None, "waiting_since": None}
     finish_install(spark, paths.archive)
-    if touched:
-        in_months = month_filter(touched)
+
+    known = _state(spark, paths.readings, copies)
+    blocks = [r["block"] for r in copies.select("block").distinct().collect()]
+    held = known.where(F.col("block").isin(blocks) & F.col("stands")).join(copies.select(*READING), READING, "left_semi")
+    either = copies.withColumn("is_new", F.lit(True)).unionByName(held.withColumn("is_new", F.lit(False)))
+    best = flatten_rank(keep_first(either, READING, [*READING_COLUMNS, "block", "stands", "is_new"]))
+    fresh = _stored(best.where("is_new").select(*copies.columns), f"{work}/fresh")
+    replaced = held.join(fresh.select(*READING), READING, "left_semi")
+    keys = _stored(fresh.select(*PK, *MONTH).unionByName(replaced.select(*PK, *MONTH)).distinct(), f"{work}/keys")
+
+    months = _months_of(keys)
+    if months:
+        in_months = month_filter(months)
         archive = archive_bootstrap(spark, paths.archive).where(in_months)
-        best = dedup_primary_key(cands.drop("copies", "batch_id"))
-        rank_cols = list(RANK_FIELDS[1:])
-        if _has_files(spark, paths.owned):
-            owned = spark.read.parquet(paths.owned).where(in_months)
-        else:
-            owned = spark.createDataFrame([], best.select(*PK, *MONTH, *rank_cols).schema)
-        base_keys = archive.select(*PK).join(owned.select(*PK), PK, "left_anti")
-        held = owned.select(*PK, F.struct(*[F.col(c) for c in rank_cols]).alias("_held"))
-        offered = (best.join(base_keys, PK, "left_anti").join(held, PK, "left")
-                   .withColumn("_offer", F.struct(*[F.col(c) for c in rank_cols])))
-        wins = F.col("_held").isNull() | (_rank_key("_offer") <= _rank_key("_held"))
-        additions = offered.where(wins).select(*READING_COLUMNS, *rank_cols)
-
-        # Materialise everything derived from the current state before writing any of it.
-        additions.write.parquet(f"{work}/additions")
-        additions = spark.read.parquet(f"{work}/additions")
-        (archive.join(additions.select(*PK), PK, "left_anti").select(*READING_COLUMNS)
-         .unionByName(additions.select(*READING_COLUMNS)).write.parquet(f"{work}/months"))
-        new_content = spark.read.parquet(f"{work}/months")
-        (owned.join(additions.select(*PK), PK, "left_anti").select(*PK, *MONTH, *rank_cols)
-         .unionByName(additions.select(*PK, *MONTH, *rank_cols)).write.parquet(f"{work}/owned"))
-        new_owned = spark.read.parquet(f"{work}/owned")
+        owned = _state(spark, paths.owned, keys).where(in_months)
+        before_stream = archive.select(*PK).join(owned.select(*PK), PK, "left_anti")
+        open_keys = _stored(keys.join(before_stream, PK, "left_anti"), f"{work}/open-keys").select(*PK)
+        others = known.where(in_months & F.col("stands")).join(fresh.select(*READING), READING, "left_anti")
+        winners = dedup_primary_key(others.unionByName(fresh).join(open_keys, PK, "left_semi"))
+
+        # Store everything derived from the current state before writing any of it.
+        winners = _stored(winners.select(*READING_COLUMNS), f"{work}/winners")
+        new_content = _stored(archive.join(open_keys, PK, "left_anti").select(*READING_COLUMNS).unionByName(winners), f"{work}/months")
+        new_owned = _stored(owned.unionByName(winners.select(*PK, *MONTH)).distinct(), f"{work}/owned")
         cmp = reports.compare_months(archive, new_content, "before", "after").collect()
         changed = sorted((r["year"], r["month"]) for r in cmp if not r["same"])
         loaded = sum(r["before_rows"] for r in cmp)
@@ -189,23 +215,43 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Str
         metrics.update(rows_loaded_from_archive=loaded, rows_appended=after - loaded,
                        rows_after_merge=after, months_rewritten=len(changed))
         if changed:
-            # Owned ranks first: a replay after a failed archive write offers the same rows
-            # again, ties win, and the archive write is redone.
-            _overwrite_partitions(new_owned.where(month_filter(changed)), paths.owned, MONTH)
+            _overwrite_partitions(new_owned, paths.owned, MONTH)
             if paths.replica:
                 owe_months(spark, paths.archive, paths.replica, changed)
-            install_months(spark, f"{work}/months", paths.archive, changed)
+            install_months(spark, f"{work}/months", paths.archive, changed,
+                           emptied=[(r["year"], r["month"]) for r in cmp if not r["after_rows"]])
+        _overwrite_partitions(_stored(_next_readings(known.where(in_months & F.col("block").isin(blocks)), fresh), f"{work}/readings"),
+                              paths.readings, ["block", *MONTH])
     if paths.replica:
         publish_owed_months(spark, paths.archive, paths.replica)
+    if landing_path:
+        metrics.update(_waiting(spark, landing_path, batch.agg(F.max("file_modified")).first()[0]))
     if paths.metrics:
-        _overwrite_partitions(spark.createDataFrame([metrics]), paths.metrics, ["batch_id"])
+        _overwrite_partitions(spark.createDataFrame([metrics], METRICS), paths.metrics, ["batch_id"])
     return metrics
 
 
-def _rank_key(c: str):
-    """A rank struct with ``poll_ts`` nulls last, comparable with ``<=``."""
-    r = F.col(c)
-    return F.struct(r["poll_ts"].isNull(), *[r[f] for f in RANK_FIELDS[1:]])
+def _next_readings(known: DataFrame, fresh: DataFrame) -> DataFrame:
+    """``known`` after the copies in ``fresh`` took over.
+
+    A copy replaced by one of another month stays as a row that no longer stands: a partition that
+    lost its last row would not be overwritten.
+    """
+    taken = fresh.select(*READING, F.struct(*MONTH).alias("_month"))
+    kept = (known.join(taken, READING, "left").where(F.col("_month").isNull() | (F.col("_month") != F.struct(*MONTH)))
+            .withColumn("stands", F.col("stands") & F.col("_month").isNull()))
+    return kept.select(*fresh.columns).unionByName(fresh)
+
+
+def _waiting(spark: SparkSession, landing_path: str, taken_until) -> dict:
+    """The backlog: files in the landing folder that were written after the newest file of the batch.
+
+    The stream takes files in the order of their modification times. Their contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_path)
+    later = files.where(F.lit(True) if taken_until is None else F.col("modificationTime") > F.lit(taken_until))
+    return later.agg(F.count(F.lit(1)).alias("files_waiting"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes_waiting"),
+                     F.min("modificationTime").alias("waiting_since")).first().asDict()
 
 
 def start_ingest_stream(spark: SparkSession, landing_path: str, paths: StreamPaths,
@@ -220,8 +266,10 @@ def start_ingest_stream(spark: SparkSession, landing_path: str, paths: StreamPat
     stream, the flush interval of a gateway buffer.
     """
     stream = snapshot_stream(spark, landing_path, max_files_per_trigger, landing_format)
+    modified = "_metadata.file_modification_time" if landing_format == "parquet" else "landed_at"
+    stream = stream.withColumn("file_modified", F.col(modified))
     writer = (stream.writeStream.option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, bid: merge_batch(spark, df, bid, paths)))
+              .foreachBatch(lambda df, bid: merge_batch(spark, df, bid, paths, landing_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "15 minutes")
     return writer.start()
@@ -234,7 +282,7 @@ def start_incremental_ingest(spark: SparkSession, landing_path: str, log_path: s
     stream = snapshot_stream(spark, landing_path, max_files_per_trigger)
     return (stream.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(lambda df, bid: emit_readings(
-                df, bid, log_path, quarantine_path, f"{checkpoint}-work/{bid}-{uuid.uuid4().hex}"))
+                df, bid, log_path, f"{checkpoint}-work/{bid}-{uuid.uuid4().hex}", quarantine_path))
             .trigger(availableNow=True).start())
 
 

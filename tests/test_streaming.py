@@ -1,7 +1,10 @@
 """Streaming ingest: equals the batch result, resumes after a stop, replays idempotently."""
 
+import time
 from collections import Counter
 
+import pytest
+
 from builders import channel, device, payload, snapshots
 from pvlake.plans import jobs
 from pvlake.sources.archive import archive_scan, write_archive
@@ -10,8 +13,8 @@ from pvlake.streaming import ingest as stream
 JAN_1 = 1767225600
 
 
-def _snap(sn, created, joules, poll, landed, source="gw-a"):
-    p = payload({"7": device(sn, channels=[channel(created=created, joulesProduced=joules)])})
+def _snap(sn, created, joules, poll, landed, source="gw-a", **reading):
+    p = payload({"7": device(sn, channels=[channel(created=created, joulesProduced=joules, **reading)])})
     return (source, f"{poll}.json.gz", p, landed)
 
 
@@ -75,6 +78,54 @@ def test_stream_equals_batch_and_resumes_after_stop(spark, tmp_path):
     assert Counter(archive_scan(spark, paths.replica).collect()) == got
 
 
+def test_revised_end_times_end_as_in_one_batch(spark, tmp_path):
+    # Made-up polls. SN3's only reading first ends in January; its earlier poll, which lands last, has it end in
+    # December. Two readings of SN4 end together until an earlier poll of the better one moves that one away.
+    before = JAN_1 - 900
+    files = [
+        [_snap("SN3", JAN_1, 1, JAN_1 + 120, JAN_1 + 130), _snap("SN4", JAN_1 + 5, 2, JAN_1 + 60, JAN_1 + 130, endDate=before),
+         _snap("SN4", JAN_1 + 6, 3, JAN_1 + 90, JAN_1 + 130, endDate=before)],
+        [_snap("SN4", JAN_1 + 5, 4, JAN_1 + 30, JAN_1 + 400, endDate=before - 900)],
+        [_snap("SN3", JAN_1, 5, JAN_1 + 60, JAN_1 + 500, endDate=before)],
+    ]
+    landing, paths = str(tmp_path / "landing"), _paths(tmp_path, "e")
+    _initial_archive(spark, paths.archive)
+    for f in files:
+        _land(spark, landing, f)
+        time.sleep(0.01)  # files are taken by the time they were written
+    stream.start_ingest_stream(spark, landing, paths, max_files_per_trigger=1).awaitTermination()
+    got = Counter(archive_scan(spark, paths.archive).collect())
+    assert got == _batch_result(spark, tmp_path, files)
+    assert sorted((r.serial_number, r.joules_produced, r.month) for r in got) == [
+        ("SN0", 4, 1), ("SN3", 5, 12), ("SN4", 3, 12), ("SN4", 4, 12)]
+    metrics = spark.read.parquet(paths.metrics).orderBy("batch_id").collect()
+    assert [r.files_waiting for r in metrics] == [2, 1, 0]
+    assert metrics[0].waiting_since < metrics[1].waiting_since and metrics[2].waiting_since is None
+
+
+def test_a_month_that_loses_its_last_reading_is_empty(spark, tmp_path):
+    paths = _paths(tmp_path, "m")
+    for k, rows in enumerate([[_snap("SN3", JAN_1, 1, JAN_1 + 120, JAN_1 + 130)],
+                              [_snap("SN3", JAN_1, 5, JAN_1 + 60, JAN_1 + 500, endDate=JAN_1 - 900)]]):
+        stream.merge_batch(spark, snapshots(spark, rows), k, paths)
+    for path in (paths.archive, paths.replica):
+        assert [(r.joules_produced, r.year, r.month) for r in archive_scan(spark, path).collect()] == [(5, 2025, 12)]
+
+
+def test_batch_replayed_after_a_failed_archive_write(spark, tmp_path, monkeypatch):
+    files, paths = _files(spark), _paths(tmp_path, "f")
+    _initial_archive(spark, paths.archive)
+    stream.merge_batch(spark, snapshots(spark, files[0]), 0, paths)
+    with monkeypatch.context() as broken:
+        def fail(*args, **kwargs):
+            raise OSError("no space left")
+        broken.setattr(stream, "install_months", fail)
+        with pytest.raises(OSError):
+            stream.merge_batch(spark, snapshots(spark, files[1] + files[2]), 1, paths)
+    stream.merge_batch(spark, snapshots(spark, files[1] + files[2]), 1, paths)
+    assert Counter(archive_scan(spark, paths.archive).collect()) == _batch_result(spark, tmp_path, files)
+
+
 def test_replayed_batch_changes_nothing(spark, tmp_path):
     paths = _paths(tmp_path, "r")
     _initial_archive(spark, paths.archive)
@@ -84,7 +135,7 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     again = stream.merge_batch(spark, batch, 0, paths)
     assert first["rows_appended"] == 1 and again["months_rewritten"] == 0
     assert Counter(archive_scan(spark, paths.archive).collect()) == before
-    assert spark.read.parquet(paths.log).count() == 2
+    assert spark.read.parquet(paths.readings).count() == 2
 
 
 def test_incremental_ingest_log_dedups_across_batches(spark, tmp_path):
