@@ -23,7 +23,8 @@ GAP = 64  # unused places between documents, so that no match spans two
 QUERY_BYTES = 4 << 20  # of benchmark text that is searched at a time
 
 INDEX_SCHEMA = "doc_ids array<long>, n_words array<long>, terms string, uses binary, steps binary"
-MATCH_SCHEMA = "block long, doc int, doc_id long, n_words long, hit array<int>, items array<string>"
+FOUND = {"hit": "array<int>", "items": "array<string>", "near_hit": "array<int>", "near_items": "array<string>"}
+MATCH_SCHEMA = "block long, doc int, doc_id long, n_words long, " + ", ".join(f"{name} {kind}" for name, kind in FOUND.items())
 
 
 def build_index(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -93,11 +94,13 @@ def windows_of(items: list[tuple], size: int) -> dict[tuple[str, ...], set[str]]
 def find_passages(index: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """Words of the indexed documents that lie in a window of ``benchmark`` (``item_id``, ``text``).
 
-    Windows are runs of ``window`` words of an item. With ``slop`` their words may stand up to that
-    many places off. The benchmark is searched in parts of bounded size.
+    Windows are runs of ``window`` words of an item. They are also found near: there, words may stand up to
+    ``slop`` places from where the window's rarest word puts them, as when a word was put in or moved.
+    The benchmark is searched in parts of bounded size.
 
     Returns one row per indexed row: doc_id, n_words, hit (numbers of the words, from 0) and items
-    (ids of the items found, as text; a null id is empty).
+    (ids of the items found, as text; a null id is empty), and the same for near and exact places
+    together as near_hit and near_items.
     """
     if not 0 <= slop < GAP // 2:
         raise ValueError(f"slop must be from 0 to {GAP // 2 - 1}")
@@ -110,28 +113,36 @@ def find_passages(index: DataFrame, benchmark: DataFrame, window: int = 10, slop
         matches = index.mapInArrow(_searcher(spark.sparkContext.broadcast(query), slop), MATCH_SCHEMA)
         found = matches if found is None else found.unionAll(matches)
     return (found.groupBy("block", "doc", "doc_id", "n_words")
-            .agg(F.array_distinct(F.flatten(F.collect_list("hit"))).alias("hit"),
-                 F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+            .agg(*[F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in FOUND])
             .drop("block", "doc"))
 
 
 def _searcher(query, slop: int):
     """A function over batches of the index that looks up the broadcast windows."""
-    def search(sizes: np.ndarray, terms: list[str], uses: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, dict]:
+    def search(sizes: np.ndarray, terms: list[str], uses: np.ndarray, places: np.ndarray) -> list[tuple[np.ndarray, dict]]:
         first = np.cumsum(sizes + GAP) - sizes - GAP
-        change = np.zeros(int((sizes + GAP).sum()) + 1, np.int32)
-        ends, number, items = np.cumsum(uses), {w: k for k, w in enumerate(terms)}, {}
+        ends, number = np.cumsum(uses), {w: k for k, w in enumerate(terms)}
+        exact, near = [(np.zeros(int((sizes + GAP).sum()) + 1, np.int32), {}) for _ in range(2)]
+
+        def note(found: tuple[np.ndarray, dict], starts: np.ndarray, length: int, ids: set[str]) -> None:
+            change, items = found
+            np.add.at(change, np.maximum(starts, 0), 1)
+            np.add.at(change, starts + length, -1)
+            # A near passage may start before its document, by no more than slop.
+            for doc in np.unique(np.searchsorted(first, starts + slop, "right") - 1).tolist():
+                items.setdefault(doc, set()).update(ids)
+
         for words, ids in query.value.items():
             codes = [number.get(w) for w in words]
             if None in codes:
                 continue
-            starts = phrase_starts([places[ends[c] - uses[c]:ends[c]] for c in codes], slop)
-            starts = starts[starts >= 0]
-            np.add.at(change, starts, 1)
-            np.add.at(change, starts + len(words), -1)
-            for doc in np.unique(np.searchsorted(first, starts, "right") - 1).tolist():
-                items.setdefault(doc, set()).update(ids)
-        return np.flatnonzero(np.cumsum(change) > 0), items
+            at = [places[ends[c] - uses[c]:ends[c]] for c in codes]
+            starts = phrase_starts(at, slop)
+            if len(starts):
+                note(near, starts, len(words), ids)
+                starts = phrase_starts(at) if slop else starts
+                note(exact, starts, len(words), ids)
+        return [(np.flatnonzero(np.cumsum(change) > 0), items) for change, items in (exact, near)]
 
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,18 +150,17 @@ def _searcher(query, slop: int):
                 ids, sizes, terms, uses, steps, block = (batch.column(c)[row] for c in
                                                          ("doc_ids", "n_words", "terms", "uses", "steps", "block"))
                 sizes = sizes.values.to_numpy()
-                covered, items = search(sizes, terms.as_py().split(" "), np.frombuffer(uses.as_py(), "<i4"),
-                                        np.cumsum(np.frombuffer(steps.as_py(), "<i4"), dtype=np.int64))
-                first = np.cumsum(sizes + GAP) - sizes - GAP
-                owner = np.searchsorted(first, covered, "right") - 1
-                inside = covered - first[owner] < sizes[owner]
-                covered, owner = covered[inside], owner[inside]
-                hits = np.split(covered - first[owner], np.searchsorted(owner, np.arange(1, len(sizes))))
-                n = len(sizes)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block.as_py()] * n, pa.int64()), pa.array(range(n), pa.int32()), ids.values, pa.array(sizes, pa.int64()),
-                     pa.array([h.astype(np.int32) for h in hits], pa.list_(pa.int32())),
-                     pa.array([sorted(items.get(k, ())) for k in range(n)], pa.list_(pa.string()))],
-                    ["block", "doc", "doc_id", "n_words", "hit", "items"])
+                found = search(sizes, terms.as_py().split(" "), np.frombuffer(uses.as_py(), "<i4"),
+                               np.cumsum(np.frombuffer(steps.as_py(), "<i4"), dtype=np.int64))
+                first, n = np.cumsum(sizes + GAP) - sizes - GAP, len(sizes)
+                columns = [pa.array([block.as_py()] * n, pa.int64()), pa.array(range(n), pa.int32()), ids.values, pa.array(sizes, pa.int64())]
+                for covered, items in found:
+                    owner = np.searchsorted(first, covered, "right") - 1
+                    inside = covered - first[owner] < sizes[owner]
+                    covered, owner = covered[inside], owner[inside]
+                    hits = np.split(covered - first[owner], np.searchsorted(owner, np.arange(1, n)))
+                    columns += [pa.array([h.astype(np.int32) for h in hits], pa.list_(pa.int32())),
+                                pa.array([sorted(items.get(k, ())) for k in range(n)], pa.list_(pa.string()))]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "doc", "doc_id", "n_words", *FOUND])
 
     return matches

@@ -13,6 +13,7 @@ from pvlake.session import materialize
 
 SHARDS = 40
 TOKENIZER = "word_bpe_49k.json"
+SLOP = 2                   # places that a word of a benchmark passage may be off in a near match
 GOOD = 0.7                 # a document with this score or more counts as good
 
 
@@ -65,12 +66,13 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with the number of words that lie in passages of the benchmark."""
+    """Documents with the number of words that lie in passages of the benchmark, word for word and nearly."""
     index = decontamination.build_index(_table(spark, folder, "documents"))
-    found = decontamination.find_passages(index, _table(spark, folder, "benchmark"))
+    found = decontamination.find_passages(index, _table(spark, folder, "benchmark"), slop=SLOP)
     hit, items = F.size("hit").cast("long"), F.array_join(F.array_sort("items"), ",")
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
-                        F.sha2(items.cast("binary"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+                        F.sha2(items.cast("binary"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
+                        F.size("near_hit").cast("long").alias("n_near_hit"), F.array_sort("near_items").alias("near_items"))
 
 
 def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,6 +166,35 @@ def test_passage_words_are_hit(spark):
     assert got == {1: (list(range(1, 12)), ["10"]), 2: ([], []), 3: ([0, 1], ["11"])}
 
 
+def test_passages_with_slips_are_near(spark):
+    words = [f"w{k}" for k in range(15)]
+    slips = {1: words, 2: words[:8] + ["extra"] + words[8:], 3: words[:5] + ["w6", "w5"] + words[7:], 4: words[1:10], 5: words[::-1],
+             6: [w for k in range(15) for w in (words[k], "x", "y", "z")]}
+    rows = [(k, " ".join(w)) for k, w in slips.items()]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    index = decontamination.build_index(docs(spark, rows).coalesce(1))
+
+    def places(text, slop):
+        """Words covered by windows, by trying every start and the nearest place of each word."""
+        covered = set()
+        for k in range(len(words) - 9):
+            window = words[k:k + 10]
+            rarest = min(window, key=lambda w: (sum(t.count(w) for t in slips.values()), window.index(w)))
+            for at in (i for i, w in enumerate(text) if w == rarest):
+                start = at - window.index(rarest)
+                if all(any(text[i] == w for i in range(max(0, start + j - slop), min(len(text), start + j + slop + 1)))
+                       for j, w in enumerate(window)):
+                    covered.update(range(max(0, start), min(len(text), start + 10)))
+        return sorted(covered)
+
+    for slop in (0, 2):
+        got = {r.doc_id: r for r in decontamination.find_passages(index, items, slop=slop).collect()}
+        assert {k: sorted(r.hit) for k, r in got.items()} == {k: places(w, 0) for k, w in slips.items()}
+        assert {k: sorted(r.near_hit) for k, r in got.items()} == {k: places(w, slop) for k, w in slips.items()}
+        assert {k for k, r in got.items() if r.near_items} == ({1, 2, 3} if slop else {1})
+        assert {k for k, r in got.items() if r["items"]} == {1}
+
+
 def test_licences_by_phrase_and_template(spark):
     rows = [(1, "Released under the MIT-License."), (2, "Licensed under CC BY-NC 4.0"), (3, "license by MIT"),
             (4, "Redistribution and use in source and binary forms, with or without changes, are permitted")]
