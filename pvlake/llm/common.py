@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,25 +38,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint()
-
-
-FILTER_SLOTS = 1 << 23
-
-
-def sift(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose long ``key`` may be in ``wanted``: all that are, and few others.
-
-    It spares the join that follows most of the shuffle. The bitmap that goes to the workers has the
-    same size for any number of keys.
-    """
-    slot = F.pmod(key, F.lit(FILTER_SLOTS)).cast("int")
-    slots = np.zeros(FILTER_SLOTS, bool)
-    slots[wanted.select(slot.alias("s")).distinct().toPandas()["s"].to_numpy(np.int64)] = True
-    bitmap = df.sparkSession.sparkContext.broadcast(np.packbits(slots))
-
-    @F.arrow_udf("boolean")
-    def may_be_wanted(slot: pa.Array) -> pa.Array:
-        slot = slot.to_numpy(zero_copy_only=False)
-        return pa.array((bitmap.value[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool))
-
-    return df.where(may_be_wanted(slot))

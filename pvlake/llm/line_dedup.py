@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pvlake.llm.common import cut_lineage, shuffle_partitions, sift
+from pvlake.llm.common import cut_lineage, shuffle_partitions
 
 MAX_EDITS = 2
 SHORT_CHARS = 20  # a line with fewer characters is near another if one edit apart
@@ -153,7 +153,7 @@ def near_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """
     shared = cut_lineage(_shared(lines.select("line", "text").mapInArrow(_enter(edits), "key long, line long")))
 
-    texts = cut_lineage(sift(lines, "line", shared).join(shared.select("line").distinct(), "line")
+    texts = cut_lineage(lines.join(shared.select("line").distinct(), "line")
                         .groupBy("line").agg(F.first("text").alias("text"), F.min("first").alias("first")))
 
     groups = shared.join(texts, "line").select("key", "line", F.lit(0).cast("long").alias("seed"), F.col("text").alias("cut"))

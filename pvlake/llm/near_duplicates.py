@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pvlake.llm.common import cut_lineage, shuffle_partitions, sift, words_of
+from pvlake.llm.common import cut_lineage, shuffle_partitions, words_of
 from pvlake.session import materialize
 
 SHINGLE_WORDS = 5
@@ -192,7 +192,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, tolerance: fl
               .repartition(shuffle_partitions(docs.sparkSession), "piece").sortWithinPartitions("piece", "item").mapInArrow(prune, "a long, b long"))
     clusters = components(likely).join(sets.select(F.col("item").alias("a"), "copies"), "a")
 
-    texts = sift(keyed, "doc", clusters.select(F.col("a").alias("doc"))).dropDuplicates(["doc"])
+    texts = keyed.join(clusters.select(F.col("a").alias("doc")), "doc", "left_semi").dropDuplicates(["doc"])
     members = _in_blocks(clusters.select(F.col("a").alias("item"), F.col("root").alias("cluster"), "copies"), "cluster", "item")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
