@@ -18,8 +18,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pvlake.operators import merge
 from pvlake.operators.dedup import keep_first
 from pvlake.plans import normalize as norm
-from pvlake.schemas import PRIMARY_KEY, READING_COLUMNS
-from pvlake.sources.snapshots import snapshot_scan
+from pvlake.schemas import PRIMARY_KEY
+from pvlake.sources.snapshots import snapshot_scan, spread
 from pvlake.streaming.ingest import snapshot_stream
 
 DEFAULT_MINUTES = 15
@@ -107,6 +107,9 @@ def flush_history(snapshots: DataFrame, moments: DataFrame, archive: DataFrame)
 
     A flush's readings are those of its own buffer, deduplicated; a key counts as appended in the first flush
     that has it, by time and then gateway, unless ``archive`` holds it already.
+
+    Tables that grow with the snapshots are joined by merging. Stored payloads are so small next to the readings
+    in them that Spark would otherwise take the readings for a small table and gather them all in the driver.
     """
     buffer = ["source", "flush_no"]
     at = F.max(F.when(F.col("flushed"), F.col("landed_us")))
@@ -114,18 +117,19 @@ def flush_history(snapshots: DataFrame, moments: DataFrame, archive: DataFrame)
         F.timestamp_micros(at).alias("flushed_at"), F.sum("files").alias("files"), F.min("oldest_poll_ts").alias("oldest_poll_ts"),
         F.max(F.when(F.col("flushed"), F.col("age_s"))).alias("age_s"))
     due = flushes.where("flushed_at is not null").select(*buffer, "flushed_at")
-    valid = norm.valid_candidates(norm.snapshot_items(snapshot_scan(snapshots))).withColumn("landed_us", F.unix_micros("landed_at"))
+    valid = norm.valid_candidates(norm.snapshot_items(spread(snapshot_scan(snapshots)))).withColumn("landed_us", F.unix_micros("landed_at"))
     # ``source`` ranks copies as well, so the buffer's own gateway goes by another name.
-    placed = valid.join(moments.select("source", "landed_us", "flush_no"), ["source", "landed_us"]).withColumn("gateway", F.col("source"))
-    kept = keep_first(placed, ["gateway", "flush_no", "serial_number", "created"], list(READING_COLUMNS))
+    buffers = moments.select("source", "landed_us", "flush_no").hint("merge")
+    placed = valid.join(buffers, ["source", "landed_us"]).withColumn("gateway", F.col("source"))
+    kept = keep_first(placed, ["gateway", "flush_no", "serial_number", "created"], [*PRIMARY_KEY, *merge.MONTH])
     keys = (kept.groupBy(F.col("gateway").alias("source"), "flush_no", *PRIMARY_KEY, *merge.MONTH).agg(F.count(F.lit(1)).alias("rows"))
-            .join(due, buffer))
+            .join(due.hint("merge"), buffer))
     first = (keys.groupBy(*PRIMARY_KEY, *merge.MONTH).agg(F.min(F.struct("flushed_at", "source", "flush_no")).alias("f"))
-             .join(archive.select(*PRIMARY_KEY, *merge.MONTH), [*PRIMARY_KEY, *merge.MONTH], "left_anti")
+             .join(archive.select(*PRIMARY_KEY, *merge.MONTH).hint("merge"), [*PRIMARY_KEY, *merge.MONTH], "left_anti")
              .groupBy("f.source", "f.flush_no").agg(F.count(F.lit(1)).alias("rows_appended")))
     read = keys.groupBy(*buffer).agg(F.sum("rows").alias("rows_from_json"), F.min("period_end_time").alias("first_period_end"),
                                      F.max("period_end_time").alias("last_period_end"))
     count = lambda c: F.when(F.col("flushed_at").isNotNull(), F.coalesce(c, F.lit(0))).alias(c)
-    return flushes.join(read, buffer, "left").join(first, buffer, "left").select(
+    return flushes.join(read.hint("merge"), buffer, "left").join(first.hint("merge"), buffer, "left").select(
         *buffer, "flushed_at", "files", "oldest_poll_ts", "age_s", count("rows_from_json"), count("rows_appended"),
         "first_period_end", "last_period_end")

@@ -52,3 +52,15 @@ def test_flushes_do_not_depend_on_micro_batches(spark, tmp_path):
 
 def test_seconds_round_half_to_even():
     assert [flushes.rounded_seconds(us) for us in (500_000, 1_500_000, 2_500_001, 2_499_999)] == [0, 2, 3, 2]
+
+
+def test_readings_are_not_gathered_in_the_driver(spark, tmp_path):
+    # Made-up polls. Stored tables this small would be sent through the driver if joins were left to Spark.
+    rows = [("g1", f"{T + k}.json", payload({"1": device("g1", channels=[channel(T, chan_eid=k)])}), T + k) for k in range(9)]
+    snapshots(spark, rows).write.parquet(str(tmp_path / "snapshots"))
+    spark.createDataFrame([("g1", (T + k) * 1_000_000, 1, 1, T + k, 0, k == 8) for k in range(9)], flushes.MOMENTS).write.parquet(str(tmp_path / "moments"))
+    empty_readings(spark).write.parquet(str(tmp_path / "archive"))
+    tables = [spark.read.parquet(str(tmp_path / t)) for t in ("snapshots", "moments", "archive")]
+    history = flushes.flush_history(*tables)
+    assert "Broadcast" not in history._jdf.queryExecution().executedPlan().toString()
+    assert [(r.files, r.rows_from_json, r.rows_appended) for r in history.collect()] == [(9, 1, 1)]
