@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -24,7 +24,9 @@ from pvlake.llm.common import ASCII_LOWER, cut_lineage
 LETTER_RUN = "[A-Za-zÀ-ÿ]"
 MIN_LENGTH, MIN_COUNT = 7, 2
 RARER = 10                 # a form is at least so many times as frequent as the word
-HELD_WORDS = 200_000       # words that a task counts, or compares, before it hands results on
+HELD_WORDS = 200_000       # words that a task counts before it hands results on
+LISTED_WORDS = 50_000      # words of whole lists that a task compares before it hands results on
+SCANNED_WORDS = 4_000      # words that are held against their lists at once; bounds the memory of a scan
 
 
 def count_words(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -46,7 +48,8 @@ def count_words(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 def near_pairs(tails: list[str], group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places (i, j), i < j, of all words one edit apart in the same group.
 
-    ``tails`` are distinct in a group and sorted by group, then code point.
+    ``tails`` are distinct in a group and sorted by group, then code point. Words are taken in blocks,
+    so that beside the list itself memory does not grow with its length.
     """
     size = np.array([len(t) for t in tails], np.int64)
     codes = np.frombuffer(("\0".join(tails) + "\0\0\0").encode("utf-32-le"), "<u4")
@@ -56,14 +59,22 @@ def near_pairs(tails: list[str], group: np.ndarray) -> tuple[np.ndarray, np.ndar
     def letter(word: np.ndarray, at: np.ndarray) -> np.ndarray:
         return codes[first[word] + np.minimum(at, size[word])]
 
+    several = np.flatnonzero(end_of_group > np.arange(len(tails)) + 1)
+    found = [_scan(several[k:k + SCANNED_WORDS], size, group, end_of_group, letter) for k in range(0, len(several), SCANNED_WORDS)]
+    pairs = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
+    return pairs[0], pairs[1]
+
+
+def _scan(own: np.ndarray, size: np.ndarray, group: np.ndarray, end_of_group: np.ndarray,
+          letter: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Pairs of each word of ``own`` with later words of its group; ``letter`` gives the letters of words at places."""
     # A range of the list (low to high) whose words share ``depth`` letters, held against the word ``own``.
     # The row of the edit matrix has three cells: own's first depth-1, depth and depth+1 letters.
-    own = np.flatnonzero(end_of_group > np.arange(len(tails)) + 1)
     low, high = own + 1, end_of_group[own]
     row = np.tile(np.array([[2], [0], [1]], np.int8), len(own))
     found, depth = [], 0
-    alive = np.arange(len(tails))          # words with at least ``depth`` letters
-    new = np.diff(group, prepend=-1) != 0  # the first ``depth`` letters differ from those of the word before
+    alive = np.arange(own[0], high[-1])           # words with at least ``depth`` letters
+    new = np.diff(group[alive], prepend=-1) != 0  # the first ``depth`` letters differ from those of the word before
     while len(own):
         done = size[alive] > depth
         # Where a word is left out, the next one begins a new range if either of them did.
@@ -71,7 +82,7 @@ def near_pairs(tails: list[str], group: np.ndarray) -> tuple[np.ndarray, np.ndar
         alive = alive[done]
         if not len(alive):
             break
-        c = codes[first[alive] + depth]
+        c = letter(alive, np.full(len(alive), depth))
         new = (np.diff(begun, prepend=-1) != 0) | (np.diff(c.astype(np.int64), prepend=-1) != 0)
         part, starts = np.cumsum(new) - 1, np.flatnonzero(new)
         ends = np.append(starts[1:], len(alive))
@@ -103,9 +114,7 @@ def near_pairs(tails: list[str], group: np.ndarray) -> tuple[np.ndarray, np.ndar
         whole[whole] = row[room[whole], np.flatnonzero(whole)] <= 1
         found.append((own[whole], word[whole]))
         low, high = word, alive[end - 1] + 1
-    pairs = np.concatenate([np.stack(f) for f in found] or [np.empty((2, 0), np.int64)], axis=1)
-    pairs = np.unique(pairs, axis=1)
-    return pairs[0], pairs[1]
+    return np.unique(np.concatenate([np.stack(f) for f in found] or [np.empty((2, 0), np.int64)], axis=1), axis=1)
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +145,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
-        if sum(b.num_rows for b in held) < HELD_WORDS or batch["list"][-1] == held[0]["list"][0]:
+        if sum(b.num_rows for b in held) < LISTED_WORDS or batch["list"][-1] == held[0]["list"][0]:
             continue
         table = pa.Table.from_batches(held).combine_chunks()
         cut = pc.index(table["list"], table["list"][-1]).as_py()  # the last list may go on in the next batch

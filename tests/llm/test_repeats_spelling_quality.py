@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -133,3 +134,22 @@ def test_quality_of_odd_rows_and_without_labels(spark):
     unknown = quality.learn_quality(docs(spark, ODD), labels.where("label > 1"))
     assert {r.quality_score for r in quality.score_quality(docs(spark, ODD), unknown).collect()} == {0.5}
     assert quality.score_quality(docs(spark, []), model).count() == 0
+
+
+def test_long_list_of_words_is_compared_in_bounded_memory():
+    # Made-up endings of words that all begin alike, so that they stand in one list.
+    letters = "abcdefghijklmnopqrst"
+    rng = random.Random(5)
+    tails = sorted({"".join(rng.choices(letters, k=rng.randrange(4, 8))) for _ in range(20_000)})
+    tracemalloc.start()
+    i, j = spelling.near_pairs(tails, np.zeros(len(tails), np.int64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 400e6
+    place = {t: k for k, t in enumerate(tails)}
+    near = set()
+    for t, k in place.items():
+        for at in range(len(t) + 1):
+            others = [t[:at] + t[at + 1:]] + [t[:at] + c + t[at:] for c in letters] + [t[:at] + c + t[at + 1:] for c in letters]
+            near |= {(min(k, place[o]), max(k, place[o])) for o in others if place.get(o, k) != k}
+    assert set(zip(i.tolist(), j.tolist())) == near
