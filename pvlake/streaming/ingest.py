@@ -35,7 +35,7 @@ from pvlake.plans import normalize as norm
 from pvlake.plans.jobs import publish_owed_months
 from pvlake.schemas import PRIMARY_KEY, READING_COLUMNS, SNAPSHOT_TABLE
 from pvlake.sources.archive import archive_bootstrap, finish_install, install_months, month_filter, owe_months
-from pvlake.sources.snapshots import landed_files_as_snapshots, snapshot_scan
+from pvlake.sources.snapshots import landed_files_as_snapshots, snapshot_scan, spread
 
 PK = list(PRIMARY_KEY)
 MONTH = ["year", "month"]
@@ -126,7 +126,7 @@ def _batch_readings(batch: DataFrame, batch_id: int, work_dir: str, quarantine_p
     same ``batch_id`` replaces its own rejects.
     """
     spark = batch.sparkSession
-    items = norm.snapshot_items(snapshot_scan(batch))
+    items = norm.snapshot_items(spread(snapshot_scan(batch)))
     if quarantine_path:
         items.write.parquet(f"{work_dir}/items")
         items = spark.read.parquet(f"{work_dir}/items")

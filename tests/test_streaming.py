@@ -170,3 +170,16 @@ def test_stream_of_raw_landed_files_equals_batch_read(spark, tmp_path):
     batch = norm.normalize_snapshots(snapshot_scan(read_landing_directory(spark, str(landing))))
     assert got == Counter(batch.collect())
     assert len(got) == 2
+
+
+def test_payloads_of_one_file_are_parsed_by_several_tasks(spark, tmp_path):
+    # Made-up polls in a single landed file; small partitions would be merged again.
+    rows = [_snap(f"SN{k}", JAN_1, k, JAN_1 + k, JAN_1 + 900) for k in range(40)]
+    _land(spark, str(tmp_path / "landing"), rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        copies = stream._batch_readings(spark.read.parquet(str(tmp_path / "landing")), 0, str(tmp_path / "work"), str(tmp_path / "rejects"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert copies.count() == 40
+    assert len(spark.read.parquet(str(tmp_path / "work" / "items")).inputFiles()) > 1
