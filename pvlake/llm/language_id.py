@@ -179,6 +179,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWI
                 ["lang", "score", "spans"])
 
     found = F.arrow_udf(label, "lang string, score double, spans array<struct<start:int,end:int,lang:string>>")
+    found = found.asNondeterministic()  # else a filter on the language would label every text a second time
     return (docs.withColumn("_found", found("text"))
             .withColumns({"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score"), "lang_spans": F.col("_found.spans")})
             .drop("_found"))

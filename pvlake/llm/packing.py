@@ -192,6 +192,7 @@ def tokenize(docs: DataFrame, bpe: dict, capacity: int, end_id: int) -> DataFram
                     [part.column(0).take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(piece * capacity, pa.int64()),
                      pa.array(length, pa.int64()), pa.array(ids, pa.binary()), pa.array([task] * len(ids), pa.int32()), pa.array(nth, pa.int64())],
                     ["doc_id", "piece", "start", "length", "ids", "task", "nth"])
+        shared.value["known"].clear()  # the worker lives on, and may next serve quite other work
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         pieces, "doc_id long, piece int, start long, length long, ids binary, task int, nth long")

@@ -313,3 +313,10 @@ def test_pipeline_keeps_clean_documents_and_packs_them(spark, tmp_path):
     table.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
     spark.createDataFrame([(1, exam)], "item_id long, text string").write.parquet(f"{tmp_path}/none/benchmark.parquet")
     assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_a_filter_on_the_language_labels_texts_once(spark):
+    # Made-up texts.
+    docs = spark.createDataFrame([(1, "good morning to you all", "en"), (2, "guten Morgen ihr lieben Leute", "de")], "doc_id long, text string, lang string")
+    found = language_id.detect_languages(docs, language_id.learn_languages(docs)).where("lang_pred <> 'und'")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
