@@ -25,8 +25,7 @@ MAX_EDITS = 2
 SHORT_CHARS = 20  # a line with fewer characters is near another if one edit apart
 ADDED = ("n_lines", "n_repeated", "n_near")
 SEEN_LIMIT = 500_000
-GROUP_LINES = 5000  # lines under one key, beyond which the rest of each line is entered too
-REFINEMENTS = 1  # each may enter a line under a crowded key a dozen times more
+GROUP_LINES = 5000  # lines under one key, beyond which the rest of each line is entered instead
 
 
 def _alike_from_start(a: str, b: str) -> int:
@@ -128,17 +127,26 @@ def _enter_rest(edits: int):
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for key, h, line, seed, cut in zip(*map(pa.Array.to_pylist, batch.columns)):
-                parts = entries(cut, edits, seed).get(key)
-                rest = cut[:parts[0]] + cut[parts[1]:] if parts else ""
-                out += [(k, h, key, rest) for k in entries(rest, edits, key)] or [(key, h, key, "")]
-            columns = list(zip(*out)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string()))],
-                                             ["key", "line", "seed", "cut"])
+            for key, h, line in zip(*map(pa.Array.to_pylist, batch.columns)):
+                part = entries(line, edits).get(key)
+                rest = line[:part[0]] + line[part[1]:] if part else ""
+                out += [(k, h) for k in entries(rest, edits, key)] or [(key, h)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*out)) or [[]] * 2], ["key", "line"])
 
     return enter
 
 
+def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each ``text`` that ``_asked`` names by place and hash."""
+    for batch in batches:
+        out = []
+        for text, asked in zip(batch["text"].to_pylist(), batch["_asked"].to_pylist()):
+            lines = (text or "").split("\n")
+            out += [(x["line"], lines[x["at"]]) for x in asked if x["at"] < len(lines)]
+        columns = list(zip(*out)) or [[]] * 2
+        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string())], ["line", "text"])
+
+
 def _shared(entered: DataFrame) -> DataFrame:
     """Entries whose key another line has too."""
     by_key = Window.partitionBy("key").orderBy("line")
@@ -146,29 +154,29 @@ def _shared(entered: DataFrame) -> DataFrame:
             .where("before <> line or after <> line").drop("before", "after").distinct())
 
 
-def near_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """Of distinct lines (``line`` hash, ``text``, ``first`` place) those ``near`` an earlier one.
+def _texts(keyed: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``firsts`` (``line`` hash, ``kept`` place) with the text of each line, taken from its document.
 
-    Lines of at most ``edits`` characters are near no other. ``lines`` may hold a line several times. Returns the column line.
+    Whole rows of ``keyed`` go to ``_pick``: their shuffle then equals that of the last join of
+    ``dedup_lines``, and Spark moves the documents once for both.
     """
-    shared = cut_lineage(_shared(lines.select("line", "text").mapInArrow(_enter(edits), "key long, line long")))
+    asked = firsts.groupBy(F.col("kept.doc").alias("_doc")).agg(F.collect_list(F.struct("line", "kept.at")).alias("_asked"))
+    picked = keyed.join(asked, "_doc").mapInArrow(_pick, "line long, text string")  # also from documents whose hash clashes
+    return (picked.where(F.xxhash64("text") == F.col("line")).dropDuplicates(["line"])
+            .join(firsts.select("line", F.col("kept").alias("first")), "line"))
 
-    texts = cut_lineage(lines.join(shared.select("line").distinct(), "line")
-                        .groupBy("line").agg(F.first("text").alias("text"), F.min("first").alias("first")))
 
-    groups = shared.join(texts, "line").select("key", "line", F.lit(0).cast("long").alias("seed"), F.col("text").alias("cut"))
-    done = None
-    for _ in range(REFINEMENTS):
-        crowded = cut_lineage(groups.groupBy("key").count().where(F.col("count") > GROUP_LINES).select("key"))
-        small = groups.join(crowded, "key", "left_anti").select("key", "line")
-        done = small if done is None else done.unionAll(small)
-        if crowded.isEmpty():
-            break
-        again = (groups.join(crowded, "key", "left_semi").select("key", "line", F.lit("").alias("text"), "seed", "cut")
-                 .mapInArrow(_enter_rest(edits), "key long, line long, seed long, cut string"))
-        groups = cut_lineage(_shared(again))
-    else:
-        done = done.unionAll(groups.select("key", "line"))
+def near_repeats(shared: DataFrame, texts: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+    """Of distinct lines (``line`` hash, ``text``, ``first`` place) those ``near`` an earlier one.
+
+    ``shared`` has the keys (``key``, ``line``) that several of them have. Lines of at most ``edits``
+    characters are near no other. Returns the column line.
+    """
+    crowded = cut_lineage(shared.groupBy("key").count().where(F.col("count") > GROUP_LINES).select("key"))
+    done = shared
+    if not crowded.isEmpty():
+        again = shared.join(crowded, "key", "left_semi").join(texts, "line").select("key", "line", "text")
+        done = shared.join(crowded, "key", "left_anti").unionByName(_shared(again.mapInArrow(_enter_rest(edits), "key long, line long")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, earlier, found = None, [], set()
@@ -183,7 +191,7 @@ def near_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
                 earlier.append(text)
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.int64())], ["line"])
 
-    return (done.join(texts, "line").repartition(shuffle_partitions(lines.sparkSession), "key").sortWithinPartitions("key", "first")
+    return (done.join(texts, "line").repartition(shuffle_partitions(shared.sparkSession), "key").sortWithinPartitions("key", "first")
             .select("key", "line", "text").mapInArrow(compare, "line long").distinct())
 
 
@@ -201,10 +209,12 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     lines = (keyed.select("doc_id", "_doc", F.posexplode(F.split("text", "\n")).alias("at", "text"))
              .where(F.col("text").rlike(r"(?U)\S"))
              .select(F.xxhash64("text").alias("line"), F.struct("doc_id", F.col("_doc").alias("doc"), "at").alias("first"), "text"))
-    places = cut_lineage(lines.select("line", "first"))
-    near = near_repeats(lines, edits).withColumn("near", F.lit(True))
-    firsts = (places.groupBy("line").agg(F.min("first").alias("kept"), F.count(F.lit(1)).alias("n"))
-              .join(near, "line", "left").where("n > 1 or near"))
+    places = lines.select("line", "first")
+    shared = cut_lineage(_shared(lines.select("line", "text").mapInArrow(_enter(edits), "key long, line long")))
+    firsts = cut_lineage(places.groupBy("line").agg(F.min("first").alias("kept"), F.count(F.lit(1)).alias("n"))
+                         .join(shared.select("line", F.lit(True).alias("entered")).distinct(), "line", "left").where("n > 1 or entered"))
+    near = near_repeats(shared, _texts(keyed, firsts.where("entered")), edits).withColumn("near", F.lit(True))
+    firsts = firsts.join(near, "line", "left").where("n > 1 or near")
     removed = (places.join(firsts, "line").where("near or first <> kept")
                .select(F.col("first.doc").alias("_doc"), "first.at", (F.col("first") != F.col("kept")).alias("exact")).distinct()
                .groupBy("_doc").agg(F.collect_list("at").alias("_gone"), F.count_if("exact").alias("n_repeated"),

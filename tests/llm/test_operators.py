@@ -128,6 +128,18 @@ def test_lines_keep_their_order_where_many_go(spark):
     assert kept[0] == kept[-1] == "" and kept[-2] == "the end of it" and kept[1:-3] == [x for x in dict.fromkeys(lines) if x in kept]
 
 
+@pytest.mark.parametrize("crowd", [5000, 2])
+def test_documents_are_shuffled_once_to_remove_lines(spark, monkeypatch, capsys, crowd):
+    monkeypatch.setattr(line_dedup, "GROUP_LINES", crowd)
+    lines = ["a made-up line that others repeat", "a made-up line that others repeat!", "a made-up line that others repeat?"]
+    got = line_dedup.dedup_lines(docs(spark, [(i, f"{i}\n{line}") for i, line in enumerate(lines * 2)]))
+    assert sorted(r.text for r in got.collect()) == ["0\na made-up line that others repeat", "1", "2", "3", "4", "5"]
+    got.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    moved = [x for x in plan.split("\n") if "Exchange hashpartitioning(_doc" in x]
+    assert any("ReusedExchange" in x for x in moved), plan
+
+
 @pytest.mark.parametrize("block", [400, 7])
 def test_all_similar_documents_are_linked(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
