@@ -29,7 +29,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that stand earlier in the corpus; documents of which nothing remains go."""
-    return (dedup_lines(docs).where(F.trim("text") != "").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    # Without the outdated n_chars, both joins of dedup_lines read the same columns and share one shuffle of the documents.
+    return (dedup_lines(docs.drop("n_chars")).where(F.trim("text") != "")
+            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
             .select(*docs.columns))
 
 

@@ -1,9 +1,11 @@
 """Lines that repeat, exactly or within a few edits, removed from documents.
 
-If two lines are at most k edits apart, one of k + 1 even segments of the shorter stands unchanged in
-the other, near its own place. Every line is therefore entered under its segments and under the
-substrings where segments of lines of like length could stand; lines that share an entry are compared
-with a bit-parallel edit distance that keeps to a band around the diagonal.
+If two lines are at most k edits apart, one of k + 1 segments of the shorter stands unchanged in the
+other, near its own place. Every line is therefore entered under its segments and under the substrings
+where segments of lines of like length could stand; lines that share an entry are compared with a
+bit-parallel edit distance that keeps to a band around the diagonal. All segments of a line are equally
+long and the last one ends with it, so that lines of like length mostly have the same ones and few
+entries are needed.
 
 In short lines two edits can make another caption or number, so there only one counts as near. Such
 lines are entered whole and without each of their characters, since their segments would be too common.
@@ -76,19 +78,17 @@ def entries(line: str, edits: int, seed: int = 0) -> dict[int, tuple[int, int]]:
 
     Two lines within ``edits`` of each other share a key, if both have more than ``edits`` characters.
     """
-    found, n = {}, len(line)
+    found, n = set(), len(line)
     for shorter in range(edits + 1):
-        size = n - shorter
-        if size <= edits:
+        part = (n - shorter) // (edits + 1)
+        if not part:
             break
         for i in range(edits + 1):
-            start, end = size * i // (edits + 1), size * (i + 1) // (edits + 1)
+            start = part * i if i < edits else n - shorter - part
             left = max(start - i, start + shorter - (edits - i), 0)
-            right = min(start + i, start + shorter + edits - i, n - end + start)
-            for at in range(left, right + 1):
-                text = line[at:at + end - start]
-                found[xxhash.xxh3_64_intdigest(text, seed ^ (size << 8 | i)) >> 1] = at, at + end - start
-    return found
+            right = min(start + i, start + shorter + edits - i, n - part)
+            found.update((i, at, at + part) for at in range(left, right + 1))
+    return {xxhash.xxh3_64_intdigest(line[at:end], seed ^ i) >> 1: (at, end) for i, at, end in sorted(found)}
 
 
 def line_keys(line: str, edits: int) -> list[int]:

@@ -86,6 +86,11 @@ def test_edit_distance_and_shared_keys():
             assert set(line_dedup.entries(a, k)) & set(line_dedup.entries(b, k))
 
 
+def test_long_lines_need_few_keys():
+    line = "".join(random.Random(6).choices("abcdefgh ", k=62))
+    assert [len(line_dedup.entries(line[:n], 2)) for n in (60, 61, 62)] == [9, 8, 5]
+
+
 @pytest.mark.parametrize("crowd", [5000, 4])
 def test_lines_near_an_earlier_one_go(spark, monkeypatch, crowd):
     monkeypatch.setattr(line_dedup, "GROUP_LINES", crowd)
@@ -140,6 +145,16 @@ def test_documents_are_shuffled_once_to_remove_lines(spark, monkeypatch, capsys,
     assert any("ReusedExchange" in x for x in moved), plan
 
 
+def test_pipeline_shuffles_documents_once_to_remove_lines(spark, capsys):
+    lines = ["a made-up line that others repeat", "a made-up line that others repeat!"]
+    table = spark.createDataFrame([(i, line, "en", "web", 99) for i, line in enumerate(lines)], "doc_id long, text string, lang string, source string, n_chars int")
+    got = corpus_pipeline.remove_repeated_lines(spark, table, "")
+    assert [tuple(r) for r in got.collect()] == [(0, lines[0], "en", "web", 33)]
+    got.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert any("ReusedExchange" in x for x in plan.split("\n") if "Exchange hashpartitioning(_doc" in x), plan
+
+
 @pytest.mark.parametrize("block", [400, 7])
 def test_all_similar_documents_are_linked(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
